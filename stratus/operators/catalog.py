@@ -105,11 +105,12 @@ def _version_suffix() -> str:
     return f"{stamp}_{uuid.uuid4().hex[:8]}"
 
 
-def materialize_table(df: DataFrame, name: str) -> str:
+def materialize_table(df: DataFrame, name: str, keep_versions: int = 2) -> str:
     """Store ``df`` as the table model ``name``; return the versioned table written.
 
-    ``name`` becomes a view over the newest version.  Older versions are
-    dropped only after the view points at the new one.
+    ``name`` becomes a view over the newest version.  Versions older than
+    the newest ``keep_versions`` are dropped only after the view points at
+    the new one.
     """
     spark = df.sparkSession
     namespace, _, model = name.rpartition(".")
@@ -118,10 +119,12 @@ def materialize_table(df: DataFrame, name: str) -> str:
     df.write.format("parquet").mode("errorifexists").saveAsTable(version)
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM {_quote(version)}")
     listed = spark.catalog.listTables(namespace) if namespace else spark.catalog.listTables()
-    for t in listed:
-        if t.name.startswith(prefix) and t.name != version.rpartition(".")[2] and not t.isTemporary:
-            old = f"{namespace}.{t.name}" if namespace else t.name
-            spark.sql(f"DROP TABLE IF EXISTS {_quote(old)}")
+    versions = sorted(t.name for t in listed if t.name.startswith(prefix) and not t.isTemporary)
+    # Keep the previous version too: readers that resolved the model just
+    # before the switch can finish; anything older is dropped.
+    for old_name in versions[:-keep_versions]:
+        old = f"{namespace}.{old_name}" if namespace else old_name
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(old)}")
     return version
 
 

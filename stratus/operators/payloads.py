@@ -105,6 +105,16 @@ def classify(df: DataFrame, text_col: str = "payload", doc_col: str = DOC) -> Da
     return df.withColumn(REASON, reason_of(F.col(doc_col)))
 
 
+def slim_classified(batch: DataFrame, keep: list[str], text_col: str = "payload") -> DataFrame:
+    """Classified rows reduced to what a load writes: ``keep`` columns, ``reason`` and the
+    six observation values.  The raw text is kept only for rejected rows, so a
+    persisted batch holds little more than the typed values."""
+    classified = classify(batch, text_col)
+    reason = F.col(REASON)
+    kept = [F.when(reason.isNotNull(), F.col(c)).alias(c) if c == text_col else F.col(c) for c in keep]
+    return classified.select(*kept, reason, *observation_values(F.col(DOC)))
+
+
 def flatten(classified: DataFrame, keep: list[str], doc_col: str = DOC) -> DataFrame:
     """Accepted rows of a classified frame: ``keep`` columns plus the six observation values."""
     return classified.where(F.col(REASON).isNull()).select(*keep, *observation_values(F.col(doc_col)))

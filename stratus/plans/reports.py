@@ -87,6 +87,65 @@ def assign_observation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 CITY = "Port Aldvane"
 
 
+# Reference SQL (DuckDB dialect) for reports that plain SQL states exactly.
+# Tests run it over the same Parquet tables and compare row multisets.
+CITY_OBSERVATIONS_SQL = "SELECT * FROM observations WHERE city = 'Port Aldvane'"
+
+OBSERVATION_UTC_TIME_SQL = """
+SELECT id, "time", utc_offset,
+       CASE WHEN regexp_full_match(utc_offset, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*')
+            THEN timezone('UTC', "time" - to_seconds(CAST(round(CAST(trim(utc_offset) AS DECIMAL(20, 6)) * 3600) AS BIGINT)))
+       END AS time_utc
+FROM observations
+"""
+
+UNION_OBSERVATION_SOURCES_SQL = "SELECT * FROM observations UNION ALL SELECT * FROM db_rows"
+
+NULL_COUNTS_PER_COLUMN_SQL = """
+SELECT column_name, nulls, (SELECT count(*) FROM observations) AS "rows" FROM (
+  SELECT 'id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS nulls FROM observations
+  UNION ALL SELECT 'city', count(*) FILTER (WHERE city IS NULL) FROM observations
+  UNION ALL SELECT 'temperature', count(*) FILTER (WHERE temperature IS NULL) FROM observations
+  UNION ALL SELECT 'weather_description', count(*) FILTER (WHERE weather_description IS NULL) FROM observations
+  UNION ALL SELECT 'wind_speed', count(*) FILTER (WHERE wind_speed IS NULL) FROM observations
+  UNION ALL SELECT 'time', count(*) FILTER (WHERE "time" IS NULL) FROM observations
+  UNION ALL SELECT 'inserted_at', count(*) FILTER (WHERE inserted_at IS NULL) FROM observations
+  UNION ALL SELECT 'utc_offset', count(*) FILTER (WHERE utc_offset IS NULL) FROM observations
+)
+"""
+
+REPEATED_CITY_TIMES_SQL = """
+SELECT city, "time", count(*) AS "rows" FROM observations
+WHERE city IS NOT NULL AND "time" IS NOT NULL
+GROUP BY city, "time" HAVING count(*) > 1
+"""
+
+CHECK_UNIQUE_IDS_SQL = 'SELECT id, count(*) AS "rows" FROM db_rows WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1'
+
+CHECK_NOT_NULL_IDS_SQL = "SELECT * FROM db_rows WHERE id IS NULL"
+
+KEYS_MODEL_NOT_NULL_SQL = "SELECT id FROM db_rows WHERE id IS NOT NULL"
+
+PRIMARY_KEY_GATE_SQL = """
+SELECT NULL::BIGINT AS id, 'null' AS violation, count(*) AS "rows" FROM db_rows WHERE id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT id, 'repeated', count(*) FROM db_rows WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT id, 'stored', count(*) FROM db_rows WHERE id IN (SELECT id FROM observations) GROUP BY id
+"""
+
+FETCH_STATUS_SUMMARY_SQL = "SELECT status, count(*) AS requests FROM fetch_log GROUP BY status"
+
+SCRUB_FETCH_ERRORS_SQL = """
+SELECT request_id, location_id, status, regexp_replace(error, '(access_key=)[^&\\s]*', '\\1***', 'g') AS error
+FROM fetch_log WHERE error IS NOT NULL
+"""
+
+POLL_FIRST_TICKS_SQL = """
+SELECT location_id, query, tick FROM locations, (VALUES (0), (1)) AS t(tick) WHERE active
+"""
+
+
 def city_observations(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
     """All stored observations of one city, by exact text equality."""
     return observations.for_city(read_table(spark, data_dir, "observations"), city)
