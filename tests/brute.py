@@ -108,3 +108,55 @@ def flatten(text):
         "time": local_time(get(doc, "location.localtime")),
         "utc_offset": text_of(get(doc, "location.utc_offset")),
     }
+
+
+def parse_exact(text):
+    """Like ``parse`` but numbers with a fraction stay Decimal (for decimal text)."""
+    from decimal import Decimal
+
+    if text is None:
+        return None
+    try:
+        doc = json.loads(text, object_pairs_hook=_no_repeats, parse_constant=_no_constants, parse_float=Decimal)
+    except ValueError:
+        return None
+    return doc if isinstance(doc, dict) else None
+
+
+def _is_number(v):
+    from decimal import Decimal
+
+    return isinstance(v, (int, float, Decimal)) and not isinstance(v, bool)
+
+
+def typed_leaf(v, kind):
+    from decimal import Decimal, InvalidOperation
+
+    if v is MISSING or v is None:
+        return None
+    if kind == "string":
+        if isinstance(v, str):
+            return v
+        if _is_number(v):
+            return str(v)
+        return None
+    if kind == "list":
+        if isinstance(v, list) and all(x is None or isinstance(x, str) for x in v):
+            return v
+        return None
+    if _is_number(v):
+        d = Decimal(str(v))
+    elif isinstance(v, str) and DECIMAL.match(v):
+        try:
+            d = Decimal(v.strip())
+        except InvalidOperation:
+            return None
+    else:
+        return None
+    if kind == "double":
+        return float(d)
+    if d != d.to_integral_value():
+        return None
+    limit = 2**31 if kind == "int" else 2**63
+    n = int(d)
+    return n if -limit <= n < limit else None
