@@ -26,13 +26,16 @@ def _root_path(root: str) -> str:
     return path.rstrip("/")
 
 
-def read_lines(spark: SparkSession, root: str, glob: str = "*.jsonl") -> DataFrame:
+def read_lines(spark: SparkSession, root: str, glob: str = "*.jsonl", row_id: str | None = None) -> DataFrame:
     """Every line of every matching file under ``root``: (source_file, line_no, payload).
 
     ``source_file`` is the file path relative to ``root``; ``line_no`` counts
     from 1 within each file; ``payload`` is the line unchanged (empty and
     blank lines included).  Lines end at ``\\n`` only, so a stray carriage
     return stays part of its line.
+
+    ``row_id`` names an optional BIGINT column unique over the whole scan
+    (increasing within each task), usable as a landing key.
     """
     raw = (
         spark.read.schema(LINE_SCHEMA)
@@ -56,7 +59,9 @@ def read_lines(spark: SparkSession, root: str, glob: str = "*.jsonl") -> DataFra
     )
     in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_lines_before", F.coalesce(F.sum("_lines").over(in_file), F.lit(0)))
+    extra = [F.col("_row").alias(row_id)] if row_id else []
     return raw.join(splits, ["_path", "_block"]).select(
+        *extra,
         relative.alias("source_file"),
         (F.col("_lines_before") + F.col("_row") - F.col("_first_row") + 1).cast("int").alias("line_no"),
         "payload",

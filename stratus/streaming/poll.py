@@ -61,10 +61,17 @@ def start_poll(
     checkpoint: str,
     interval: str = "1 minute",
     max_concurrency: int = 8,
+    max_ticks: int | None = None,
 ) -> StreamingQuery:
-    """Start polling every ``interval``; ``locations()`` is re-read at every tick."""
+    """Start polling every ``interval``; ``locations()`` is re-read at every tick.
+
+    ``max_ticks`` bounds a run (a backfill window or a trial): later ticks
+    request nothing, so the query can be stopped without cutting a landing short.
+    """
 
     def on_tick(_tick_rows: DataFrame, batch_id: int) -> None:
+        if max_ticks is not None and batch_id >= max_ticks:
+            return
         now = datetime.now(timezone.utc).replace(tzinfo=None, second=0, microsecond=0)
         land_tick(locations(), transport, batch_id, now, landing_dir, max_concurrency)
 

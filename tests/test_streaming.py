@@ -107,7 +107,7 @@ def test_poll_lands_every_active_location_per_tick(spark, scratch_dir, odd):
     landing = os.path.join(scratch_dir, "poll-landing")
     locations = read_table(spark, odd, "locations")
     q = poll.start_poll(spark, lambda: locations, made_up_service, landing, os.path.join(scratch_dir, "poll-cp"),
-                        interval="1 second", max_concurrency=2)
+                        interval="1 second", max_concurrency=2, max_ticks=2)
     try:
         deadline = time.time() + 90
         while time.time() < deadline and len({p["batchId"] for p in q.recentProgress}) < 2:
@@ -115,7 +115,7 @@ def test_poll_lands_every_active_location_per_tick(spark, scratch_dir, odd):
             time.sleep(0.3)
     finally:
         q.stop()
-    landed = poll.landed_responses(spark, landing).where(F.col("request_id") < 2 * poll.LOCATION_ID_LIMIT)
+    landed = poll.landed_responses(spark, landing)
     active = sorted(r.location_id for r in locations.where("active").collect())
     per_tick = Counter((r.request_id // poll.LOCATION_ID_LIMIT, r.location_id) for r in landed.collect())
     assert sorted(k[1] for k in per_tick if k[0] == 0) == active
