@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import checks, decode, fetch_log, ids, observations, payloads
+from stratus.operators import checks, decode, fetch_log, ids, monitoring, observations, payloads
 from stratus.sources.inputs import read_table
 
 PAYLOAD_KEY = "landing_id"
@@ -232,3 +232,41 @@ def fetched_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_first_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request list of the first two polling ticks: every active location once per tick."""
     return fetch_log.poll_requests(read_table(spark, data_dir, "locations"), 2)
+
+
+# -- landing and polling health -------------------------------------------------------
+
+REPEATED_DOCUMENTS_SQL = """
+SELECT sha256(payload) AS document_sha256, count(*) AS "rows",
+       min(landing_id) AS first_landing_id, max(landing_id) AS last_landing_id
+FROM payloads GROUP BY payload HAVING count(*) > 1
+"""
+
+READDED_LOCATIONS_SQL = """
+WITH keyed AS (
+  SELECT location_id, query, lower(trim(regexp_replace(query, '\\s+', ' ', 'g'))) AS normalized_query FROM locations
+), shared AS (
+  SELECT normalized_query, count(*) AS copies FROM keyed GROUP BY normalized_query HAVING count(*) > 1
+)
+SELECT location_id, query, normalized_query, copies FROM keyed JOIN shared USING (normalized_query)
+"""
+
+
+def repeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed document texts delivered more than once (kept as data by the loader)."""
+    return monitoring.repeated_documents(read_table(spark, data_dir, "payloads"))
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day, accepted rows and how many landed over an hour after observation."""
+    return monitoring.landing_delays(read_table(spark, data_dir, "payloads"))
+
+
+def readded_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations re-added under a new id with a query differing only in case or spaces."""
+    return monitoring.readded_locations(read_table(spark, data_dir, "locations"))
+
+
+def location_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location, outcome of its calls to the weather service."""
+    return monitoring.poll_health(read_table(spark, data_dir, "fetch_log"))
