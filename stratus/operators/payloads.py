@@ -36,6 +36,20 @@ OUTCOME = "outcome"
 FLAT_COLUMNS = ["city", "temperature", "weather_description", "wind_speed", "time", "utc_offset"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core before CPU-heavy per-row work.
+
+    A large input already arrives in many splits and is left alone; a small
+    one stored as a single row group would otherwise be parsed by one task.
+    The round-robin exchange sorts rows first (Spark's default), so a retried
+    task sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_document(df: DataFrame, text_col: str = "payload", doc_col: str = DOC) -> DataFrame:
     """Add the parsed document (VARIANT, NULL when the text is not one JSON object).
 
@@ -43,7 +57,7 @@ def with_document(df: DataFrame, text_col: str = "payload", doc_col: str = DOC)
     filters pushed below later projections: one parse per row, whatever
     filters follow.
     """
-    return df.select("*", F.explode(F.array(D.parse_document(F.col(text_col)))).alias(doc_col))
+    return spread(df).select("*", F.explode(F.array(D.parse_document(F.col(text_col)))).alias(doc_col))
 
 
 def _fields(doc: Column) -> dict[str, Column]:

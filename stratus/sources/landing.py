@@ -5,8 +5,9 @@ lines.  Line numbers are rebuilt without moving any line: within a task,
 ``monotonically_increasing_id`` increases by one per line, and the lines of
 one file split are contiguous.  A small per-split table (first id and line
 count per file split, one row per split, not per line) is prefix-summed
-per file and joined back; no line leaves its task except for that join,
-which Spark broadcasts only when the split table is under its threshold.
+per file and joined back.  The split table is broadcast when its row count
+is under a fixed bound, so no line leaves its task; beyond the bound the
+join shuffles.
 """
 
 from __future__ import annotations
@@ -26,7 +27,18 @@ def _root_path(root: str) -> str:
     return path.rstrip("/")
 
 
-def read_lines(spark: SparkSession, root: str, glob: str = "*.jsonl", row_id: str | None = None) -> DataFrame:
+# Split rows hold a path and three numbers; a million of them stay well
+# under a hundred megabytes on every executor.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
+def read_lines(
+    spark: SparkSession,
+    root: str,
+    glob: str = "*.jsonl",
+    row_id: str | None = None,
+    max_broadcast_splits: int = MAX_BROADCAST_SPLITS,
+) -> DataFrame:
     """Every line of every matching file under ``root``: (source_file, line_no, payload).
 
     ``source_file`` is the file path relative to ``root``; ``line_no`` counts
@@ -59,6 +71,11 @@ def read_lines(spark: SparkSession, root: str, glob: str = "*.jsonl", row_id: st
     )
     in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_lines_before", F.coalesce(F.sum("_lines").over(in_file), F.lit(0)))
+    # One row per file split: saved to the shared checkpoint folder, counted,
+    # and broadcast only below a fixed row bound; beyond it a shuffle join.
+    splits = splits.checkpoint(eager=True)
+    if splits.count() <= max_broadcast_splits:
+        splits = F.broadcast(splits)
     extra = [F.col("_row").alias(row_id)] if row_id else []
     return raw.join(splits, ["_path", "_block"]).select(
         *extra,
