@@ -167,3 +167,20 @@ def test_second_starter_model_is_a_filtered_view(spark, scratch_dir):
     catalog.materialize_view(spark, f"{ns}.my_second_model", f"SELECT * FROM {ns}.my_first_model WHERE id = 1")
     assert [r.id for r in spark.table(f"{ns}.my_second_model").collect()] == [1]
     assert spark.table(f"{ns}.my_first_model").schema["id"].dataType.simpleString() == "int"
+
+
+def test_starter_models_and_their_checks(spark, scratch_dir):
+    from stratus.plans import models
+
+    ns = namespace(spark, scratch_dir)
+    report = {(r.table_name, r.check_name): (r.failures, r.passed) for r in models.build_starter_models(spark, ns).collect()}
+    assert report == {
+        ("first_model", "unique"): (0, True),
+        ("first_model", "not_null"): (1, False),
+        ("second_model", "unique"): (0, True),
+        ("second_model", "not_null"): (0, True),
+    }
+    assert sorted((r.id is None, r.id) for r in spark.table(f"{ns}.first_model").collect()) == [(False, 1), (True, None)]
+    assert [r.id for r in spark.table(f"{ns}.second_model").collect()] == [1]
+    filtered = models.build_starter_models(spark, ns, not_null=True).collect()
+    assert all(r.passed for r in filtered)
