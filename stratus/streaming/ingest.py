@@ -10,7 +10,9 @@ Each micro-batch is written with ``foreachBatch``:
   is replayed after a failure (even one that failed half-way through a
   write) leaves exactly one copy of its rows;
 * ids continue the largest id stored by *earlier* batches (or before the
-  stream started), so a replay assigns the same ids.
+  stream started), so a replay assigns the same ids.  Each batch records the
+  last id it could have used beside its outcome counts, so the next batch
+  reads a handful of rows instead of the id column of the whole target.
 
 Rows loaded outside the stream may live in the target under
 ``load_batch = -1`` (``BEFORE_STREAM``).
@@ -37,7 +39,7 @@ REJECT_DDL = (
     "landing_id bigint, source_file string, line_no int, landed_at timestamp, payload string, reason string"
 )
 FETCH_REJECT_DDL = "request_id bigint, payload string, reason string"
-COUNTS_DDL = "outcome string, rows bigint"
+COUNTS_DDL = "outcome string, rows bigint, last_id bigint"
 
 
 def _bind_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
@@ -70,8 +72,13 @@ class BatchWriter:
         self.clock = clock or (lambda: datetime.now(timezone.utc).replace(tzinfo=None))
 
     def start_after(self, spark: SparkSession, batch_id: int) -> int:
-        earlier = spark.table(self.table).where(F.col(BATCH_COLUMN) < batch_id)
-        return ids.largest_id(earlier)
+        recorded = (
+            spark.table(self.counts_table).where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("last_id")).first()[0]
+        )
+        if recorded is not None:
+            return int(recorded)
+        # First batch on this target: rows stored before the stream started.
+        return ids.largest_id(spark.table(self.table).where(F.col(BATCH_COLUMN) < batch_id))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -81,14 +88,18 @@ class BatchWriter:
         keep = list(dict.fromkeys([self.key] + [c for c in reject_cols if c in batch.columns]))
         slim = payloads.slim_classified(rows, keep).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            smallest = ids.smallest_key(slim, self.key)
+            accepted_key = F.when(F.col(payloads.REASON).isNull(), F.col(self.key))
+            bounds = slim.agg(F.min(self.key).alias("lo"), F.max(accepted_key).alias("hi")).first()
+            smallest = bounds.lo if bounds.lo is not None else 0
             start_after = self.start_after(spark, batch_id)
+            last_id = start_after if bounds.hi is None else start_after + 1 + (bounds.hi - smallest)
             accepted = slim.where(F.col(payloads.REASON).isNull())
-            stamped = ids.assign_ids(accepted, self.key, start_after, smallest or 0, self.clock())
+            stamped = ids.assign_ids(accepted, self.key, start_after, smallest, self.clock())
             catalog.overwrite_partition(stamped, self.table, BATCH_COLUMN, batch_id)
             catalog.overwrite_partition(slim.where(F.col(payloads.REASON).isNotNull()),
                                         self.reject_table, BATCH_COLUMN, batch_id)
-            catalog.overwrite_partition(payloads.outcome_counts(slim), self.counts_table, BATCH_COLUMN, batch_id)
+            counts = payloads.outcome_counts(slim).withColumn("last_id", F.lit(last_id).cast("bigint"))
+            catalog.overwrite_partition(counts, self.counts_table, BATCH_COLUMN, batch_id)
         finally:
             slim.unpersist()
 

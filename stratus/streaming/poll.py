@@ -6,8 +6,9 @@ long the query was stopped, so missed ticks are not replayed after a
 restart: polling resumes with the current reading.
 
 Each tick lands the responses as Parquet rows in the fetch-log layout under
-``<landing_dir>/tick-<batch id>/``, replacing that folder on a replay, so a
-tick that is retried lands its responses once.  The continuous load reads
+``<landing_dir>/tick-<batch id>/``.  A tick that is replayed keeps a landing
+that already committed, and replaces one that did not, so every tick lands
+its responses exactly once and the continuous load never sees them twice.  The continuous load reads
 the landing folder (``start_ingest(..., fetched=True)``).
 """
 
@@ -34,6 +35,9 @@ LOCATION_ID_LIMIT = 1 << 32
 def land_tick(locations: DataFrame, transport: Callable, tick: int, requested_at: datetime,
               landing_dir: str, max_concurrency: int) -> str:
     """Request every active location once and land the responses for one tick."""
+    path = f"{landing_dir.rstrip('/')}/tick-{tick:012d}"
+    if _committed(locations.sparkSession, path):
+        return path
     active = locations.where(F.col("active")).select("location_id", "query")
     top = active.agg(F.max("location_id")).first()[0]
     if top is not None and top >= LOCATION_ID_LIMIT:
@@ -48,11 +52,17 @@ def land_tick(locations: DataFrame, transport: Callable, tick: int, requested_at
         "payload",
         "error",
     )
-    path = f"{landing_dir.rstrip('/')}/tick-{tick:012d}"
     landed.write.mode("overwrite").parquet(path)
     return path
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when a landing job already committed ``path`` (its _SUCCESS marker exists)."""
+    sc = spark.sparkContext
+    marker = sc._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker)
+
+
 def start_poll(
     spark: SparkSession,
     locations: Callable[[], DataFrame],

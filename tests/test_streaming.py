@@ -121,3 +121,37 @@ def test_poll_lands_every_active_location_per_tick(spark, scratch_dir, odd):
     assert sorted(k[1] for k in per_tick if k[0] == 0) == active
     assert sorted(k[1] for k in per_tick if k[0] == 1) == active
     assert set(per_tick.values()) == {1}
+
+
+def made_up_full_service(query):
+    """A made-up weather service answering with a complete document for the place."""
+    from tests.test_edge_cases import doc
+
+    return 200, doc({"location.name": query.split(",")[0]}), None
+
+
+def test_polled_responses_feed_the_continuous_load(spark, scratch_dir, odd):
+    from datetime import datetime
+
+    from stratus.plans import jobs
+
+    landing = os.path.join(scratch_dir, "poll-landing")
+    locations = read_table(spark, odd, "locations")
+    for tick in (0, 1):
+        poll.land_tick(locations, made_up_full_service, tick, datetime(2025, 6, 7, 12, tick), landing, 2)
+    # A replayed tick keeps the landing it already committed.
+    before = sorted(os.listdir(os.path.join(landing, "tick-000000000001")))
+    poll.land_tick(locations, made_up_full_service, 1, datetime(2025, 6, 7, 12, 1), landing, 2)
+    assert sorted(os.listdir(os.path.join(landing, "tick-000000000001"))) == before
+
+    ns = f"t_{uuid.uuid4().hex[:10]}"
+    catalog.ensure_namespace(spark, ns, os.path.join(scratch_dir, "wh"))
+    q = ingest.start_ingest(spark, f"{landing}/tick-*", f"{ns}.observations", f"{ns}.rejects", f"{ns}.outcomes",
+                            os.path.join(scratch_dir, "cp"), until_caught_up=True, fetched=True)
+    q.awaitTermination()
+    assert q.exception() is None
+    streamed = ingest.streamed_rows(spark, f"{ns}.observations").collect()
+    active = locations.where("active").count()
+    assert len(streamed) == 2 * active
+    batch = jobs.load_fetched(spark, poll.landed_responses(spark, landing), f"{ns}.batch", f"{ns}.batch_rejects")
+    assert _values(streamed) == _values(batch.collect())
