@@ -13,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHECK_RESULT_COLUMNS = ["check_id", "table_name", "column_name", "check_name", "failures", "passed"]
-
-
 def duplicate_values(df: DataFrame, column: str, count_col: str = "rows") -> DataFrame:
     """One row per non-null value held by more than one row, with its row count."""
     return (

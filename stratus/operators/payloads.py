@@ -33,7 +33,6 @@ from stratus.schemas import OUTCOMES
 DOC = "doc"
 REASON = "reason"
 OUTCOME = "outcome"
-FLAT_COLUMNS = ["city", "temperature", "weather_description", "wind_speed", "time", "utc_offset"]
 
 
 def spread(df: DataFrame) -> DataFrame:

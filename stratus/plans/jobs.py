@@ -16,16 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import catalog, checks, ids, payloads
-from stratus.operators.fetch_log import successful_responses
-from stratus.schemas import OBSERVATION_COLUMNS
+from stratus.operators.fetch_log import land_responses, successful_responses
+from stratus.schemas import FETCH_REJECT_DDL, OBSERVATION_COLUMNS, REJECT_DDL
 from stratus.sources import jdbc
 
-REJECT_COLUMNS = ["landing_id", "source_file", "line_no", "landed_at", "payload"]
-REJECT_DDL = (
-    "landing_id bigint, source_file string, line_no int, landed_at timestamp, payload string, reason string"
-)
-FETCH_REJECT_DDL = "request_id bigint, payload string, reason string"
-
 
 @dataclass
 class LoadResult:
@@ -120,8 +114,6 @@ def land_fetched(fetch_log: DataFrame, path: str) -> DataFrame:
     The load job reads this folder; bodies that are not JSON are landed too
     and rejected there with a reason.
     """
-    from stratus.operators.fetch_log import land_responses
-
     land_responses(fetch_log).write.mode("append").parquet(path)
     return fetch_log.sparkSession.read.parquet(path)
 

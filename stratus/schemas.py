@@ -31,6 +31,13 @@ PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 
+# Reject tables: the rejected line kept whole, with where it came from and why.
+REJECT_DDL = (
+    "landing_id bigint, source_file string, line_no int, landed_at timestamp, payload string, reason string"
+)
+# Rejected weather-service bodies, keyed by request.
+FETCH_REJECT_DDL = "request_id bigint, payload string, reason string"
+
 # The six document fields that feed the observation table, as
 # (JSON path, observation column).  weather_descriptions feeds
 # weather_description through its first element.

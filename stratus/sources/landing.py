@@ -83,8 +83,3 @@ def read_lines(
         (F.col("_lines_before") + F.col("_row") - F.col("_first_row") + 1).cast("int").alias("line_no"),
         "payload",
     )
-
-
-def write_lines(df: DataFrame, path: str) -> None:
-    """Land one text column as JSON Lines files under ``path`` (one file per task)."""
-    df.write.mode("errorifexists").option("lineSep", "\n").text(path)

@@ -30,15 +30,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratus.operators import catalog, ids, payloads
 from stratus.operators.fetch_log import successful_responses
-from stratus.schemas import OBSERVATION_COLUMNS, OUTCOMES, PAYLOAD_SCHEMA
+from stratus.schemas import FETCH_REJECT_DDL, OBSERVATION_COLUMNS, OUTCOMES, PAYLOAD_SCHEMA, REJECT_DDL
+from stratus.streaming.poll import LANDED_SCHEMA
 
 BATCH_COLUMN = "load_batch"
 BEFORE_STREAM = -1
 CHECKPOINT_PROPERTY = "stratus.stream.checkpoint"
-REJECT_DDL = (
-    "landing_id bigint, source_file string, line_no int, landed_at timestamp, payload string, reason string"
-)
-FETCH_REJECT_DDL = "request_id bigint, payload string, reason string"
 COUNTS_DDL = "outcome string, rows bigint, last_id bigint"
 
 
@@ -127,13 +124,7 @@ def start_ingest(
     reject_ddl = FETCH_REJECT_DDL if fetched else REJECT_DDL
     ensure_stream_tables(spark, table, reject_table, counts_table, reject_ddl)
     _bind_checkpoint(spark, table, checkpoint)
-    reader = spark.readStream
-    if not fetched:
-        reader = reader.schema(PAYLOAD_SCHEMA)
-    else:
-        from stratus.streaming.poll import LANDED_SCHEMA
-
-        reader = reader.schema(LANDED_SCHEMA)
+    reader = spark.readStream.schema(LANDED_SCHEMA if fetched else PAYLOAD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.parquet(source_dir)
