@@ -66,9 +66,7 @@ def main(argv: list[str] | None = None) -> int:
         from stratus.plans.jobs import load_payloads
 
         result = load_payloads(spark, _payload_frame(spark, args.input, args.format), args.table, args.rejects)
-        appended = result.appended.count()
-        rejected = result.rejected.where(F.lit(True)).count()
-        print(json.dumps({"appended": appended, "rejects_in_table": rejected, "start_after": result.start_after}))
+        print(json.dumps({"start_after": result.start_after, "outcomes": result.outcomes}))
     elif args.command == "stream":
         from stratus.streaming.ingest import start_ingest
 

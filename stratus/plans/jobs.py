@@ -8,26 +8,40 @@ outputs are written, and read the appended rows back from the table.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import catalog, checks, ids, payloads
 from stratus.operators.fetch_log import land_responses, successful_responses
-from stratus.schemas import FETCH_REJECT_DDL, OBSERVATION_COLUMNS, REJECT_DDL
+from stratus.schemas import FETCH_REJECT_DDL, OBSERVATION_COLUMNS, OUTCOMES, REJECT_DDL
 from stratus.sources import jdbc
 
 
 @dataclass
 class LoadResult:
-    """What one load appended: ``appended`` rows of the observation table, and ids."""
+    """What one load did: rows appended, the reject table, the id it continued from,
+    and the row count per outcome (counted while the rows were written)."""
 
     appended: DataFrame
     rejected: DataFrame
     start_after: int
+    outcomes: dict[str, int]
+
+
+def _observed(slim: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Count outcomes as rows pass through the write: no extra pass over the batch."""
+    observation = Observation(name)
+    reason = F.col(payloads.REASON)
+    counted = slim.observe(
+        observation,
+        *[F.count_if(F.coalesce(reason, F.lit("accepted")) == F.lit(o)).alias(o) for o in OUTCOMES],
+    )
+    return counted, observation
 
 
 def load_payloads(
@@ -54,13 +68,15 @@ def load_payloads(
     keep = list(dict.fromkeys([key] + [c for c in reject_cols if c in batch.columns]))
     slim = payloads.slim_classified(batch, keep).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted = slim.where(F.col(payloads.REASON).isNull())
+        counted, observation = _observed(slim, f"load_{uuid.uuid4().hex[:8]}")
+        accepted = counted.where(F.col(payloads.REASON).isNull())
         catalog.append_rows(ids.assign_ids(accepted, key, start_after, smallest, now), table)
         catalog.append_rows(slim.where(F.col(payloads.REASON).isNotNull()), reject_table)
+        outcomes = {o: int(observation.get.get(o, 0)) for o in OUTCOMES}
     finally:
         slim.unpersist()
     appended = spark.table(table).where(F.col("id") > start_after).select(*OBSERVATION_COLUMNS)
-    return LoadResult(appended, spark.table(reject_table), start_after)
+    return LoadResult(appended, spark.table(reject_table), start_after, outcomes)
 
 
 def append_observations(

@@ -20,6 +20,7 @@ Rows loaded outside the stream may live in the target under
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -33,6 +34,8 @@ from stratus.operators.fetch_log import successful_responses
 from stratus.schemas import FETCH_REJECT_DDL, OBSERVATION_COLUMNS, OUTCOMES, PAYLOAD_SCHEMA, REJECT_DDL
 from stratus.streaming.poll import LANDED_SCHEMA
 
+log = logging.getLogger(__name__)
+
 BATCH_COLUMN = "load_batch"
 BEFORE_STREAM = -1
 CHECKPOINT_PROPERTY = "stratus.stream.checkpoint"
@@ -97,6 +100,9 @@ class BatchWriter:
                                         self.reject_table, BATCH_COLUMN, batch_id)
             counts = payloads.outcome_counts(slim).withColumn("last_id", F.lit(last_id).cast("bigint"))
             catalog.overwrite_partition(counts, self.counts_table, BATCH_COLUMN, batch_id)
+            written = spark.table(self.counts_table).where(F.col(BATCH_COLUMN) == batch_id)
+            log.info("batch %d of %s: %s", batch_id, self.table,
+                     {r.outcome: r.rows for r in written.select("outcome", "rows").collect()})
         finally:
             slim.unpersist()
 

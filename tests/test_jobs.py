@@ -184,3 +184,10 @@ def test_starter_models_and_their_checks(spark, scratch_dir):
     assert [r.id for r in spark.table(f"{ns}.second_model").collect()] == [1]
     filtered = models.build_starter_models(spark, ns, not_null=True).collect()
     assert all(r.passed for r in filtered)
+
+
+def test_load_reports_outcomes_counted_during_the_write(spark, scratch_dir, odd):
+    ns = namespace(spark, scratch_dir)
+    batch = read_table(spark, odd, "payloads")
+    result = jobs.load_payloads(spark, batch, f"{ns}.observations", f"{ns}.rejects")
+    assert result.outcomes == {r.outcome: r.rows for r in reports.load_summary(spark, odd).collect()}
