@@ -6,7 +6,8 @@ integral ordering key of the batch (the landing id):
     id = start_after + 1 + (key - smallest key of the batch)
 
 This needs two scalars (the largest stored id and the smallest batch key,
-both answerable from Parquet footers) and no shuffle, sort or window: ids
+each a column-pruned scan of one integer column) and no shuffle, sort or
+window: ids
 are distinct, above every stored id, increase with the key, and do not
 depend on how the batch is partitioned.  Gaps follow the gaps of the key,
 which the observation table allows.

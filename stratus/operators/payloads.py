@@ -43,10 +43,13 @@ def spread(df: DataFrame) -> DataFrame:
     The round-robin exchange sorts rows first (Spark's default), so a retried
     task sees the same rows.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def with_document(df: DataFrame, text_col: str = "payload", doc_col: str = DOC) -> DataFrame:

@@ -8,15 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  UTC keeps TIMESTAMP columns readable
-# as instants; adaptive execution re-plans joins and coalesces small
-# shuffle partitions at run time; Parquet aggregate push-down answers
-# max(id) from file footers instead of scanning the id column.
+# as instants; adaptive execution re-plans joins, splits skewed join
+# partitions and coalesces small shuffle partitions at run time.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.ui.enabled": "false",
 }
 
