@@ -53,3 +53,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def run_namespace(job: str) -> str:
     """A new, unique catalog namespace name for one run of ``job``."""
     return f"stratus_{job}_{uuid.uuid4().hex[:10]}"
+
+
+def workspace(spark: SparkSession, job: str) -> tuple[str, str]:
+    """A new catalog namespace stored under a new folder of the shared folder.
+
+    Returns (namespace, folder).  Runs of a job never share tables.
+    """
+    from stratus.operators.catalog import ensure_namespace
+
+    location = run_dir(spark, job)
+    namespace = run_namespace(job)
+    ensure_namespace(spark, namespace, location + "/warehouse")
+    return namespace, location
