@@ -64,3 +64,40 @@ def assign_ids(
     return batch.withColumn(id_col, ids_from_key(F.col(key), start_after, smallest)).withColumn(
         stamp_col, load_time(now)
     )
+
+
+def dense_ids(
+    batch: DataFrame,
+    order_by: list[str],
+    start_after: int,
+    partitions: int | None = None,
+    id_col: str = "id",
+) -> DataFrame:
+    """Gap-free ids ``start_after + 1 .. start_after + n`` in ``order_by`` order.
+
+    For batches without a unique integral key.  Rows are range-partitioned on
+    the order columns and sorted within each partition; each row's position
+    in its partition comes from ``monotonically_increasing_id`` (partition
+    index in the upper bits, position in the lower ones).  Only the per-
+    partition row counts (one row per partition, a bound fixed by
+    ``partitions``) are prefix-summed and broadcast back; no row is gathered
+    into a single task.  Ties in ``order_by`` are numbered in an arbitrary
+    but fixed order; make the columns unique for fully repeatable ids.
+    """
+    from pyspark.sql import Window
+
+    n = partitions or batch.sparkSession.sparkContext.defaultParallelism
+    ranged = (
+        batch.repartitionByRange(n, *order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+    )
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    return (
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn(id_col, (F.lit(start_after + 1) + F.col("_offset") + F.col("_pos")).cast("bigint"))
+        .drop("_part", "_pos", "_offset")
+    )

@@ -36,17 +36,24 @@ def scrub_text(text: str | None) -> str | None:
 
 
 class HttpTransport:
-    """GET ``{base_url}?access_key=...&query=...``; never raises, never returns the key."""
+    """GET ``{base_url}?access_key=...&query=...``; never raises, never returns the key.
 
-    def __init__(self, base_url: str, access_key: str, timeout_s: float = 10.0):
+    Calls that get no response or a 5xx status are retried up to ``retries``
+    times, waiting ``backoff_s`` seconds, doubled after each try.
+    """
+
+    def __init__(self, base_url: str, access_key: str, timeout_s: float = 10.0,
+                 retries: int = 0, backoff_s: float = 1.0, opener: Callable | None = None):
         self.base_url = base_url
         self.access_key = access_key
         self.timeout_s = timeout_s
+        self.retries = retries
+        self.backoff_s = backoff_s
+        self.opener = opener or urllib.request.urlopen
 
-    def __call__(self, query: str) -> tuple[int | None, str | None, str | None]:
-        url = self.base_url + "?" + urllib.parse.urlencode({"access_key": self.access_key, "query": query})
+    def once(self, url: str) -> tuple[int | None, str | None, str | None]:
         try:
-            with urllib.request.urlopen(url, timeout=self.timeout_s) as resp:
+            with self.opener(url, timeout=self.timeout_s) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace"), None
         except urllib.error.HTTPError as e:
             body = e.read().decode("utf-8", errors="replace") if e.fp else None
@@ -54,6 +61,18 @@ class HttpTransport:
         except Exception as e:
             return None, None, scrub_text(f"{type(e).__name__}: {e} for url {url}")
 
+    def __call__(self, query: str) -> tuple[int | None, str | None, str | None]:
+        url = self.base_url + "?" + urllib.parse.urlencode({"access_key": self.access_key, "query": query})
+        wait = self.backoff_s
+        for attempt in range(self.retries + 1):
+            status, body, error = self.once(url)
+            if status is not None and status < 500:
+                break
+            if attempt < self.retries:
+                time.sleep(wait)
+                wait *= 2
+        return status, body, error
+
 
 def _call_all(transport: Callable) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

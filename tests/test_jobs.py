@@ -191,3 +191,13 @@ def test_load_reports_outcomes_counted_during_the_write(spark, scratch_dir, odd)
     batch = read_table(spark, odd, "payloads")
     result = jobs.load_payloads(spark, batch, f"{ns}.observations", f"{ns}.rejects")
     assert result.outcomes == {r.outcome: r.rows for r in reports.load_summary(spark, odd).collect()}
+
+
+def test_dense_ids_are_gap_free_and_ordered(spark):
+    rows = [(k % 97, f"t{k}") for k in range(2000)] + [(5, "tie")] * 30
+    df = spark.createDataFrame(rows, "k bigint, t string")
+    for parts in (1, 3, 16):
+        got = ids.dense_ids(df, ["k"], 41, partitions=parts).collect()
+        assert sorted(r.id for r in got) == list(range(42, 42 + len(rows)))
+        by_id = sorted(got, key=lambda r: r.id)
+        assert [r.k for r in by_id] == sorted(r[0] for r in rows)

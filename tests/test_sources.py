@@ -110,3 +110,45 @@ def test_land_and_load_fetched(spark, scratch_dir, odd):
     rejected = {r.request_id for r in spark.table(f"{ns}.rejects").collect()}
     assert got.isdisjoint(rejected)
     assert got | rejected == {r.request_id for r in landed.collect()}
+
+
+class _MadeUpResponse:
+    """Stands in for an HTTP response (made up for the test; no socket is opened)."""
+
+    def __init__(self, status, body):
+        self.status, self.body = status, body
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+    def read(self):
+        return self.body.encode()
+
+
+def test_http_transport_retries_and_scrubs():
+    import urllib.error
+
+    from stratus.sources.fetch import HttpTransport
+
+    calls = []
+
+    def opener(url, timeout):
+        calls.append(url)
+        if len(calls) == 1:
+            raise urllib.error.URLError("timed out")
+        return _MadeUpResponse(200, '{"ok": true}')
+
+    transport = HttpTransport("https://weather.invalid/current", "made-up-key", retries=2, backoff_s=0, opener=opener)
+    assert transport("Oslo, Norway") == (200, '{"ok": true}', None)
+    assert len(calls) == 2
+
+    def failing(url, timeout):
+        raise urllib.error.URLError("refused")
+
+    status, body, error = HttpTransport("https://weather.invalid/current", "made-up-key", retries=1, backoff_s=0,
+                                        opener=failing)("Oslo")
+    assert status is None and body is None
+    assert "made-up-key" not in error and "access_key=***" in error
