@@ -8,12 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  UTC keeps TIMESTAMP columns readable
-# as instants; adaptive execution re-plans joins, splits skewed join
-# partitions and coalesces small shuffle partitions at run time.
+# as instants.  Adaptive execution re-plans joins, splits skewed join
+# partitions and sizes shuffles at run time: every shuffle starts from
+# 8192 partitions and is coalesced to about 128 MB each, so an exact
+# uniqueness check over a huge table gets thousands of reducers while a
+# small report gets a handful.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
 }
