@@ -87,11 +87,15 @@ def dense_ids(
     from pyspark.sql import Window
 
     n = partitions or batch.sparkSession.sparkContext.defaultParallelism
+    # Positions are saved once (a reliable checkpoint in the shared folder):
+    # the counts and the join must see the same partitioning, which two
+    # separate evaluations of a range exchange do not promise.
     ranged = (
         batch.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
