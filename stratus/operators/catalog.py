@@ -101,7 +101,7 @@ def overwrite_partition(df: DataFrame, table: str, column: str, value: int) -> N
 
 
 def _version_suffix() -> str:
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{stamp}_{uuid.uuid4().hex[:8]}"
 
 
@@ -119,10 +119,12 @@ def materialize_table(df: DataFrame, name: str, keep_versions: int = 2) -> str:
     df.write.format("parquet").mode("errorifexists").saveAsTable(version)
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM {_quote(version)}")
     listed = spark.catalog.listTables(namespace) if namespace else spark.catalog.listTables()
+    current = version.rpartition(".")[2]
     versions = sorted(t.name for t in listed if t.name.startswith(prefix) and not t.isTemporary)
     # Keep the previous version too: readers that resolved the model just
-    # before the switch can finish; anything older is dropped.
-    for old_name in versions[:-keep_versions]:
+    # before the switch can finish; anything older is dropped, never the
+    # version the view now points at.
+    for old_name in [v for v in versions[:-keep_versions] if v != current]:
         old = f"{namespace}.{old_name}" if namespace else old_name
         spark.sql(f"DROP TABLE IF EXISTS {_quote(old)}")
     return version

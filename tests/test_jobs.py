@@ -201,3 +201,12 @@ def test_dense_ids_are_gap_free_and_ordered(spark):
         assert sorted(r.id for r in got) == list(range(42, 42 + len(rows)))
         by_id = sorted(got, key=lambda r: r.id)
         assert [r.k for r in by_id] == sorted(r[0] for r in rows)
+
+
+def test_rapid_rebuilds_keep_the_current_version(spark, scratch_dir):
+    ns = namespace(spark, scratch_dir)
+    for i in range(5):
+        catalog.materialize_table(spark.createDataFrame([(i,)], "id bigint"), f"{ns}.m")
+        assert [r.id for r in spark.table(f"{ns}.m").collect()] == [i]
+    versions = [t.name for t in spark.catalog.listTables(ns) if t.name.startswith("m__v")]
+    assert len(versions) == 2
