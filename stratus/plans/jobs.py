@@ -143,15 +143,22 @@ def load_fetched(
 ) -> DataFrame:
     """Poll-then-load: accepted fetch-log bodies become observation rows keyed by request.
 
+    ``fetch_log`` is either the call log (successful responses are picked
+    here) or rows already landed by ``land_fetched`` (no ``status`` column).
     The body is parsed once for both the error-document test and the load
     rules.  Returns request_id with the six observation values of the rows
     appended; rejected bodies go to ``reject_table`` with their reason.
     """
     catalog.ensure_observation_table(spark, table)
     catalog.ensure_table(spark, reject_table, FETCH_REJECT_DDL)
-    landed = successful_responses(fetch_log)
+    if "status" in fetch_log.columns:
+        landed = successful_responses(fetch_log)
+        candidates = fetch_log.where(F.col("status") == 200)
+    else:
+        landed = payloads.with_document(fetch_log)
+        candidates = fetch_log
     start_after = ids.largest_id(spark.table(table))
-    smallest = ids.smallest_key(fetch_log.where(F.col("status") == 200), "request_id")
+    smallest = ids.smallest_key(candidates, "request_id")
     if smallest is None:
         smallest = 0
     slim = payloads.slim_classified(landed, ["request_id", "payload"]).persist(StorageLevel.MEMORY_AND_DISK)

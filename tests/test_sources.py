@@ -110,6 +110,9 @@ def test_land_and_load_fetched(spark, scratch_dir, odd):
     rejected = {r.request_id for r in spark.table(f"{ns}.rejects").collect()}
     assert got.isdisjoint(rejected)
     assert got | rejected == {r.request_id for r in landed.collect()}
+    # the landed folder loads to the same rows as the call log
+    again = jobs.load_fetched(spark, landed, f"{ns}.observations_again", f"{ns}.rejects_again")
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in loaded.collect())
 
 
 class _MadeUpResponse:
