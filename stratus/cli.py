@@ -5,6 +5,7 @@ Commands
 load     batch-load landed payloads (Parquet rows or JSON Lines files) into the
          observation table, rejects into the reject table
 stream   continuous load of a landing folder of Parquet payload files
+poll     request every active location once a tick and land the responses
 check    run the declared checks of a check table over catalog tables
 """
 
@@ -52,6 +53,16 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder tied to --table")
     stream.add_argument("--interval", default="1 minute")
     stream.add_argument("--until-caught-up", action="store_true")
+    stream.add_argument("--fetched", action="store_true", help="the folder holds responses landed by `poll`")
+
+    poll = sub.add_parser("poll", help="request every active location each tick and land the responses")
+    poll.add_argument("--locations", required=True, help="catalog table or Parquet path of locations")
+    poll.add_argument("--landing", required=True, help="folder the responses are landed in")
+    poll.add_argument("--checkpoint", required=True)
+    poll.add_argument("--base-url", required=True, help="weather service endpoint")
+    poll.add_argument("--access-key-env", required=True, help="name of the environment variable holding the key")
+    poll.add_argument("--interval", default="1 minute")
+    poll.add_argument("--max-concurrency", type=int, default=8)
 
     check = sub.add_parser("check", help="run declared checks")
     check.add_argument("--specs", required=True, help="Parquet check table")
@@ -71,7 +82,24 @@ def main(argv: list[str] | None = None) -> int:
         from stratus.streaming.ingest import start_ingest
 
         query = start_ingest(spark, args.source, args.table, args.rejects, args.outcomes, args.checkpoint,
-                             interval=args.interval, until_caught_up=args.until_caught_up)
+                             interval=args.interval, until_caught_up=args.until_caught_up, fetched=args.fetched)
+        query.awaitTermination()
+    elif args.command == "poll":
+        import os
+
+        from stratus.sources.fetch import HttpTransport
+        from stratus.streaming.poll import start_poll
+
+        transport = HttpTransport(args.base_url, os.environ[args.access_key_env], retries=2)
+        source = args.locations
+
+        def locations():
+            if "/" in source or source.endswith(".parquet"):
+                return spark.read.parquet(source)
+            return spark.table(source)
+
+        query = start_poll(spark, locations, transport, args.landing, args.checkpoint,
+                           interval=args.interval, max_concurrency=args.max_concurrency)
         query.awaitTermination()
     elif args.command == "check":
         from stratus.operators.checks import run_checks

@@ -6,9 +6,9 @@ error)``: ``status`` is the HTTP status or None when no response came,
 None.  ``HttpTransport`` talks to the weather service; tests inject a pure
 function instead.
 
-The locations are split into ``max_concurrency`` partitions and each task
-calls the transport for its rows one after another, so at most
-``max_concurrency`` requests are in flight across the cluster.  Results
+The locations are split into partitions and each task calls the transport
+for its rows with a small thread pool, so at most ``max_concurrency``
+requests are in flight across the cluster.  Results
 should be landed (written) once; recomputing the frame repeats the calls.
 """
 
@@ -74,25 +74,37 @@ class HttpTransport:
         return status, body, error
 
 
-def _call_all(transport: Callable) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _call_all(transport: Callable, threads: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def call(location_id, query):
+        started = time.monotonic()
+        status, body, error = transport(query)
+        return location_id, query, status, int((time.monotonic() - started) * 1000), body, error
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for location_id, query in zip(pdf["location_id"], pdf["query"]):
-                started = time.monotonic()
-                status, body, error = transport(query)
-                rows.append((location_id, query, status, int((time.monotonic() - started) * 1000), body, error))
-            out = pd.DataFrame(rows, columns=["location_id", "query", "status", "elapsed_ms", "payload", "error"])
-            out["status"] = out["status"].astype("Int32")
-            yield out
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for pdf in batches:
+                rows = list(pool.map(call, pdf["location_id"], pdf["query"]))
+                out = pd.DataFrame(rows, columns=["location_id", "query", "status", "elapsed_ms", "payload", "error"])
+                out["status"] = out["status"].astype("Int32")
+                yield out
 
     return run
 
 
-def fetch_payloads(locations: DataFrame, transport: Callable, max_concurrency: int = 8) -> DataFrame:
-    """One row per location: location_id, query, status, elapsed_ms, payload, error."""
+def fetch_payloads(locations: DataFrame, transport: Callable, max_concurrency: int = 8,
+                   threads_per_task: int = 1) -> DataFrame:
+    """One row per location: location_id, query, status, elapsed_ms, payload, error.
+
+    At most ``max_concurrency`` requests are in flight: the locations are
+    split into ``max_concurrency // threads_per_task`` tasks, each running
+    ``threads_per_task`` requests at a time.
+    """
+    threads = max(1, min(threads_per_task, max_concurrency))
+    tasks = max(1, max_concurrency // threads)
     return (
         locations.select("location_id", "query")
-        .repartition(max(1, max_concurrency))
-        .mapInPandas(_call_all(transport), FETCH_SCHEMA)
+        .repartition(tasks)
+        .mapInPandas(_call_all(transport, threads), FETCH_SCHEMA)
     )

@@ -155,3 +155,12 @@ def test_http_transport_retries_and_scrubs():
                                         opener=failing)("Oslo")
     assert status is None and body is None
     assert "made-up-key" not in error and "access_key=***" in error
+
+
+def test_fetch_with_threads_caps_requests_in_flight(spark, odd):
+    from stratus.sources.fetch import fetch_payloads
+
+    locations = read_table(spark, odd, "locations")
+    fetched = fetch_payloads(locations, made_up_transport, max_concurrency=4, threads_per_task=2)
+    assert fetched.rdd.getNumPartitions() == 2
+    assert sorted(r.location_id for r in fetched.collect()) == sorted(r.location_id for r in locations.collect())
