@@ -54,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--interval", default="1 minute")
     stream.add_argument("--until-caught-up", action="store_true")
     stream.add_argument("--fetched", action="store_true", help="the folder holds responses landed by `poll`")
+    stream.add_argument("--max-bytes-per-trigger", type=int, default=None, help="bound on a micro-batch")
 
     poll = sub.add_parser("poll", help="request every active location each tick and land the responses")
     poll.add_argument("--locations", required=True, help="catalog table or Parquet path of locations")
@@ -82,7 +83,8 @@ def main(argv: list[str] | None = None) -> int:
         from stratus.streaming.ingest import start_ingest
 
         query = start_ingest(spark, args.source, args.table, args.rejects, args.outcomes, args.checkpoint,
-                             interval=args.interval, until_caught_up=args.until_caught_up, fetched=args.fetched)
+                             interval=args.interval, until_caught_up=args.until_caught_up, fetched=args.fetched,
+                             max_bytes_per_trigger=args.max_bytes_per_trigger)
         query.awaitTermination()
     elif args.command == "poll":
         import os

@@ -119,12 +119,14 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     fetched: bool = False,
     clock: Callable[[], datetime] | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the continuous load of landed Parquet payload files under ``source_dir``.
 
     ``interval`` is the processing-time trigger (one minute by default);
     ``until_caught_up`` processes everything available and stops (tests,
-    backfills).  ``fetched`` reads fetch-log rows (as landed by the poller),
+    backfills).  ``max_bytes_per_trigger`` or ``max_files_per_trigger`` bound
+    a micro-batch, so a backlog after downtime is worked off in steps.  ``fetched`` reads fetch-log rows (as landed by the poller),
     keeps successful responses and keys them by ``request_id``.
     """
     reject_ddl = FETCH_REJECT_DDL if fetched else REJECT_DDL
@@ -133,6 +135,8 @@ def start_ingest(
     reader = spark.readStream.schema(LANDED_SCHEMA if fetched else PAYLOAD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     source = reader.parquet(source_dir)
     writer = BatchWriter(table, reject_table, counts_table, "request_id" if fetched else "landing_id",
                          fetched, clock)

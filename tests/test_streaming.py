@@ -89,6 +89,19 @@ def test_restart_after_a_lost_commit_writes_nothing_twice(spark, scratch_dir, od
     _check_against_batch(spark, odd, ns, table)
 
 
+def test_byte_bound_splits_a_backlog(spark, scratch_dir, odd):
+    ns, table = _setup(spark, scratch_dir)
+    landing = os.path.join(scratch_dir, "landing")
+    files = _staged_files(spark, odd, scratch_dir, 4)
+    _land(files, landing)
+    q = ingest.start_ingest(spark, landing, table, f"{ns}.rejects", f"{ns}.outcomes", os.path.join(scratch_dir, "cp"),
+                            until_caught_up=True, max_bytes_per_trigger=os.path.getsize(files[0]) + 1)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert spark.table(f"{ns}.outcomes").select(ingest.BATCH_COLUMN).distinct().count() >= 2
+    _check_against_batch(spark, odd, ns, table)
+
+
 def test_target_is_tied_to_one_checkpoint(spark, scratch_dir, odd):
     ns, _ = _setup(spark, scratch_dir)
     landing = os.path.join(scratch_dir, "landing")
