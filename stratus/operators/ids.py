@@ -21,10 +21,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def largest_id(table: DataFrame, id_col: str = "id") -> int:
-    """Largest stored id, 0 for an empty table."""
-    value = table.agg(F.max(id_col)).first()[0]
-    return int(value) if value is not None else 0
+def largest_id(table: DataFrame, id_col: str = "id", above: int = 0) -> int:
+    """Largest stored id (at least ``above``), 0 for an empty table.
+
+    With ``above`` set, the filter ``id > above`` reaches the Parquet scan,
+    so row groups whose statistics end at or below it are skipped.
+    """
+    rows = table.where(F.col(id_col) > F.lit(above)) if above else table
+    value = rows.agg(F.max(id_col)).first()[0]
+    return max(int(value), above) if value is not None else above
+
+
+HIGH_WATER_PROPERTY = "stratus.ids.high_water"
+
+
+def stored_high_water(spark, table: str, id_col: str = "id") -> int:
+    """Largest id stored in a catalog table, starting from the mark kept in its properties.
+
+    Only ids above the recorded mark are scanned (usually just the files of
+    the last load); ids appended by other writers are still found.  A mark
+    above every stored id only leaves a gap, which ids allow.
+    """
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    mark = int(props.get(HIGH_WATER_PROPERTY, "0") or 0)
+    return largest_id(spark.table(table), id_col, above=mark)
+
+
+def record_high_water(spark, table: str, value: int) -> None:
+    """Keep ``value`` as the table's id mark for the next load."""
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{HIGH_WATER_PROPERTY}' = '{int(value)}')")
 
 
 def smallest_key(batch: DataFrame, key: str) -> int | None:

@@ -60,10 +60,9 @@ def load_payloads(
     """
     catalog.ensure_observation_table(spark, table)
     catalog.ensure_table(spark, reject_table, REJECT_DDL)
-    start_after = ids.largest_id(spark.table(table))
-    smallest = ids.smallest_key(batch, key)
-    if smallest is None:
-        smallest = 0
+    start_after = ids.stored_high_water(spark, table)
+    bounds = batch.agg(F.min(key), F.max(key)).first()
+    smallest = bounds[0] if bounds[0] is not None else 0
     reject_cols = [c for c in catalog.table_columns(spark, reject_table) if c != payloads.REASON]
     keep = list(dict.fromkeys([key] + [c for c in reject_cols if c in batch.columns]))
     slim = payloads.slim_classified(batch, keep).persist(StorageLevel.MEMORY_AND_DISK)
@@ -75,6 +74,8 @@ def load_payloads(
         outcomes = {o: int(observation.get.get(o, 0)) for o in OUTCOMES}
     finally:
         slim.unpersist()
+    if bounds[1] is not None:
+        ids.record_high_water(spark, table, start_after + 1 + (bounds[1] - smallest))
     appended = spark.table(table).where(F.col("id") > start_after).select(*OBSERVATION_COLUMNS)
     return LoadResult(appended, spark.table(reject_table), start_after, outcomes)
 
@@ -93,7 +94,7 @@ def append_observations(
     data: nothing is deduplicated, also not on city and time.
     """
     catalog.ensure_observation_table(spark, table)
-    start_after = ids.largest_id(spark.table(table))
+    start_after = ids.stored_high_water(spark, table)
     catalog.append_rows(ids.assign_ids(rows, key, start_after, smallest, now), table)
     return spark.table(table).where(F.col("id") > start_after)
 
@@ -157,7 +158,7 @@ def load_fetched(
     else:
         landed = payloads.with_document(fetch_log)
         candidates = fetch_log
-    start_after = ids.largest_id(spark.table(table))
+    start_after = ids.stored_high_water(spark, table)
     smallest = ids.smallest_key(candidates, "request_id")
     if smallest is None:
         smallest = 0

@@ -210,3 +210,19 @@ def test_rapid_rebuilds_keep_the_current_version(spark, scratch_dir):
         assert [r.id for r in spark.table(f"{ns}.m").collect()] == [i]
     versions = [t.name for t in spark.catalog.listTables(ns) if t.name.startswith("m__v")]
     assert len(versions) == 2
+
+
+def test_high_water_mark_is_kept_and_checked(spark, scratch_dir, odd):
+    ns = namespace(spark, scratch_dir)
+    table, rejects = f"{ns}.observations", f"{ns}.rejects"
+    batch = read_table(spark, odd, "payloads")
+    first = jobs.load_payloads(spark, batch, table, rejects)
+    top = first.appended.agg(F.max("id")).first()[0]
+    mark = ids.stored_high_water(spark, table)
+    assert mark >= top
+    # rows appended by another writer, with ids above the mark, are still found
+    catalog.append_rows(stored_rows(spark, 2, start=mark + 1000), table)
+    assert ids.stored_high_water(spark, table) == mark + 1001
+    second = jobs.load_payloads(spark, batch, table, rejects)
+    assert second.start_after == mark + 1001
+    assert second.appended.agg(F.min("id")).first()[0] > mark + 1001
