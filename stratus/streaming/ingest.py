@@ -77,8 +77,11 @@ class BatchWriter:
         )
         if recorded is not None:
             return int(recorded)
-        # First batch on this target: rows stored before the stream started.
-        return ids.largest_id(spark.table(self.table).where(F.col(BATCH_COLUMN) < batch_id))
+        # First batch on this target: rows stored before the stream started,
+        # scanned above the table's id mark only.
+        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {self.table}").collect()}
+        mark = int(props.get(ids.HIGH_WATER_PROPERTY, "0") or 0)
+        return ids.largest_id(spark.table(self.table).where(F.col(BATCH_COLUMN) < batch_id), above=mark)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
