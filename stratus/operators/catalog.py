@@ -74,6 +74,15 @@ def table_columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """The table's properties (catalog metadata only)."""
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}").collect()}
+
+
+def set_table_property(spark: SparkSession, table: str, key: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {_quote(table)} SET TBLPROPERTIES ({_lit(key)} = {_lit(value)})")
+
+
 def append_rows(df: DataFrame, table: str) -> None:
     """Append rows to an existing table, matching columns by name."""
     spark = df.sparkSession

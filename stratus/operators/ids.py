@@ -20,6 +20,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.operators.catalog import set_table_property, table_properties
+
 
 def largest_id(table: DataFrame, id_col: str = "id", above: int = 0) -> int:
     """Largest stored id (at least ``above``), 0 for an empty table.
@@ -42,14 +44,17 @@ def stored_high_water(spark, table: str, id_col: str = "id") -> int:
     the last load); ids appended by other writers are still found.  A mark
     above every stored id only leaves a gap, which ids allow.
     """
-    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    mark = int(props.get(HIGH_WATER_PROPERTY, "0") or 0)
-    return largest_id(spark.table(table), id_col, above=mark)
+    return largest_id(spark.table(table), id_col, above=high_water_mark(spark, table))
+
+
+def high_water_mark(spark, table: str) -> int:
+    """The id mark recorded in the table's properties, 0 when there is none."""
+    return int(table_properties(spark, table).get(HIGH_WATER_PROPERTY, "0") or 0)
 
 
 def record_high_water(spark, table: str, value: int) -> None:
     """Keep ``value`` as the table's id mark for the next load."""
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{HIGH_WATER_PROPERTY}' = '{int(value)}')")
+    set_table_property(spark, table, HIGH_WATER_PROPERTY, str(int(value)))
 
 
 def smallest_key(batch: DataFrame, key: str) -> int | None:

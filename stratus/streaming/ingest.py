@@ -43,10 +43,9 @@ COUNTS_DDL = "outcome string, rows bigint, last_id bigint"
 
 
 def _bind_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
-    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    bound = props.get(CHECKPOINT_PROPERTY)
+    bound = catalog.table_properties(spark, table).get(CHECKPOINT_PROPERTY)
     if bound is None:
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}')")
+        catalog.set_table_property(spark, table, CHECKPOINT_PROPERTY, checkpoint)
     elif bound != checkpoint:
         raise ValueError(f"{table} is loaded through checkpoint {bound}, not {checkpoint}")
 
@@ -79,9 +78,8 @@ class BatchWriter:
             return int(recorded)
         # First batch on this target: rows stored before the stream started,
         # scanned above the table's id mark only.
-        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {self.table}").collect()}
-        mark = int(props.get(ids.HIGH_WATER_PROPERTY, "0") or 0)
-        return ids.largest_id(spark.table(self.table).where(F.col(BATCH_COLUMN) < batch_id), above=mark)
+        earlier = spark.table(self.table).where(F.col(BATCH_COLUMN) < batch_id)
+        return ids.largest_id(earlier, above=ids.high_water_mark(spark, self.table))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
