@@ -89,21 +89,25 @@ class BatchWriter:
         keep = list(dict.fromkeys([self.key] + [c for c in reject_cols if c in batch.columns]))
         slim = payloads.slim_classified(rows, keep).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            accepted_key = F.when(F.col(payloads.REASON).isNull(), F.col(self.key))
-            bounds = slim.agg(F.min(self.key).alias("lo"), F.max(accepted_key).alias("hi")).first()
-            smallest = bounds.lo if bounds.lo is not None else 0
+            # One pass over the batch: key bounds and the six outcome counts.
+            reason = F.col(payloads.REASON)
+            outcome = F.coalesce(reason, F.lit("accepted"))
+            summary = slim.agg(
+                F.min(self.key).alias("lo"),
+                F.max(F.when(reason.isNull(), F.col(self.key))).alias("hi"),
+                *[F.count_if(outcome == F.lit(o)).alias(o) for o in OUTCOMES],
+            ).first()
+            smallest = summary.lo if summary.lo is not None else 0
             start_after = self.start_after(spark, batch_id)
-            last_id = start_after if bounds.hi is None else start_after + 1 + (bounds.hi - smallest)
-            accepted = slim.where(F.col(payloads.REASON).isNull())
+            last_id = start_after if summary.hi is None else start_after + 1 + (summary.hi - smallest)
+            accepted = slim.where(reason.isNull())
             stamped = ids.assign_ids(accepted, self.key, start_after, smallest, self.clock())
             catalog.overwrite_partition(stamped, self.table, BATCH_COLUMN, batch_id)
-            catalog.overwrite_partition(slim.where(F.col(payloads.REASON).isNotNull()),
-                                        self.reject_table, BATCH_COLUMN, batch_id)
-            counts = payloads.outcome_counts(slim).withColumn("last_id", F.lit(last_id).cast("bigint"))
-            catalog.overwrite_partition(counts, self.counts_table, BATCH_COLUMN, batch_id)
-            written = spark.table(self.counts_table).where(F.col(BATCH_COLUMN) == batch_id)
-            log.info("batch %d of %s: %s", batch_id, self.table,
-                     {r.outcome: r.rows for r in written.select("outcome", "rows").collect()})
+            catalog.overwrite_partition(slim.where(reason.isNotNull()), self.reject_table, BATCH_COLUMN, batch_id)
+            counts = {o: int(summary[o]) for o in OUTCOMES}
+            rows = spark.createDataFrame([(o, n, last_id) for o, n in counts.items()], COUNTS_DDL)
+            catalog.overwrite_partition(rows, self.counts_table, BATCH_COLUMN, batch_id)
+            log.info("batch %d of %s: %s", batch_id, self.table, counts)
         finally:
             slim.unpersist()
 
