@@ -114,31 +114,32 @@ def _version_suffix() -> str:
     return f"{stamp}_{uuid.uuid4().hex[:8]}"
 
 
-def materialize_table(df: DataFrame, name: str, keep_versions: int = 2) -> str:
+def materialize_table(df: DataFrame, name: str) -> str:
     """Store ``df`` as the table model ``name``; return the versioned table written.
 
-    ``name`` becomes a view over the newest version.  Versions older than
-    the newest ``keep_versions`` are dropped only after the view points at
-    the new one.
+    Each build writes a new table ``<model>__v<UTC time>_<random>`` and then
+    points the view ``name`` at it, so readers see either the old or the new
+    content, a failed build leaves the previous version in place, and views
+    defined over ``name`` keep working.  Earlier versions are kept; see
+    ``model_versions`` for retention decisions.
     """
     spark = df.sparkSession
     namespace, _, model = name.rpartition(".")
-    prefix = f"{model}__v"
-    version = f"{namespace + '.' if namespace else ''}{prefix}{_version_suffix()}"
+    version = f"{namespace + '.' if namespace else ''}{model}__v{_version_suffix()}"
     df.write.format("parquet").mode("errorifexists").saveAsTable(version)
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM {_quote(version)}")
-    listed = spark.catalog.listTables(namespace) if namespace else spark.catalog.listTables()
-    current = version.rpartition(".")[2]
-    versions = sorted(t.name for t in listed if t.name.startswith(prefix) and not t.isTemporary)
-    # Keep the previous version too: readers that resolved the model just
-    # before the switch can finish; anything older is dropped, never the
-    # version the view now points at.
-    for old_name in [v for v in versions[:-keep_versions] if v != current]:
-        old = f"{namespace}.{old_name}" if namespace else old_name
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(old)}")
     return version
 
 
+def model_versions(spark: SparkSession, name: str) -> list[str]:
+    """Stored versions of a table model, oldest first (the last one is current)."""
+    namespace, _, model = name.rpartition(".")
+    prefix = f"{model}__v"
+    listed = spark.catalog.listTables(namespace) if namespace else spark.catalog.listTables()
+    found = sorted(t.name for t in listed if t.name.startswith(prefix) and not t.isTemporary)
+    return [f"{namespace}.{v}" if namespace else v for v in found]
+
+
 def materialize_view(spark: SparkSession, name: str, select_sql: str) -> None:
     """Store only the query: a catalog view evaluated at read time."""
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {select_sql}")

@@ -208,8 +208,9 @@ def test_rapid_rebuilds_keep_the_current_version(spark, scratch_dir):
     for i in range(5):
         catalog.materialize_table(spark.createDataFrame([(i,)], "id bigint"), f"{ns}.m")
         assert [r.id for r in spark.table(f"{ns}.m").collect()] == [i]
-    versions = [t.name for t in spark.catalog.listTables(ns) if t.name.startswith("m__v")]
-    assert len(versions) == 2
+    versions = catalog.model_versions(spark, f"{ns}.m")
+    assert len(versions) == 5
+    assert [r.id for r in spark.table(versions[-1]).collect()] == [4]
 
 
 def test_high_water_mark_is_kept_and_checked(spark, scratch_dir, odd):
