@@ -21,6 +21,7 @@ def namespace(spark, scratch_dir):
 
 
 def stored_rows(spark, n, start=1):
+    """Made-up stored observation rows with ids from ``start``."""
     rows = [(start + i, f"City {i % 3}", 10.0 + i, "Sunny", 5.0, datetime(2025, 6, 7, 10, i % 60),
              datetime(2025, 6, 7, 12, 0), "-4.0") for i in range(n)]
     return spark.createDataFrame(rows, OBSERVATION_SCHEMA)
