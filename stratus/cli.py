@@ -4,7 +4,7 @@ Commands
 --------
 load     batch-load landed payloads (Parquet rows or JSON Lines files) into the
          observation table, rejects into the reject table
-stream   continuous load of a landing folder of Parquet payload files
+stream   continuous load of a landing folder (Parquet payload rows or JSON Lines files)
 poll     request every active location once a tick and land the responses
 check    run the declared checks of a check table over catalog tables
 """
@@ -46,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--rejects", required=True, help="reject table")
 
     stream = sub.add_parser("stream", help="continuous load of a landing folder")
-    stream.add_argument("--source", required=True, help="folder of landed Parquet payload files")
+    stream.add_argument("--source", required=True, help="landing folder of Parquet payload files or JSON Lines files")
+    stream.add_argument("--format", choices=["parquet", "jsonl"], default="parquet")
     stream.add_argument("--table", required=True)
     stream.add_argument("--rejects", required=True)
     stream.add_argument("--outcomes", required=True, help="per-batch outcome count table")
@@ -84,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
 
         query = start_ingest(spark, args.source, args.table, args.rejects, args.outcomes, args.checkpoint,
                              interval=args.interval, until_caught_up=args.until_caught_up, fetched=args.fetched,
-                             max_bytes_per_trigger=args.max_bytes_per_trigger)
+                             max_bytes_per_trigger=args.max_bytes_per_trigger, source_format=args.format)
         query.awaitTermination()
     elif args.command == "poll":
         import os

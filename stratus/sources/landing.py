@@ -5,9 +5,13 @@ lines.  Line numbers are rebuilt without moving any line: within a task,
 ``monotonically_increasing_id`` increases by one per line, and the lines of
 one file split are contiguous.  A small per-split table (first id and line
 count per file split, one row per split, not per line) is prefix-summed
-per file and joined back.  The split table is broadcast when its row count
-is under a fixed bound, so no line leaves its task; beyond the bound the
-join shuffles.
+per file, and over all splits for a gap-free landing key, then joined back.
+The split table is saved once to the shared checkpoint folder and broadcast
+when its row count is under a fixed bound, so no line leaves its task;
+beyond the bound the join shuffles.
+
+The same numbering serves batch reads (``read_lines``) and micro-batches of
+a file stream (``number_lines`` on the batch, see ``streaming.ingest``).
 """
 
 from __future__ import annotations
@@ -15,11 +19,15 @@ from __future__ import annotations
 import os
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_SCHEMA = "value string"
 
+# Split rows hold a path and a few numbers; a million of them stay well
+# under a hundred megabytes on every executor.
+MAX_BROADCAST_SPLITS = 1_000_000
+
 
 def _root_path(root: str) -> str:
     parsed = urlparse(root)
@@ -27,59 +35,90 @@ def _root_path(root: str) -> str:
     return path.rstrip("/")
 
 
-# Split rows hold a path and three numbers; a million of them stay well
-# under a hundred megabytes on every executor.
-MAX_BROADCAST_SPLITS = 1_000_000
+def relative_file(path: Column, root: str) -> Column:
+    """A ``_metadata.file_path`` URI relative to ``root`` (decoded; "+" kept)."""
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.substring_index(decoded, _root_path(root) + "/", -1)
 
 
-def read_lines(
-    spark: SparkSession,
+def with_line_columns(lines: DataFrame) -> DataFrame:
+    """Attach the file, split and in-task position that ``number_lines`` needs.
+
+    ``lines`` is a text scan with its ``value`` column (batch or one
+    micro-batch of a file stream).
+    """
+    return lines.select(
+        F.col("value").alias("payload"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+
+
+def number_lines(
+    raw: DataFrame,
     root: str,
-    glob: str = "*.jsonl",
-    row_id: str | None = None,
+    key: str | None = None,
     max_broadcast_splits: int = MAX_BROADCAST_SPLITS,
 ) -> DataFrame:
-    """Every line of every matching file under ``root``: (source_file, line_no, payload).
+    """(key?, source_file, line_no, payload) from the output of ``with_line_columns``.
 
-    ``source_file`` is the file path relative to ``root``; ``line_no`` counts
-    from 1 within each file; ``payload`` is the line unchanged (empty and
-    blank lines included).  Lines end at ``\\n`` only, so a stray carriage
-    return stays part of its line.
-
-    ``row_id`` names an optional BIGINT column unique over the whole scan
-    (increasing within each task), usable as a landing key.
+    ``key`` names an optional BIGINT column numbering all lines 1..n in file
+    and line order, without gaps.
     """
-    raw = (
-        spark.read.schema(LINE_SCHEMA)
-        .option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .text(root)
-        .select(
-            F.col("value").alias("payload"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-    )
-    prefix = _root_path(root) + "/"
-    # file_path is a URI string; decode it without turning "+" into a space.
-    decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
-    relative = F.substring_index(decoded, prefix, -1)
     splits = raw.groupBy("_path", "_block").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines")
     )
     in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_lines_before", F.coalesce(F.sum("_lines").over(in_file), F.lit(0)))
-    # One row per file split: saved to the shared checkpoint folder, counted,
-    # and broadcast only below a fixed row bound; beyond it a shuffle join.
+    # One window over the split table (a row per split, never per line).
+    overall = Window.orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        "_path",
+        "_block",
+        "_first_row",
+        F.coalesce(F.sum("_lines").over(in_file), F.lit(0)).alias("_lines_before"),
+        F.coalesce(F.sum("_lines").over(overall), F.lit(0)).alias("_all_before"),
+    )
+    # Saved to the shared checkpoint folder, counted, and broadcast only
+    # below a fixed row bound; beyond it a shuffle join.
     splits = splits.checkpoint(eager=True)
     if splits.count() <= max_broadcast_splits:
         splits = F.broadcast(splits)
-    extra = [F.col("_row").alias(row_id)] if row_id else []
+    position = F.col("_row") - F.col("_first_row")
+    extra = [(F.col("_all_before") + position + 1).alias(key)] if key else []
     return raw.join(splits, ["_path", "_block"]).select(
         *extra,
-        relative.alias("source_file"),
-        (F.col("_lines_before") + F.col("_row") - F.col("_first_row") + 1).cast("int").alias("line_no"),
+        relative_file(F.col("_path"), root).alias("source_file"),
+        (F.col("_lines_before") + position + 1).cast("int").alias("line_no"),
         "payload",
     )
+
+
+def text_reader(reader, glob: str = "*.jsonl"):
+    """A batch or stream text reader for landed files: explicit schema, ``\\n`` only,
+    every sub-folder, only files matching ``glob``."""
+    return (
+        reader.schema(LINE_SCHEMA)
+        .option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+    )
+
+
+def read_lines(
+    spark: SparkSession,
+    root: str,
+    glob: str = "*.jsonl",
+    row_id: str | None = None,
+    max_broadcast_splits: int = MAX_BROADCAST_SPLITS,
+) -> DataFrame:
+    """Every line of every matching file under ``root``: (source_file, line_no, payload).
+
+    ``source_file`` is the file path relative to ``root``; ``line_no`` counts
+    from 1 within each file; ``payload`` is the line unchanged (empty and
+    blank lines included).  Lines end at ``\\n`` only, so a stray carriage
+    return stays part of its line.  ``row_id`` names an optional gap-free
+    BIGINT key over all lines, usable as a landing key.
+    """
+    raw = with_line_columns(text_reader(spark.read, glob).text(root))
+    return number_lines(raw, root, row_id, max_broadcast_splits)

@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stratus.operators import catalog, ids, payloads
 from stratus.operators.fetch_log import successful_responses
 from stratus.schemas import FETCH_REJECT_DDL, OBSERVATION_COLUMNS, OUTCOMES, PAYLOAD_SCHEMA, REJECT_DDL
+from stratus.sources.landing import number_lines, text_reader, with_line_columns
 from stratus.streaming.poll import LANDED_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -62,13 +63,24 @@ class BatchWriter:
     """``foreachBatch`` function that writes one micro-batch idempotently."""
 
     def __init__(self, table: str, reject_table: str, counts_table: str, key: str = "landing_id",
-                 fetched: bool = False, clock: Callable[[], datetime] | None = None):
+                 fetched: bool = False, clock: Callable[[], datetime] | None = None,
+                 lines_root: str | None = None):
         self.table = table
         self.reject_table = reject_table
         self.counts_table = counts_table
         self.key = key
         self.fetched = fetched
         self.clock = clock or (lambda: datetime.now(timezone.utc).replace(tzinfo=None))
+        self.lines_root = lines_root
+
+    def landed_lines(self, batch: DataFrame, now: datetime) -> DataFrame:
+        """Payload rows from one micro-batch of landed JSON Lines files.
+
+        Files arrive whole in one micro-batch, so lines are numbered per file
+        here; the landing key numbers the batch's lines without gaps.
+        """
+        numbered = number_lines(with_line_columns(batch), self.lines_root, key=self.key)
+        return numbered.withColumn("landed_at", F.lit(now.isoformat(sep=" ") + "+00:00").cast("timestamp"))
 
     def start_after(self, spark: SparkSession, batch_id: int) -> int:
         recorded = (
@@ -83,6 +95,9 @@ class BatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        now = self.clock()
+        if self.lines_root is not None:
+            batch = self.landed_lines(batch, now)
         rows = successful_responses(batch) if self.fetched else batch
         reject_cols = [c for c in catalog.table_columns(spark, self.reject_table)
                        if c not in (payloads.REASON, BATCH_COLUMN)]
@@ -101,7 +116,7 @@ class BatchWriter:
             start_after = self.start_after(spark, batch_id)
             last_id = start_after if summary.hi is None else start_after + 1 + (summary.hi - smallest)
             accepted = slim.where(reason.isNull())
-            stamped = ids.assign_ids(accepted, self.key, start_after, smallest, self.clock())
+            stamped = ids.assign_ids(accepted, self.key, start_after, smallest, now)
             catalog.overwrite_partition(stamped, self.table, BATCH_COLUMN, batch_id)
             catalog.overwrite_partition(slim.where(reason.isNotNull()), self.reject_table, BATCH_COLUMN, batch_id)
             counts = {o: int(summary[o]) for o in OUTCOMES}
@@ -125,8 +140,13 @@ def start_ingest(
     fetched: bool = False,
     clock: Callable[[], datetime] | None = None,
     max_bytes_per_trigger: int | None = None,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
-    """Start the continuous load of landed Parquet payload files under ``source_dir``.
+    """Start the continuous load of landed payload files under ``source_dir``.
+
+    ``source_format`` is ``parquet`` (payload rows with landing ids) or
+    ``jsonl`` (raw JSON Lines files in any sub-folder; lines are numbered per
+    file and keyed per micro-batch).
 
     ``interval`` is the processing-time trigger (one minute by default);
     ``until_caught_up`` processes everything available and stops (tests,
@@ -134,17 +154,27 @@ def start_ingest(
     a micro-batch, so a backlog after downtime is worked off in steps.  ``fetched`` reads fetch-log rows (as landed by the poller),
     keeps successful responses and keys them by ``request_id``.
     """
+    if source_format not in ("parquet", "jsonl"):
+        raise ValueError(f"unknown source format {source_format!r}")
+    if fetched and source_format != "parquet":
+        raise ValueError("responses landed by the poller are Parquet")
     reject_ddl = FETCH_REJECT_DDL if fetched else REJECT_DDL
     ensure_stream_tables(spark, table, reject_table, counts_table, reject_ddl)
     _bind_checkpoint(spark, table, checkpoint)
-    reader = spark.readStream.schema(LANDED_SCHEMA if fetched else PAYLOAD_SCHEMA)
+    if source_format == "jsonl":
+        reader = text_reader(spark.readStream)
+    else:
+        reader = spark.readStream.schema(LANDED_SCHEMA if fetched else PAYLOAD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-    source = reader.parquet(source_dir)
+    if source_format == "jsonl":
+        source = reader.text(source_dir).select("value", "_metadata")
+    else:
+        source = reader.parquet(source_dir)
     writer = BatchWriter(table, reject_table, counts_table, "request_id" if fetched else "landing_id",
-                         fetched, clock)
+                         fetched, clock, lines_root=source_dir if source_format == "jsonl" else None)
     stream = source.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     stream = stream.trigger(availableNow=True) if until_caught_up else stream.trigger(processingTime=interval)
     return stream.queryName(f"load_{table.replace('.', '_')}").start()

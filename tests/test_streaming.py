@@ -168,3 +168,47 @@ def test_polled_responses_feed_the_continuous_load(spark, scratch_dir, odd):
     assert len(streamed) == 2 * active
     batch = jobs.load_fetched(spark, poll.landed_responses(spark, landing), f"{ns}.batch", f"{ns}.batch_rejects")
     assert _values(streamed) == _values(batch.collect())
+
+
+def _write_jsonl(root, rel, lines):
+    path = os.path.join(root, rel)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("".join(line + "\n" for line in lines))
+
+
+def test_stream_of_json_lines_files(spark, scratch_dir, odd):
+    from stratus.plans import jobs
+
+    payloads = read_table(spark, odd, "payloads").select("source_file", "line_no", "payload").collect()
+    files = {}
+    for r in sorted(payloads, key=lambda r: (r.source_file, r.line_no)):
+        files.setdefault(r.source_file, []).append(r.payload)
+    names = sorted(files)
+    landing = os.path.join(scratch_dir, "jsonl-landing")
+    ns, table = _setup(spark, scratch_dir)
+    checkpoint = os.path.join(scratch_dir, "jsonl-cp")
+
+    def run():
+        q = ingest.start_ingest(spark, landing, table, f"{ns}.rejects", f"{ns}.outcomes", checkpoint,
+                                until_caught_up=True, max_files_per_trigger=40, source_format="jsonl")
+        q.awaitTermination()
+        assert q.exception() is None
+
+    for rel in names[: len(names) // 2]:
+        _write_jsonl(landing, rel, files[rel])
+    run()
+    for rel in names[len(names) // 2:]:
+        _write_jsonl(landing, rel, files[rel])
+    run()
+
+    streamed = ingest.streamed_rows(spark, table).collect()
+    assert _values(streamed) == _values(reports.flatten_payloads(spark, odd).collect())
+    assert len({r.id for r in streamed}) == len(streamed)
+    # rejects carry the file and the physical line of the landed file
+    positions = {(rel, i + 1): line for rel, lines in files.items() for i, line in enumerate(lines)}
+    rejects = spark.table(f"{ns}.rejects").collect()
+    assert len(rejects) == len(reports.reject_payloads(spark, odd).collect())
+    assert all(positions[(r.source_file, r.line_no)] == r.payload for r in rejects)
+    batch = jobs.load_payloads(spark, read_table(spark, odd, "payloads"), f"{ns}.batch", f"{ns}.batch_rejects")
+    assert batch.outcomes == {r.outcome: r.rows for r in ingest.outcome_totals(spark, f"{ns}.outcomes").collect()}
