@@ -72,35 +72,64 @@ CHECKS = {
 }
 
 
+CHECK_COLUMNS = ["check_id", "table_name", "column_name", "check_name", "failures", "passed"]
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _report(failures: DataFrame, spec) -> DataFrame:
+    return failures.select(
+        F.lit(spec.check_id).cast("bigint").alias("check_id"),
+        F.lit(spec.table_name).alias("table_name"),
+        F.lit(spec.column_name).alias("column_name"),
+        F.lit(spec.check_name).alias("check_name"),
+        F.col("failures").cast("bigint").alias("failures"),
+        (F.col("failures") == 0).alias("passed"),
+    )
+
+
 def run_checks(specs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Run every enabled check in ``specs`` and report failures and a verdict per check.
 
     ``specs`` holds check_id, table_name, column_name, check_name, enabled;
-    it is configuration (a handful of rows), read on the driver to build one
-    small aggregate per check.  The aggregates run over the full tables and
-    are combined with a union into one result.
+    it is configuration (a handful of rows), read on the driver to plan the
+    work.  All not-null checks of one table share one scan and one global
+    aggregate; each unique check is one grouped count (partial counts first).
+    The results are combined with a union into one report.
     """
     enabled = specs.where(F.col("enabled")).select("check_id", "table_name", "column_name", "check_name")
-    parts = []
-    for spec in enabled.collect():
+    planned = enabled.collect()
+    for spec in planned:
         if spec.table_name not in tables:
             raise KeyError(f"check {spec.check_id}: unknown table {spec.table_name!r}")
         if spec.check_name not in CHECKS:
             raise KeyError(f"check {spec.check_id}: unknown check {spec.check_name!r}")
-        table = tables[spec.table_name]
-        if spec.column_name not in table.columns:
+        if spec.column_name not in tables[spec.table_name].columns:
             raise KeyError(f"check {spec.check_id}: {spec.table_name} has no column {spec.column_name!r}")
-        failures = CHECKS[spec.check_name](table.select(spec.column_name), spec.column_name)
-        parts.append(
-            failures.select(
-                F.lit(spec.check_id).cast("bigint").alias("check_id"),
-                F.lit(spec.table_name).alias("table_name"),
-                F.lit(spec.column_name).alias("column_name"),
-                F.lit(spec.check_name).alias("check_name"),
-                F.col("failures").cast("bigint").alias("failures"),
-                (F.col("failures") == 0).alias("passed"),
+    parts = []
+    for table_name in sorted({s.table_name for s in planned}):
+        table = tables[table_name]
+        not_null = [s for s in planned if s.table_name == table_name and s.check_name == "not_null"]
+        if not_null:
+            counts = table.agg(
+                *[F.count_if(F.col(s.column_name).isNull()).alias(f"n{i}") for i, s in enumerate(not_null)]
             )
-        )
+            # Unpivoted inside the same plan, so one scan serves every column.
+            rows = ", ".join(
+                f"CAST({int(s.check_id)} AS BIGINT), {_sql_text(s.table_name)}, {_sql_text(s.column_name)}, "
+                f"'not_null', n{i}"
+                for i, s in enumerate(not_null)
+            )
+            unpivoted = counts.selectExpr(
+                f"stack({len(not_null)}, {rows}) as (check_id, table_name, column_name, check_name, failures)"
+            )
+            parts.append(unpivoted.select(*CHECK_COLUMNS[:-2], F.col("failures").cast("bigint").alias("failures"),
+                                          (F.col("failures") == 0).alias("passed")))
+        for spec in planned:
+            if spec.table_name == table_name and spec.check_name == "unique":
+                parts.append(_report(unique_failures(table.select(spec.column_name), spec.column_name), spec))
     if not parts:
         spark: SparkSession = specs.sparkSession
         return spark.createDataFrame(
