@@ -146,6 +146,15 @@ SELECT location_id, query, tick FROM locations, (VALUES (0), (1)) AS t(tick) WHE
 """
 
 
+OBSERVATION_DAILY_EXTREMES_SQL = """
+SELECT city, CAST("time" AS DATE) AS local_day, count(*) AS readings,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       max(wind_speed) AS max_wind_speed
+FROM observations WHERE city IS NOT NULL AND "time" IS NOT NULL
+GROUP BY city, CAST("time" AS DATE)
+"""
+
+
 def city_observations(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
     """All stored observations of one city, by exact text equality."""
     return observations.for_city(read_table(spark, data_dir, "observations"), city)
@@ -156,6 +165,11 @@ def observation_utc_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.with_utc_time(read_table(spark, data_dir, "observations"))
 
 
+def observation_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and local day, the temperature range and the strongest wind stored."""
+    return observations.daily_extremes(read_table(spark, data_dir, "observations"))
+
+
 def union_observation_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table and the database export as one bag of rows."""
     return observations.union_sources(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "db_rows"))
