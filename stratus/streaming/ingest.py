@@ -83,6 +83,7 @@ class BatchWriter:
         return numbered.withColumn("landed_at", F.lit(now.isoformat(sep=" ") + "+00:00").cast("timestamp"))
 
     def start_after(self, spark: SparkSession, batch_id: int) -> int:
+        """Largest id written before ``batch_id``: earlier batches' records, else the stored rows."""
         recorded = (
             spark.table(self.counts_table).where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("last_id")).first()[0]
         )
@@ -98,11 +99,11 @@ class BatchWriter:
         now = self.clock()
         if self.lines_root is not None:
             batch = self.landed_lines(batch, now)
-        rows = successful_responses(batch) if self.fetched else batch
+        inputs = successful_responses(batch) if self.fetched else batch
         reject_cols = [c for c in catalog.table_columns(spark, self.reject_table)
                        if c not in (payloads.REASON, BATCH_COLUMN)]
         keep = list(dict.fromkeys([self.key] + [c for c in reject_cols if c in batch.columns]))
-        slim = payloads.slim_classified(rows, keep).persist(StorageLevel.MEMORY_AND_DISK)
+        slim = payloads.slim_classified(inputs, keep).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # One pass over the batch: key bounds and the six outcome counts.
             reason = F.col(payloads.REASON)
@@ -120,8 +121,8 @@ class BatchWriter:
             catalog.overwrite_partition(stamped, self.table, BATCH_COLUMN, batch_id)
             catalog.overwrite_partition(slim.where(reason.isNotNull()), self.reject_table, BATCH_COLUMN, batch_id)
             counts = {o: int(summary[o]) for o in OUTCOMES}
-            rows = spark.createDataFrame([(o, n, last_id) for o, n in counts.items()], COUNTS_DDL)
-            catalog.overwrite_partition(rows, self.counts_table, BATCH_COLUMN, batch_id)
+            count_rows = spark.createDataFrame([(o, n, last_id) for o, n in counts.items()], COUNTS_DDL)
+            catalog.overwrite_partition(count_rows, self.counts_table, BATCH_COLUMN, batch_id)
             log.info("batch %d of %s: %s", batch_id, self.table, counts)
         finally:
             slim.unpersist()
