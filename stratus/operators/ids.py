@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators.catalog import set_table_property, table_properties
@@ -37,7 +37,7 @@ def largest_id(table: DataFrame, id_col: str = "id", above: int = 0) -> int:
 HIGH_WATER_PROPERTY = "stratus.ids.high_water"
 
 
-def stored_high_water(spark, table: str, id_col: str = "id") -> int:
+def stored_high_water(spark: SparkSession, table: str, id_col: str = "id") -> int:
     """Largest id stored in a catalog table, starting from the mark kept in its properties.
 
     Only ids above the recorded mark are scanned (usually just the files of
@@ -47,12 +47,12 @@ def stored_high_water(spark, table: str, id_col: str = "id") -> int:
     return largest_id(spark.table(table), id_col, above=high_water_mark(spark, table))
 
 
-def high_water_mark(spark, table: str) -> int:
+def high_water_mark(spark: SparkSession, table: str) -> int:
     """The id mark recorded in the table's properties, 0 when there is none."""
     return int(table_properties(spark, table).get(HIGH_WATER_PROPERTY, "0") or 0)
 
 
-def record_high_water(spark, table: str, value: int) -> None:
+def record_high_water(spark: SparkSession, table: str, value: int) -> None:
     """Keep ``value`` as the table's id mark for the next load."""
     set_table_property(spark, table, HIGH_WATER_PROPERTY, str(int(value)))
 
