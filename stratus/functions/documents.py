@@ -133,5 +133,9 @@ def list_size(value: Column) -> Column:
 
 
 def string_or_null(value: Column) -> Column:
-    """JSON string unchanged, JSON number as decimal text, anything else NULL."""
+    """JSON string unchanged, JSON number as decimal text, anything else NULL.
+
+    Numbers are stored by VARIANT without trailing fractional zeros, so
+    ``76.0`` reads as ``76`` and ``-3.0`` as ``-3``.
+    """
     return F.when(is_string(value) | is_number(value), as_text(value))
