@@ -129,6 +129,19 @@ def _is_number(v):
     return isinstance(v, (int, float, Decimal)) and not isinstance(v, bool)
 
 
+def decimal_text(v):
+    """A JSON number as Spark's VARIANT renders it: integers as written, decimals
+    without trailing fractional zeros, exponent literals as doubles."""
+    from decimal import Decimal
+
+    if isinstance(v, int):
+        return str(v)
+    if isinstance(v, Decimal) and "E" not in str(v).upper():
+        text = format(v.normalize(), "f")
+        return "0" if text in ("-0", "0") else text
+    return repr(float(v))
+
+
 def typed_leaf(v, kind):
     from decimal import Decimal, InvalidOperation
 
@@ -138,7 +151,7 @@ def typed_leaf(v, kind):
         if isinstance(v, str):
             return v
         if _is_number(v):
-            return str(v)
+            return decimal_text(v)
         return None
     if kind == "list":
         if isinstance(v, list) and all(x is None or isinstance(x, str) for x in v):
