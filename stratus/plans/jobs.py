@@ -8,6 +8,7 @@ outputs are written, and read the appended rows back from the table.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
@@ -22,6 +23,9 @@ from stratus.schemas import FETCH_REJECT_DDL, OBSERVATION_COLUMNS, OUTCOMES, REJ
 from stratus.sources import jdbc
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class LoadResult:
     """What one load did: rows appended, the reject table, the id it continued from,
@@ -76,6 +80,7 @@ def load_payloads(
         slim.unpersist()
     if bounds[1] is not None:
         ids.record_high_water(spark, table, start_after + 1 + (bounds[1] - smallest))
+    log.info("load into %s after id %d: %s", table, start_after, outcomes)
     appended = spark.table(table).where(F.col("id") > start_after).select(*OBSERVATION_COLUMNS)
     return LoadResult(appended, spark.table(reject_table), start_after, outcomes)
 
