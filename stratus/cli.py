@@ -15,24 +15,6 @@ import argparse
 import json
 import sys
 
-from pyspark.sql import functions as F
-
-
-def _payload_frame(spark, path: str, fmt: str):
-    from stratus.sources.inputs import read_payloads
-    from stratus.sources.landing import read_lines
-
-    if fmt == "parquet":
-        return read_payloads(spark, path)
-    # JSON Lines files carry no landing id: the scan's unique row id stands in.
-    lines = read_lines(spark, path, row_id="landing_id")
-    return lines.select(
-        "landing_id",
-        "source_file",
-        "line_no",
-        F.current_timestamp().alias("landed_at"),
-        "payload",
-    )
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -76,9 +58,13 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session("stratus-" + args.command)
     if args.command == "load":
-        from stratus.plans.jobs import load_payloads
+        from stratus.plans.jobs import load_json_lines, load_payloads
+        from stratus.sources.inputs import read_payloads
 
-        result = load_payloads(spark, _payload_frame(spark, args.input, args.format), args.table, args.rejects)
+        if args.format == "jsonl":
+            result = load_json_lines(spark, args.input, args.table, args.rejects)
+        else:
+            result = load_payloads(spark, read_payloads(spark, args.input), args.table, args.rejects)
         print(json.dumps({"start_after": result.start_after, "outcomes": result.outcomes}))
     elif args.command == "stream":
         from stratus.streaming.ingest import start_ingest

@@ -21,6 +21,7 @@ from stratus.operators import catalog, checks, ids, payloads
 from stratus.operators.fetch_log import land_responses, successful_responses
 from stratus.schemas import FETCH_REJECT_DDL, OBSERVATION_COLUMNS, OUTCOMES, REJECT_DDL
 from stratus.sources import jdbc
+from stratus.sources.landing import read_lines
 
 
 log = logging.getLogger(__name__)
@@ -85,6 +86,24 @@ def load_payloads(
     return LoadResult(appended, spark.table(reject_table), start_after, outcomes)
 
 
+def landed_file_rows(spark: SparkSession, root: str, glob: str = "*.jsonl") -> DataFrame:
+    """Payload rows from a folder of landed JSON Lines files.
+
+    landing_id numbers the lines 1..n in file and line order (gap-free);
+    landed_at is the time of the read.
+    """
+    lines = read_lines(spark, root, glob, row_id="landing_id")
+    return lines.select(
+        "landing_id", "source_file", "line_no", F.current_timestamp().alias("landed_at"), "payload"
+    )
+
+
+def load_json_lines(spark: SparkSession, root: str, table: str, reject_table: str,
+                    now: datetime | None = None) -> LoadResult:
+    """Batch load of every line of the landed JSON Lines files under ``root``."""
+    return load_payloads(spark, landed_file_rows(spark, root), table, reject_table, now=now)
+
+
 def append_observations(
     spark: SparkSession,
     rows: DataFrame,
