@@ -16,7 +16,6 @@ import json
 import sys
 
 
-
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="stratus")
     sub = parser.add_subparsers(dest="command", required=True)
