@@ -41,3 +41,16 @@ def test_check_command_fails_on_violations(spark, odd, capsys):
     specs.write.parquet(path)
     assert cli.main(["check", "--specs", path, "--table", f"db_rows={ns}.db_rows"]) == 1
     assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["passed"] is False
+
+
+def test_stream_command_until_caught_up(spark, odd, scratch_dir):
+    from stratus.plans import reports
+    from stratus.streaming import ingest
+
+    landing = os.path.join(scratch_dir, "landing")
+    spark.read.parquet(table_path(odd, "payloads")).repartition(3).write.parquet(landing)
+    ns = f"t_{uuid.uuid4().hex[:10]}"
+    code = cli.main(["stream", "--source", landing, "--table", f"{ns}.obs", "--rejects", f"{ns}.rej",
+                     "--outcomes", f"{ns}.out", "--checkpoint", os.path.join(scratch_dir, "cp"), "--until-caught-up"])
+    assert code == 0
+    assert ingest.streamed_rows(spark, f"{ns}.obs").count() == reports.flatten_payloads(spark, odd).count()
