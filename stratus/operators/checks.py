@@ -133,7 +133,9 @@ def run_checks(specs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     if not parts:
         spark: SparkSession = specs.sparkSession
         return spark.createDataFrame(
-            [], "check_id bigint, table_name string, column_name string, check_name string, failures bigint, passed boolean"
+            [],
+            "check_id bigint, table_name string, column_name string, check_name string, "
+            "failures bigint, passed boolean",
         )
     result = parts[0]
     for p in parts[1:]:
@@ -181,4 +183,9 @@ def distinct_estimate(df: DataFrame, column: str, relative_sd: float = 0.01) ->
         F.count(F.lit(1)).alias("rows"),
         F.count(c).alias("non_null_rows"),
         F.approx_count_distinct(c, relative_sd).cast("double").alias("distinct_ids"),
-    ).select("rows", "non_null_rows", "distinct_ids", (F.col("non_null_rows") - F.col("distinct_ids")).alias("repeated_rows"))
+    ).select(
+        "rows",
+        "non_null_rows",
+        "distinct_ids",
+        (F.col("non_null_rows") - F.col("distinct_ids")).alias("repeated_rows"),
+    )

@@ -94,7 +94,8 @@ CITY_OBSERVATIONS_SQL = "SELECT * FROM observations WHERE city = 'Port Aldvane'"
 OBSERVATION_UTC_TIME_SQL = """
 SELECT id, "time", utc_offset,
        CASE WHEN regexp_full_match(utc_offset, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*')
-            THEN timezone('UTC', "time" - to_seconds(CAST(round(CAST(trim(utc_offset) AS DECIMAL(20, 6)) * 3600) AS BIGINT)))
+            THEN timezone('UTC', "time" - to_seconds(
+                CAST(round(CAST(trim(utc_offset) AS DECIMAL(20, 6)) * 3600) AS BIGINT)))
        END AS time_utc
 FROM observations
 """
@@ -172,7 +173,9 @@ def observation_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_observation_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table and the database export as one bag of rows."""
-    return observations.union_sources(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "db_rows"))
+    return observations.union_sources(
+        read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "db_rows")
+    )
 
 
 def null_counts_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +216,9 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the export that would break the observation table's id primary key."""
-    return checks.key_violations(read_table(spark, data_dir, "db_rows"), read_table(spark, data_dir, "observations"), "id")
+    return checks.key_violations(
+        read_table(spark, data_dir, "db_rows"), read_table(spark, data_dir, "observations"), "id"
+    )
 
 
 def keys_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,13 +147,12 @@ def start_ingest(
 
     ``source_format`` is ``parquet`` (payload rows with landing ids) or
     ``jsonl`` (raw JSON Lines files in any sub-folder; lines are numbered per
-    file and keyed per micro-batch).
-
-    ``interval`` is the processing-time trigger (one minute by default);
-    ``until_caught_up`` processes everything available and stops (tests,
-    backfills).  ``max_bytes_per_trigger`` or ``max_files_per_trigger`` bound
-    a micro-batch, so a backlog after downtime is worked off in steps.  ``fetched`` reads fetch-log rows (as landed by the poller),
-    keeps successful responses and keys them by ``request_id``.
+    file and keyed per micro-batch).  ``interval`` is the processing-time
+    trigger (one minute by default); ``until_caught_up`` processes everything
+    available and stops (tests, backfills).  ``max_bytes_per_trigger`` or
+    ``max_files_per_trigger`` bound a micro-batch, so a backlog after downtime
+    is worked off in steps.  ``fetched`` reads fetch-log rows (as landed by
+    the poller), keeps successful responses and keys them by ``request_id``.
     """
     if source_format not in ("parquet", "jsonl"):
         raise ValueError(f"unknown source format {source_format!r}")
