@@ -65,6 +65,14 @@ CASES = [
     ("a list", "[1, 2]", "malformed_json"),
     ("a string", '"text"', "malformed_json"),
     ("missing before bad number", doc({"current.temperature": "n/a"}, drop=["location.utc_offset"]), "missing_field"),
+    ("escaped unicode name", json.dumps({**BASE, "location": {**BASE["location"], "name": "Zaŭmor Quar"}}), None),
+    ("literal unicode name", json.dumps({**BASE, "location": {**BASE["location"], "name": "Zaŭmor Quar"}},
+                                        ensure_ascii=False), None),
+    ("name case and spaces", doc({"location.name": "  NEW york "}), None),
+    ("long description", doc({"current.weather_descriptions": ["Rain " * 2000]}), None),
+    ("colon offset", doc({"location.utc_offset": "+05:30"}), None),
+    ("empty offset", doc({"location.utc_offset": ""}), None),
+    ("impossible hour", doc({"location.localtime": "2025-06-07 25:10"}), "bad_timestamp"),
 ]
 
 
@@ -95,6 +103,11 @@ def test_accepted_values(classified):
     assert flat[names.index("null time")].time is None
     odd = flat[names.index("odd offset")]
     assert (odd.utc_offset, odd.city) == ("5.75", "L'Haÿ-les-Roses")
+    assert flat[names.index("escaped unicode name")].city == flat[names.index("literal unicode name")].city == "Zaŭmor Quar"
+    assert flat[names.index("name case and spaces")].city == "  NEW york "
+    assert flat[names.index("long description")].weather_description == "Rain " * 2000
+    assert flat[names.index("colon offset")].utc_offset == "+05:30"
+    assert flat[names.index("empty offset")].utc_offset == ""
 
 
 def test_same_document_twice_gives_two_rows(spark):
