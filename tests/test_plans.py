@@ -37,3 +37,9 @@ def test_flatten_reads_two_columns(spark, odd):
 def test_key_gate_prunes_stored_keys_to_the_batch_range(spark, odd):
     plan = _plan(reports.primary_key_gate(spark, odd))
     assert "GreaterThanOrEqual(id," in plan and "LessThanOrEqual(id," in plan
+
+
+@pytest.mark.parametrize("report", REPORTS, ids=[f.__name__ for f in REPORTS])
+def test_reports_use_no_window_over_rows(spark, odd, report):
+    plan = _plan(report(spark, odd))
+    assert "Window " not in plan and "Window(" not in plan
