@@ -6,6 +6,7 @@ load     batch-load landed payloads (Parquet rows or JSON Lines files) into the
          observation table, rejects into the reject table
 stream   continuous load of a landing folder (Parquet payload rows or JSON Lines files)
 poll     request every active location once a tick and land the responses
+models   build the starter table and view models and run their checks
 check    run the declared checks of a check table over catalog tables
 """
 
@@ -47,6 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     poll.add_argument("--interval", default="1 minute")
     poll.add_argument("--max-concurrency", type=int, default=8)
 
+    models = sub.add_parser("models", help="build the starter table and view models, then run their checks")
+    models.add_argument("--namespace", required=True)
+    models.add_argument("--not-null", action="store_true", help="switch on the first model's optional filter")
+
     check = sub.add_parser("check", help="run declared checks")
     check.add_argument("--specs", required=True, help="Parquet check table")
     check.add_argument("--table", action="append", default=[], help="name=catalog.table, repeatable")
@@ -89,6 +94,13 @@ def main(argv: list[str] | None = None) -> int:
         query = start_poll(spark, locations, transport, args.landing, args.checkpoint,
                            interval=args.interval, max_concurrency=args.max_concurrency)
         query.awaitTermination()
+    elif args.command == "models":
+        from stratus.plans.models import build_starter_models
+
+        report = build_starter_models(spark, args.namespace, not_null=args.not_null).collect()
+        for row in report:
+            print(json.dumps(row.asDict()))
+        return 0 if all(row.passed for row in report) else 1
     elif args.command == "check":
         from stratus.operators.checks import run_checks
 
