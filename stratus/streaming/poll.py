@@ -14,6 +14,7 @@ the landing folder (``start_ingest(..., fetched=True)``).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -90,7 +91,7 @@ def start_poll(
         ticks.writeStream.foreachBatch(on_tick)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=interval)
-        .queryName("poll_locations")
+        .queryName(f"poll_locations_{uuid.uuid4().hex[:8]}")
         .start()
     )
 
