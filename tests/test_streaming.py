@@ -102,6 +102,31 @@ def test_byte_bound_splits_a_backlog(spark, scratch_dir, odd):
     _check_against_batch(spark, odd, ns, table)
 
 
+def test_restart_after_a_partly_written_batch(spark, scratch_dir, odd):
+    ns, table = _setup(spark, scratch_dir)
+    landing = os.path.join(scratch_dir, "landing")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    files = _staged_files(spark, odd, scratch_dir, 4)
+    _land(files[:2], landing)
+    _run(spark, landing, ns, checkpoint)
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    # Half-written batch: one of its data files never made it (made up for the test).
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+    partition = os.path.join(location.replace("file:", ""), f"{ingest.BATCH_COLUMN}={last}")
+    data_files = sorted(f for f in os.listdir(partition) if f.endswith(".parquet"))
+    assert data_files
+    os.remove(os.path.join(partition, data_files[0]))
+    spark.catalog.refreshTable(table)
+    _land(files[2:], landing)
+    _run(spark, landing, ns, checkpoint)
+    spark.catalog.refreshTable(table)
+    _check_against_batch(spark, odd, ns, table)
+
+
 def test_target_is_tied_to_one_checkpoint(spark, scratch_dir, odd):
     ns, _ = _setup(spark, scratch_dir)
     landing = os.path.join(scratch_dir, "landing")
