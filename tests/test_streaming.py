@@ -69,6 +69,12 @@ def test_stream_equals_batch_load(spark, scratch_dir, odd):
     _run(spark, landing, ns, os.path.join(scratch_dir, "checkpoint"))
     assert spark.table(table).select(ingest.BATCH_COLUMN).distinct().count() == 4
     _check_against_batch(spark, odd, ns, table)
+    # one load time per micro-batch, and ids of a later batch above those of an earlier one
+    per_batch = (spark.table(table).where(F.col(ingest.BATCH_COLUMN) >= 0).groupBy(ingest.BATCH_COLUMN)
+                 .agg(F.countDistinct("inserted_at").alias("stamps"), F.min("id").alias("lo"), F.max("id").alias("hi"))
+                 .orderBy(ingest.BATCH_COLUMN).collect())
+    assert all(r.stamps == 1 for r in per_batch)
+    assert all(a.hi < b.lo for a, b in zip(per_batch, per_batch[1:]))
 
 
 def test_restart_after_a_lost_commit_writes_nothing_twice(spark, scratch_dir, odd):
