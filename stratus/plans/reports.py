@@ -143,7 +143,9 @@ FROM fetch_log WHERE error IS NOT NULL
 """
 
 POLL_FIRST_TICKS_SQL = """
-SELECT location_id, query, tick FROM locations, (VALUES (0), (1)) AS t(tick) WHERE active
+SELECT location_id, query, 0 AS tick FROM locations WHERE active
+UNION ALL
+SELECT location_id, query, 1 AS tick FROM locations WHERE active
 """
 
 
