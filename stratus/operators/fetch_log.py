@@ -46,6 +46,8 @@ def scrubbed_errors(fetch_log: DataFrame) -> DataFrame:
 
 def poll_requests(locations: DataFrame, ticks: int) -> DataFrame:
     """One request per active location and tick 0..ticks-1 (a generator, not a join)."""
+    if ticks < 1:
+        raise ValueError("ticks must be at least 1")
     return locations.where(F.col("active")).select(
         "location_id", "query", F.explode(F.sequence(F.lit(0), F.lit(ticks - 1))).alias("tick")
     )
