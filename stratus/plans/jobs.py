@@ -56,12 +56,18 @@ def load_payloads(
     reject_table: str,
     key: str = "landing_id",
     now: datetime | None = None,
+    keep: str = "cache",
 ) -> LoadResult:
     """Batch load: append accepted payload rows to ``table``, rejected ones to ``reject_table``.
 
     Creates the namespace and both tables when absent.  Ids continue the
     largest stored id and increase with ``key``; ``inserted_at`` is one load
     time for the run.  Stored rows are never rewritten; rejects are appended.
+
+    ``keep`` says how the classified batch is held while both outputs are
+    written: ``cache`` (memory and local disk; lost blocks are recomputed)
+    or ``checkpoint`` (saved once to the shared folder, so losing executors
+    never means parsing a very large batch again).
     """
     catalog.ensure_observation_table(spark, table)
     catalog.ensure_table(spark, reject_table, REJECT_DDL)
@@ -69,8 +75,14 @@ def load_payloads(
     bounds = batch.agg(F.min(key), F.max(key)).first()
     smallest = bounds[0] if bounds[0] is not None else 0
     reject_cols = [c for c in catalog.table_columns(spark, reject_table) if c != payloads.REASON]
-    keep = list(dict.fromkeys([key] + [c for c in reject_cols if c in batch.columns]))
-    slim = payloads.slim_classified(batch, keep).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = list(dict.fromkeys([key] + [c for c in reject_cols if c in batch.columns]))
+    slim = payloads.slim_classified(batch, columns)
+    if keep == "checkpoint":
+        slim = slim.checkpoint(eager=True)
+    elif keep == "cache":
+        slim = slim.persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        raise ValueError(f"keep must be 'cache' or 'checkpoint', not {keep!r}")
     try:
         counted, observation = _observed(slim, f"load_{uuid.uuid4().hex[:8]}")
         accepted = counted.where(F.col(payloads.REASON).isNull())

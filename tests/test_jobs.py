@@ -228,3 +228,15 @@ def test_high_water_mark_is_kept_and_checked(spark, scratch_dir, odd):
     second = jobs.load_payloads(spark, batch, table, rejects)
     assert second.start_after == mark + 1001
     assert second.appended.agg(F.min("id")).first()[0] > mark + 1001
+
+
+def test_load_with_a_checkpointed_batch_gives_the_same_rows(spark, scratch_dir, odd):
+    ns = namespace(spark, scratch_dir)
+    batch = read_table(spark, odd, "payloads")
+    now = datetime(2025, 10, 1, 8, 30)
+    cached = jobs.load_payloads(spark, batch, f"{ns}.a", f"{ns}.ra", now=now)
+    saved = jobs.load_payloads(spark, batch, f"{ns}.b", f"{ns}.rb", now=now, keep="checkpoint")
+    assert sorted(map(tuple, cached.appended.collect())) == sorted(map(tuple, saved.appended.collect()))
+    assert cached.outcomes == saved.outcomes
+    with pytest.raises(ValueError):
+        jobs.load_payloads(spark, batch, f"{ns}.c", f"{ns}.rc", keep="memory")
