@@ -26,6 +26,8 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--format", choices=["parquet", "jsonl"], default="parquet")
     load.add_argument("--table", required=True, help="observation table, e.g. dev.raw_weather_data")
     load.add_argument("--rejects", required=True, help="reject table")
+    load.add_argument("--keep", choices=["cache", "checkpoint"], default="cache",
+                      help="hold the classified batch in the cache or as a checkpoint in the shared folder")
 
     stream = sub.add_parser("stream", help="continuous load of a landing folder")
     stream.add_argument("--source", required=True, help="landing folder of Parquet payload files or JSON Lines files")
@@ -66,9 +68,9 @@ def main(argv: list[str] | None = None) -> int:
         from stratus.sources.inputs import read_payloads
 
         if args.format == "jsonl":
-            result = load_json_lines(spark, args.input, args.table, args.rejects)
+            result = load_json_lines(spark, args.input, args.table, args.rejects, keep=args.keep)
         else:
-            result = load_payloads(spark, read_payloads(spark, args.input), args.table, args.rejects)
+            result = load_payloads(spark, read_payloads(spark, args.input), args.table, args.rejects, keep=args.keep)
         print(json.dumps({"start_after": result.start_after, "outcomes": result.outcomes}))
     elif args.command == "stream":
         from stratus.streaming.ingest import start_ingest

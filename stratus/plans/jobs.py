@@ -111,9 +111,9 @@ def landed_file_rows(spark: SparkSession, root: str, glob: str = "*.jsonl") -> D
 
 
 def load_json_lines(spark: SparkSession, root: str, table: str, reject_table: str,
-                    now: datetime | None = None) -> LoadResult:
+                    now: datetime | None = None, keep: str = "cache") -> LoadResult:
     """Batch load of every line of the landed JSON Lines files under ``root``."""
-    return load_payloads(spark, landed_file_rows(spark, root), table, reject_table, now=now)
+    return load_payloads(spark, landed_file_rows(spark, root), table, reject_table, now=now, keep=keep)
 
 
 def append_observations(
