@@ -6,6 +6,7 @@ load     batch-load landed payloads (Parquet rows or JSON Lines files) into the
          observation table, rejects into the reject table
 stream   continuous load of a landing folder (Parquet payload rows or JSON Lines files)
 poll     request every active location once a tick and land the responses
+report   run a read-only report over a data folder (print it or write Parquet)
 models   build the starter table and view models and run their checks
 check    run the declared checks of a check table over catalog tables
 """
@@ -54,6 +55,11 @@ def main(argv: list[str] | None = None) -> int:
     models.add_argument("--namespace", required=True)
     models.add_argument("--not-null", action="store_true", help="switch on the first model's optional filter")
 
+    report = sub.add_parser("report", help="run a read-only report over a folder of <table>.parquet files")
+    report.add_argument("name", help="report name, e.g. load_summary or check_suite")
+    report.add_argument("--data", required=True, help="folder holding the tables")
+    report.add_argument("--out", default=None, help="write the report as Parquet here instead of printing it")
+
     check = sub.add_parser("check", help="run declared checks")
     check.add_argument("--specs", required=True, help="Parquet check table")
     check.add_argument("--table", action="append", default=[], help="name=catalog.table, repeatable")
@@ -96,6 +102,18 @@ def main(argv: list[str] | None = None) -> int:
         query = start_poll(spark, locations, transport, args.landing, args.checkpoint,
                            interval=args.interval, max_concurrency=args.max_concurrency)
         query.awaitTermination()
+    elif args.command == "report":
+        from stratus.plans import reports
+
+        run = reports.REPORTS.get(args.name)
+        if run is None:
+            parser.error(f"unknown report {args.name!r}; choose from {', '.join(sorted(reports.REPORTS))}")
+        frame = run(spark, args.data)
+        if args.out:
+            frame.write.mode("errorifexists").parquet(args.out)
+        else:
+            for row in frame.toLocalIterator():
+                print(json.dumps(row.asDict(), default=str))
     elif args.command == "models":
         from stratus.plans.models import build_starter_models
 

@@ -291,3 +291,14 @@ def readded_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, outcome of its calls to the weather service."""
     return monitoring.poll_health(read_table(spark, data_dir, "fetch_log"))
+
+
+# Every read-only report of this module by name, for the command line.
+REPORTS = {
+    name: function
+    for name, function in dict(globals()).items()
+    if callable(function)
+    and getattr(function, "__module__", None) == __name__
+    and not name.startswith("_")
+    and list(getattr(function, "__code__", None).co_varnames[:2]) == ["spark", "data_dir"]
+}

@@ -64,3 +64,15 @@ def test_models_command(spark, capsys):
         ("first_model", "not_null", 1), ("first_model", "unique", 0),
         ("second_model", "not_null", 0), ("second_model", "unique", 0)]
     assert cli.main(["models", "--namespace", ns, "--not-null"]) == 0
+
+
+def test_report_command(spark, odd, scratch_dir, capsys):
+    from stratus.plans import reports
+
+    assert cli.main(["report", "load_summary", "--data", odd]) == 0
+    printed = [json.loads(line) for line in capsys.readouterr().out.strip().splitlines()]
+    assert {r["outcome"]: r["rows"] for r in printed} == {
+        r.outcome: r.rows for r in reports.load_summary(spark, odd).collect()}
+    out = os.path.join(scratch_dir, "summary")
+    assert cli.main(["report", "check_suite", "--data", odd, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == reports.check_suite(spark, odd).count()
