@@ -43,3 +43,7 @@ def test_key_gate_prunes_stored_keys_to_the_batch_range(spark, odd):
 def test_reports_use_no_window_over_rows(spark, odd, report):
     plan = _plan(report(spark, odd))
     assert "Window " not in plan and "Window(" not in plan
+
+
+def test_every_report_is_reachable_by_name():
+    assert sorted(reports.REPORTS) == sorted(f.__name__ for f in REPORTS)
