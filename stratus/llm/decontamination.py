@@ -149,8 +149,9 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, block_wi
         rows, block, earlier = saved(rows, "benchmark_hits"), following, F.col("found")
 
 
-def hit_words(found: Column) -> Column:
+def hit_words(found: Column | str) -> Column:
     """The number of distinct words inside the ranges of ``hits``."""
+    found = F.col(found) if isinstance(found, str) else found
     return F.aggregate(found["hits"], F.lit(0).cast("bigint"), lambda n, h: n + h["end"] - h["begin"])
 
 

@@ -37,4 +37,18 @@ PAGES = (
     f"<p>{_LONG}</p></div><footer><div><p>{_LONG}</p></div></footer></body>",
     f'<body><aside class="sidebar"><div><h2>More</h2><p>{_LONG}</p></div></aside><main data-main><div><section><h2>Salt</h2><p>{_LONG}'
     f'</p></section><section><h2>Trade</h2><p>{_SENTENCE}</p></section></div></main><div class="popup modal"><p>{_SENTENCE}</p></div></body>',
+    f'<body><div class="masthead"><p>{_SENTENCE}</p></div><div class="story" data-main><h1>Harbour lights</h1><p>{_LONG}</p></div>'
+    f'<div class="advert"><p>{_SENTENCE}</p></div><div class="subscribe newsletter"><p>{_LONG}</p></div><div class="comments"><div '
+    f'class="reply"><p>{_LONG}</p></div></div></body>',
+    f'<body><nav class="breadcrumb"><ul>{_LINKS}</ul></nav><div class="article-body" data-main><h2>Winter bees</h2><p>{_SENTENCE}</p>'
+    f'<ol><li>Feed them early</li><li>Keep the hive dry</li></ol><table><tr><td>May</td><td>12</td></tr></table></div><div class="share">'
+    f'<p>Share: {_SENTENCE}</p></div><div class="copyright"><p>{_SENTENCE}</p></div></body>',
+    f'<body><div class="cookie consent"><p>{_LONG}</p></div><main data-main><article><header><h1>Paper boats</h1></header><p>{_LONG}</p>'
+    f'<figure><figcaption>Folded in a minute.</figcaption></figure><blockquote><p>{_SENTENCE}</p></blockquote></article></main>'
+    f'<aside class="related"><h3>Read next</h3><p>{_SENTENCE}</p></aside><form class="login"><label>Name</label><p>{_SENTENCE}</p></form></body>',
+    f'<body><div class="page"><div class="widget sidebar"><p>{_LONG}</p></div><div class="main-content" data-main><p>{_SENTENCE}</p><section>'
+    f'<h3>Tools</h3><pre>make all</pre><p>{_LONG}</p></section></div><div class="popup overlay"><p>{_LONG}</p><button>Close</button></div>'
+    f'</div><footer class="footer"><ul>{_LINKS}</ul><p>{_SENTENCE}</p></footer></body>',
+    f'<body><header class="site-header"><ul>{_LINKS}</ul><p>{_SENTENCE}</p></header><p data-main>{_LONG}</p><p data-main>{_SENTENCE}</p>'
+    f'<div class="ads"><p>{_SENTENCE}</p></div><div class="social follow">{_SENTENCE}</div></body>',
 )

@@ -103,7 +103,7 @@ def _labels(nodes: list[Node]) -> list[int]:
     return labels
 
 
-def train(pages: Iterable[str] = PAGES, steps: int = 500, rate: float = 0.3, decay: float = 0.01) -> PageModel:
+def train(pages: Iterable[str] = PAGES, steps: int = 800, rate: float = 0.5, decay: float = 0.002) -> PageModel:
     """Fit the model to pages whose main text is marked (see ``labelled_pages``)."""
     known = []
     for html in pages:

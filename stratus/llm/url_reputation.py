@@ -96,11 +96,11 @@ def _prior_strength(groups: DataFrame, mean: Column) -> float:
 
     The squared deviation of a group, in units of its binomial variance, has the
     expectation 1 + (n - 1) * r, with r the correlation within groups; the
-    strength is (1 - r) / r.
+    strength is (1 - r) / r.  Without groups of two or more, r is taken as 0.1.
     """
     deviation = F.col("n") * F.pow(F.col("good") / F.col("n") - mean, 2) / (mean * (1 - mean))
     row = groups.where("n > 0").agg(F.sum(deviation - 1).alias("excess"), F.sum(F.col("n") - 1).alias("pairs")).first()
-    r = row.excess / row.pairs if row.pairs else 0.5
+    r = row.excess / row.pairs if row.pairs else 0.1
     r = min(max(r, 0.001), 0.999)
     return (1 - r) / r
 
