@@ -7,7 +7,6 @@ load     batch-load landed payloads (Parquet rows or JSON Lines files) into the
 stream   continuous load of a landing folder (Parquet payload rows or JSON Lines files)
 poll     request every active location once a tick and land the responses
 report   run a read-only report over a data folder (print it or write Parquet)
-models   build the starter table and view models and run their checks
 check    run the declared checks of a check table over catalog tables
 """
 
@@ -25,7 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     load = sub.add_parser("load", help="batch-load landed payloads")
     load.add_argument("--input", required=True, help="Parquet payload rows, or a folder of JSON Lines files")
     load.add_argument("--format", choices=["parquet", "jsonl"], default="parquet")
-    load.add_argument("--table", required=True, help="observation table, e.g. dev.raw_weather_data")
+    load.add_argument("--table", required=True, help="observation table, e.g. weather.readings")
     load.add_argument("--rejects", required=True, help="reject table")
     load.add_argument("--keep", choices=["cache", "checkpoint"], default="cache",
                       help="hold the classified batch in the cache or as a checkpoint in the shared folder")
@@ -51,10 +50,6 @@ def main(argv: list[str] | None = None) -> int:
     poll.add_argument("--interval", default="1 minute")
     poll.add_argument("--max-concurrency", type=int, default=8)
 
-    models = sub.add_parser("models", help="build the starter table and view models, then run their checks")
-    models.add_argument("--namespace", required=True)
-    models.add_argument("--not-null", action="store_true", help="switch on the first model's optional filter")
-
     report = sub.add_parser("report", help="run a read-only report over a folder of <table>.parquet files")
     report.add_argument("name", help="report name, e.g. load_summary or check_suite")
     report.add_argument("--data", required=True, help="folder holding the tables")
@@ -114,13 +109,6 @@ def main(argv: list[str] | None = None) -> int:
         else:
             for row in frame.toLocalIterator():
                 print(json.dumps(row.asDict(), default=str))
-    elif args.command == "models":
-        from stratus.plans.models import build_starter_models
-
-        report = build_starter_models(spark, args.namespace, not_null=args.not_null).collect()
-        for row in report:
-            print(json.dumps(row.asDict()))
-        return 0 if all(row.passed for row in report) else 1
     elif args.command == "check":
         from stratus.operators.checks import run_checks
 

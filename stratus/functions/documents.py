@@ -17,9 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A line that starts (after JSON white space) with "{" and parses is one
-# JSON object; try_parse_json already refuses truncated text, blank text
-# and objects with a repeated key.
+# An object starts with "{" after JSON white space.
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 # Text holding a decimal number: optional sign, digits with an optional
@@ -27,7 +25,10 @@ _OBJECT_START = r"^[ \t\r\n]*\{"
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 # Local observation time: yyyy-MM-dd H:mm or yyyy-MM-dd HH:mm.
-LOCAL_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}$"
+LOCAL_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}\z"
+
+# Text of a number without a fraction; zeros after the point are allowed.
+_WHOLE_TEXT = r"^\s*[+-]?([0-9]+(\.0*)?|\.0+)\s*$"
 
 # Type names that schema_of_variant gives for JSON numbers.
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -49,9 +50,22 @@ def json_path(path: str) -> str:
 
 
 def parse_document(text: Column | str) -> Column:
-    """JSON text -> VARIANT, or SQL NULL when the text is not one JSON object."""
+    """JSON text -> VARIANT, or SQL NULL when the text is not one JSON object.
+
+    The parser refuses truncated text and repeated keys but ignores whatever
+    follows the first value.  So the text is parsed as the first element of a
+    list that ends with the text's own length: text after the object would
+    shift, replace or cut off that last element.
+    """
     text = _col(text)
-    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text), F.lit("]")))
+
+    def only_object(parsed: Column) -> Column:
+        ends_well = F.try_variant_get(parsed, "$[1]", "string") == F.length(text).cast("string")
+        alone = F.try_variant_get(parsed, "$[2]", "variant").isNull()
+        return F.when(ends_well & alone, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return F.when(text.rlike(_OBJECT_START), F.transform(F.array(listed), only_object)[0])
 
 
 def value_at(doc: Column | str, path: str) -> Column:
@@ -100,11 +114,12 @@ def number_or_null(value: Column) -> Column:
 def whole_number_or_null(value: Column, spark_type: str) -> Column:
     """A JSON number or decimal text with a whole value, cast to an integral type; else NULL."""
     text = F.try_variant_get(value, "$", "string")
-    exact = (
-        F.when(is_number(value), F.try_variant_get(value, "$", "decimal(38,10)"))
-        .when(is_string(value) & text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("decimal(38,10)"))
+    double = F.try_variant_get(value, "$", "double")
+    return (
+        F.when(value_type(value).isin("DOUBLE", "FLOAT"), F.when(double == F.floor(double), double.try_cast(spark_type)))
+        .when((is_number(value) | is_string(value)) & text.rlike(_WHOLE_TEXT),
+              F.trim(text).try_cast("decimal(38,0)").try_cast(spark_type))
     )
-    return F.when(exact == F.floor(exact), exact.try_cast(spark_type))
 
 
 def is_bad_number(value: Column) -> Column:

@@ -86,8 +86,9 @@ def load_payloads(
     try:
         counted, observation = _observed(slim, f"load_{uuid.uuid4().hex[:8]}")
         accepted = counted.where(F.col(payloads.REASON).isNull())
-        catalog.append_rows(ids.assign_ids(accepted, key, start_after, smallest, now), table)
+        # Rejects first: should their write fail, no observation is stored yet and a rerun doubles none.
         catalog.append_rows(slim.where(F.col(payloads.REASON).isNotNull()), reject_table)
+        catalog.append_rows(ids.assign_ids(accepted, key, start_after, smallest, now), table)
         outcomes = {o: int(observation.get.get(o, 0)) for o in OUTCOMES}
     finally:
         slim.unpersist()
@@ -164,11 +165,13 @@ def build_key_view(spark: SparkSession, model: str, name: str, key: str, value:
 def land_fetched(fetch_log: DataFrame, path: str) -> DataFrame:
     """Land successful response bodies as Parquet payload rows under ``path`` (append).
 
-    The load job reads this folder; bodies that are not JSON are landed too
-    and rejected there with a reason.
+    The files also hold the status, so the continuous load
+    (``start_ingest(..., fetched=True)``) reads them like polled responses.
+    Bodies that are not JSON are landed too and rejected there with a reason.
     """
-    land_responses(fetch_log).write.mode("append").parquet(path)
-    return fetch_log.sparkSession.read.parquet(path)
+    landed = land_responses(fetch_log)
+    landed.withColumn("status", F.lit(200)).write.mode("append").parquet(path)
+    return fetch_log.sparkSession.read.parquet(path).select(*landed.columns)
 
 
 def load_fetched(
@@ -201,8 +204,8 @@ def load_fetched(
     slim = payloads.slim_classified(landed, ["request_id", "payload"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = slim.where(F.col(payloads.REASON).isNull())
-        catalog.append_rows(ids.assign_ids(accepted, "request_id", start_after, smallest, now), table)
         catalog.append_rows(slim.where(F.col(payloads.REASON).isNotNull()), reject_table)
+        catalog.append_rows(ids.assign_ids(accepted, "request_id", start_after, smallest, now), table)
     finally:
         slim.unpersist()
     appended = spark.table(table).where(F.col("id") > start_after)
@@ -216,10 +219,11 @@ def database_roundtrip(
     url: str,
     table: str,
     key: str = "id",
-    slices: int = 4,
+    rows_per_slice: int = 1_000_000,
     properties: dict | None = None,
 ) -> DataFrame:
-    """Copy ``rows`` to a database table and read it back split into id-range slices."""
+    """Copy ``rows`` to a database table and read it back in slices of ``rows_per_slice`` ids."""
     lo, hi = jdbc.key_bounds(rows, key)
+    slices = (hi - lo) // rows_per_slice + 1
     jdbc.write_table(rows, url, table, properties)
     return jdbc.read_by_range(spark, url, table, key, lo, hi + 1, slices, properties)

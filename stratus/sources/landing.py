@@ -6,9 +6,10 @@ lines.  Line numbers are rebuilt without moving any line: within a task,
 one file split are contiguous.  A small per-split table (first id and line
 count per file split, one row per split, not per line) is prefix-summed
 per file, and over all splits for a gap-free landing key, then joined back.
-The split table is saved once to the shared checkpoint folder and broadcast
-when its row count is under a fixed bound, so no line leaves its task;
-beyond the bound the join shuffles.
+Both the scanned lines with their positions and the split table are saved
+once to the shared checkpoint folder: counting and joining then see the same
+splits, however many cores come or go in between.  Adaptive execution chooses
+the join by the real size of the split table.
 
 The same numbering serves batch reads (``read_lines``) and micro-batches of
 a file stream (``number_lines`` on the batch, see ``streaming.ingest``).
@@ -24,10 +25,6 @@ from pyspark.sql import functions as F
 
 LINE_SCHEMA = "value string"
 
-# Split rows hold a path and a few numbers; a million of them stay well
-# under a hundred megabytes on every executor.
-MAX_BROADCAST_SPLITS = 1_000_000
-
 
 def _root_path(root: str) -> str:
     parsed = urlparse(root)
@@ -59,10 +56,12 @@ def number_lines(
     raw: DataFrame,
     root: str,
     key: str | None = None,
-    max_broadcast_splits: int = MAX_BROADCAST_SPLITS,
 ) -> DataFrame:
     """(key?, source_file, line_no, payload) from the output of ``with_line_columns``.
 
+    ``raw`` must give the same splits each time it is read: a checkpoint, or
+    one micro-batch.
+
     ``key`` names an optional BIGINT column numbering all lines 1..n in file
     and line order, without gaps.
     """
@@ -79,11 +78,7 @@ def number_lines(
         F.coalesce(F.sum("_lines").over(in_file), F.lit(0)).alias("_lines_before"),
         F.coalesce(F.sum("_lines").over(overall), F.lit(0)).alias("_all_before"),
     )
-    # Saved to the shared checkpoint folder, counted, and broadcast only
-    # below a fixed row bound; beyond it a shuffle join.
     splits = splits.checkpoint(eager=True)
-    if splits.count() <= max_broadcast_splits:
-        splits = F.broadcast(splits)
     position = F.col("_row") - F.col("_first_row")
     extra = [(F.col("_all_before") + position + 1).alias(key)] if key else []
     return raw.join(splits, ["_path", "_block"]).select(
@@ -110,7 +105,6 @@ def read_lines(
     root: str,
     glob: str = "*.jsonl",
     row_id: str | None = None,
-    max_broadcast_splits: int = MAX_BROADCAST_SPLITS,
 ) -> DataFrame:
     """Every line of every matching file under ``root``: (source_file, line_no, payload).
 
@@ -120,5 +114,5 @@ def read_lines(
     return stays part of its line.  ``row_id`` names an optional gap-free
     BIGINT key over all lines, usable as a landing key.
     """
-    raw = with_line_columns(text_reader(spark.read, glob).text(root))
-    return number_lines(raw, root, row_id, max_broadcast_splits)
+    raw = with_line_columns(text_reader(spark.read, glob).text(root)).checkpoint(eager=True)
+    return number_lines(raw, root, row_id)

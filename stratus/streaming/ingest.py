@@ -15,7 +15,8 @@ Each micro-batch is written with ``foreachBatch``:
   reads a handful of rows instead of the id column of the whole target.
 
 Rows loaded outside the stream may live in the target under
-``load_batch = -1`` (``BEFORE_STREAM``).
+``load_batch = -1`` (``BEFORE_STREAM``), also while the stream runs: each batch
+continues above them.
 """
 
 from __future__ import annotations
@@ -83,12 +84,14 @@ class BatchWriter:
         return numbered.withColumn("landed_at", F.lit(now.isoformat(sep=" ") + "+00:00").cast("timestamp"))
 
     def start_after(self, spark: SparkSession, batch_id: int) -> int:
-        """Largest id written before ``batch_id``: earlier batches' records, else the stored rows."""
-        recorded = (
-            spark.table(self.counts_table).where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("last_id")).first()[0]
-        )
-        if recorded is not None:
-            return int(recorded)
+        """Largest id written before ``batch_id``, by the stream or beside it."""
+        counts = spark.table(self.counts_table)
+        # Usually the batch just before has a record; only otherwise are all earlier ones read.
+        for earlier in (F.col(BATCH_COLUMN) == batch_id - 1, F.col(BATCH_COLUMN) < batch_id):
+            recorded = counts.where(earlier).agg(F.max("last_id")).first()[0]
+            if recorded is not None:
+                outside = spark.table(self.table).where(F.col(BATCH_COLUMN) == BEFORE_STREAM)
+                return ids.largest_id(outside, above=int(recorded))
         # First batch on this target: rows stored before the stream started,
         # scanned above the table's id mark only.
         earlier = spark.table(self.table).where(F.col(BATCH_COLUMN) < batch_id)

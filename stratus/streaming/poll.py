@@ -64,6 +64,21 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker)
 
 
+def bind_landing(spark: SparkSession, landing_dir: str, checkpoint: str) -> None:
+    """Tie a landing folder to one polling checkpoint; another one is refused.
+
+    Ticks are numbered by the checkpoint, so a new one would start again at
+    numbers that the folder already holds.
+    """
+    path = f"{landing_dir.rstrip('/')}/polled-through"
+    if _committed(spark, path):
+        bound = spark.read.text(path).first()[0]
+        if bound != checkpoint:
+            raise ValueError(f"{landing_dir} is filled through checkpoint {bound}, not {checkpoint}")
+    else:
+        spark.createDataFrame([(checkpoint,)], "checkpoint string").coalesce(1).write.mode("overwrite").text(path)
+
+
 def start_poll(
     spark: SparkSession,
     locations: Callable[[], DataFrame],
@@ -86,6 +101,7 @@ def start_poll(
         now = datetime.now(timezone.utc).replace(tzinfo=None, second=0, microsecond=0)
         land_tick(locations(), transport, batch_id, now, landing_dir, max_concurrency)
 
+    bind_landing(spark, landing_dir, checkpoint)
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return (
         ticks.writeStream.foreachBatch(on_tick)

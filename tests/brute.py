@@ -10,7 +10,7 @@ from datetime import datetime
 
 MISSING = object()
 DECIMAL = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$")
-LOCAL = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$")
+LOCAL = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2})\Z")
 
 
 def _no_repeats(pairs):

@@ -56,16 +56,6 @@ def test_stream_command_until_caught_up(spark, odd, scratch_dir):
     assert ingest.streamed_rows(spark, f"{ns}.obs").count() == reports.flatten_payloads(spark, odd).count()
 
 
-def test_models_command(spark, capsys):
-    ns = f"t_{uuid.uuid4().hex[:10]}"
-    assert cli.main(["models", "--namespace", ns]) == 1  # the first model's not-null check fails by design
-    rows = [json.loads(line) for line in capsys.readouterr().out.strip().splitlines()]
-    assert sorted((r["table_name"], r["check_name"], r["failures"]) for r in rows) == [
-        ("first_model", "not_null", 1), ("first_model", "unique", 0),
-        ("second_model", "not_null", 0), ("second_model", "unique", 0)]
-    assert cli.main(["models", "--namespace", ns, "--not-null"]) == 0
-
-
 def test_report_command(spark, odd, scratch_dir, capsys):
     from stratus.plans import reports
 

@@ -142,16 +142,16 @@ def test_keys_model_rebuild_and_view(spark, scratch_dir):
     assert [r.id for r in spark.table(view).collect()] == [1]
 
 
-STARTER_CASES = [
-    ("first model", [(1,), (None,)], 0, 1),
-    ("first model filtered", [(1,)], 0, 0),
+ID_CASES = [
+    ("a null", [(1,), (None,)], 0, 1),
+    ("one row", [(1,)], 0, 0),
     ("repeats", [(1,), (1,), (1,), (2,), (None,), (None,)], 1, 2),
     ("empty", [], 0, 0),
 ]
 
 
-@pytest.mark.parametrize("name,rows,unique_failures,null_failures", STARTER_CASES, ids=[c[0] for c in STARTER_CASES])
-def test_check_suite_on_starter_models(spark, name, rows, unique_failures, null_failures):
+@pytest.mark.parametrize("name,rows,unique_failures,null_failures", ID_CASES, ids=[c[0] for c in ID_CASES])
+def test_check_suite_on_small_tables(spark, name, rows, unique_failures, null_failures):
     model = spark.createDataFrame(rows, "id int")
     specs = spark.createDataFrame(
         [(1, "model", "id", "unique", True), (2, "model", "id", "not_null", True), (3, "model", "id", "unique", False)],
@@ -161,32 +161,6 @@ def test_check_suite_on_starter_models(spark, name, rows, unique_failures, null_
     assert got == {"unique": (unique_failures, unique_failures == 0), "not_null": (null_failures, null_failures == 0)}
 
 
-def test_second_starter_model_is_a_filtered_view(spark, scratch_dir):
-    ns = namespace(spark, scratch_dir)
-    first = spark.sql("WITH source_data AS (SELECT 1 AS id UNION ALL SELECT NULL AS id) SELECT * FROM source_data")
-    catalog.materialize_table(first, f"{ns}.my_first_model")
-    catalog.materialize_view(spark, f"{ns}.my_second_model", f"SELECT * FROM {ns}.my_first_model WHERE id = 1")
-    assert [r.id for r in spark.table(f"{ns}.my_second_model").collect()] == [1]
-    assert spark.table(f"{ns}.my_first_model").schema["id"].dataType.simpleString() == "int"
-
-
-def test_starter_models_and_their_checks(spark, scratch_dir):
-    from stratus.plans import models
-
-    ns = namespace(spark, scratch_dir)
-    report = {(r.table_name, r.check_name): (r.failures, r.passed) for r in models.build_starter_models(spark, ns).collect()}
-    assert report == {
-        ("first_model", "unique"): (0, True),
-        ("first_model", "not_null"): (1, False),
-        ("second_model", "unique"): (0, True),
-        ("second_model", "not_null"): (0, True),
-    }
-    assert sorted((r.id is None, r.id) for r in spark.table(f"{ns}.first_model").collect()) == [(False, 1), (True, None)]
-    assert [r.id for r in spark.table(f"{ns}.second_model").collect()] == [1]
-    filtered = models.build_starter_models(spark, ns, not_null=True).collect()
-    assert all(r.passed for r in filtered)
-
-
 def test_load_reports_outcomes_counted_during_the_write(spark, scratch_dir, odd):
     ns = namespace(spark, scratch_dir)
     batch = read_table(spark, odd, "payloads")

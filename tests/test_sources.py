@@ -67,8 +67,8 @@ def test_database_round_trip(spark, odd):
     rows = read_table(spark, odd, "observations")
     url = f"jdbc:derby:memory:rt_{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    back = jobs.database_roundtrip(spark, rows, url, "OBS", "id", 4, props)
-    assert back.rdd.getNumPartitions() == 4
+    back = jobs.database_roundtrip(spark, rows, url, "OBS", "id", 2000, props)
+    assert back.rdd.getNumPartitions() > 4
     assert back.schema.simpleString() == OBSERVATION_SCHEMA.simpleString()
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
 
@@ -164,3 +164,24 @@ def test_fetch_with_threads_caps_requests_in_flight(spark, odd):
     fetched = fetch_payloads(locations, made_up_transport, max_concurrency=4, threads_per_task=2)
     assert fetched.rdd.getNumPartitions() == 2
     assert sorted(r.location_id for r in fetched.collect()) == sorted(r.location_id for r in locations.collect())
+
+
+def test_lines_survive_a_change_of_cores(spark, scratch_dir):
+    from stratus.sources.landing import read_lines
+
+    path = os.path.join(scratch_dir, "files")
+    os.makedirs(path)
+    with open(os.path.join(path, "a.jsonl"), "w") as out:
+        out.writelines(f'{{"line": {i}, "text": "{"x" * 80}"}}\n' for i in range(400_000))
+    before = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    try:
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "8")
+        lines = read_lines(spark, path)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+        right = lines.where(F.get_json_object("payload", "$.line").cast("int") == F.col("line_no") - 1)
+        assert right.select("line_no").distinct().count() == lines.count() == 400_000
+    finally:
+        if before is None:
+            spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+        else:
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", before)
