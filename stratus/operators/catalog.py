@@ -9,6 +9,7 @@ previous version readable and views defined over the model keep working.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,19 +115,22 @@ def _version_suffix() -> str:
     return f"{stamp}_{uuid.uuid4().hex[:8]}"
 
 
-def materialize_table(df: DataFrame, name: str) -> str:
+def materialize_table(df: DataFrame, name: str, check: Callable[[DataFrame], None] | None = None) -> str:
     """Store ``df`` as the table model ``name``; return the versioned table written.
 
     Each build writes a new table ``<model>__v<UTC time>_<random>`` and then
     points the view ``name`` at it, so readers see either the old or the new
     content, a failed build leaves the previous version in place, and views
     defined over ``name`` keep working.  Earlier versions are kept; see
-    ``model_versions`` for retention decisions.
+    ``model_versions`` for retention decisions.  ``check`` sees the written
+    version before it is published; if it raises, the previous one stays.
     """
     spark = df.sparkSession
     namespace, _, model = name.rpartition(".")
     version = f"{namespace + '.' if namespace else ''}{model}__v{_version_suffix()}"
     df.write.format("parquet").mode("errorifexists").saveAsTable(version)
+    if check:
+        check(spark.table(version))
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM {_quote(version)}")
     return version
 

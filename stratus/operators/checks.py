@@ -171,6 +171,13 @@ def key_violations(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return nulls.unionByName(repeated).unionByName(already)
 
 
+def require_key(df: DataFrame, key: str) -> None:
+    """Raise unless every row has its own non-null ``key``."""
+    broken = null_rows(df, key).select(key).unionByName(duplicate_values(df, key).select(key)).take(5)
+    if broken:
+        raise ValueError(f"{key} is NULL or repeated, e.g. {[r[0] for r in broken]}")
+
+
 def distinct_estimate(df: DataFrame, column: str, relative_sd: float = 0.01) -> DataFrame:
     """Exact row and non-null counts with a HyperLogLog++ estimate of distinct values.
 

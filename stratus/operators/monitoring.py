@@ -54,6 +54,16 @@ def landing_delays(landed: DataFrame, late_after_minutes: int = 60) -> DataFrame
     )
 
 
+def late_landings(landed: DataFrame, hours: float = 1) -> DataFrame:
+    """Accepted rows that landed more than ``hours`` after their observation instant."""
+    places = ["landing_id", "source_file", "line_no", "landed_at"]
+    flat = payloads.flatten(payloads.classify(landed), places)
+    late = flat.withColumn("observed_at", utc_instant(F.col("time"), F.col("utc_offset")))
+    delay = F.unix_micros("landed_at") - F.unix_micros("observed_at")
+    return late.where(delay > int(hours * 3_600_000_000)).select(
+        *places, "city", "observed_at", (delay / 3_600_000_000.0).alias("delay_hours"))
+
+
 def normalized_query(query):
     """Query text with white-space runs collapsed to one space, trimmed and lower-cased."""
     return F.lower(F.trim(F.regexp_replace(query, r"\s+", " ")))

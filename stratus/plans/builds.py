@@ -66,3 +66,17 @@ def land_fetch_results(spark: SparkSession, data_dir: str, landing: str | None =
         _, location = workspace(spark, "land_fetch")
         landing = f"{location}/landed"
     return jobs.land_fetched(read_table(spark, data_dir, "fetch_log"), landing)
+
+
+def latest_city_readings(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """The dashboard's table of current conditions, rebuilt from the stored observations."""
+    ns, _ = _namespace(spark, "latest", namespace)
+    return jobs.build_latest_readings(spark, read_table(spark, data_dir, "observations"), f"{ns}.latest_readings")
+
+
+def snapshot_locations(spark: SparkSession, data_dir: str, namespace: str | None = None,
+                       first: datetime = datetime(2025, 10, 5), second: datetime = datetime(2025, 11, 5)) -> DataFrame:
+    """The history of the monitored locations after two snapshots, taken at the given UTC times."""
+    ns, _ = _namespace(spark, "location_history", namespace)
+    jobs.take_snapshot(spark, read_table(spark, data_dir, "locations"), first, f"{ns}.location_history")
+    return jobs.take_snapshot(spark, read_table(spark, data_dir, "locations_current"), second, f"{ns}.location_history")

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import catalog, checks, ids, payloads
+from stratus.operators import catalog, checks, history, ids, observations, payloads
 from stratus.operators.fetch_log import land_responses, successful_responses
 from stratus.schemas import FETCH_REJECT_DDL, OBSERVATION_COLUMNS, OUTCOMES, REJECT_DDL
 from stratus.sources import jdbc
@@ -150,6 +150,44 @@ def gate_append(spark: SparkSession, batch: DataFrame, table: str, key: str = "i
     return violations
 
 
+def sync_export(spark: SparkSession, export: DataFrame, table: str, aside_table: str, key: str = "id") -> DataFrame:
+    """Append the rows of an export whose key the observation table lacks; returns them.
+
+    A row that the export repeats whole is appended once.  Rows that cannot be
+    appended are stored as the table model ``aside_table`` with the first reason
+    that applies: ``null_id``, ``stored`` or ``conflicting`` (different rows with
+    one key).  Running the job again appends nothing.
+    """
+    catalog.ensure_observation_table(spark, table)
+    export = export.select(*OBSERVATION_COLUMNS)
+    versions = export.where(F.col(key).isNotNull()).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
+    stored = spark.table(table).select(key).distinct().withColumn("is_stored", F.lit(True))
+    reason = F.when(F.col("is_stored"), "stored").when(F.col("versions") > 1, "conflicting")
+    # Saved before anything is written, so the verdict never depends on the job's own rows.
+    judged = versions.join(stored, key, "left").select(key, reason.alias("reason")).checkpoint(eager=True)
+    refused = export.join(judged.where("reason IS NOT NULL"), key)
+    null_keys = checks.null_rows(export, key).withColumn("reason", F.lit("null_id"))
+    catalog.materialize_table(refused.unionByName(null_keys), aside_table)
+    new_keys = judged.where("reason IS NULL").select(key)
+    catalog.append_rows(export.join(new_keys, key, "left_semi").distinct(), table)
+    return spark.table(table).join(new_keys, key, "left_semi").select(*OBSERVATION_COLUMNS)
+
+
+def take_snapshot(spark: SparkSession, snapshot: DataFrame, taken_at: datetime, name: str) -> DataFrame:
+    """Extend the stored history ``name`` by a snapshot (or start it); earlier versions of the table stay."""
+    if spark.catalog.tableExists(name):
+        catalog.materialize_table(history.next_snapshot(spark.table(name), snapshot, taken_at), name)
+    else:
+        catalog.materialize_table(history.first_snapshot(snapshot, taken_at), name)
+    return spark.table(name)
+
+
+def build_latest_readings(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Publish the latest reading of each city as the table model ``name`` if its key holds."""
+    catalog.materialize_table(observations.latest_by_city(rows), name, lambda built: checks.require_key(built, "city"))
+    return spark.table(name)
+
+
 def build_keys_model(spark: SparkSession, source: DataFrame, name: str, key: str = "id") -> DataFrame:
     """Store the key column of ``source`` as the table model ``name`` (safe rebuild)."""
     catalog.materialize_table(source.select(key), name)

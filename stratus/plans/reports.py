@@ -205,9 +205,6 @@ def estimate_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.distinct_estimate(read_table(spark, data_dir, "db_rows"), "id")
 
 
-CHECKED_TABLES = ["observations", "db_rows", "locations", "payloads", "fetch_log"]
-
-
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enabled declared check over the data set's tables: failures and verdict."""
     specs = read_table(spark, data_dir, "check_specs")
@@ -283,6 +280,16 @@ def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.landing_delays(read_table(spark, data_dir, "payloads"))
 
 
+def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted payload rows that landed more than an hour after their observation."""
+    return monitoring.late_landings(read_table(spark, data_dir, "payloads"), hours=1)
+
+
+def offset_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored observations taken under another offset than their place has now."""
+    return observations.offset_mismatches(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "locations_current"))
+
+
 def readded_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations re-added under a new id with a query differing only in case or spaces."""
     return monitoring.readded_locations(read_table(spark, data_dir, "locations"))
