@@ -150,7 +150,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[UrlRule], min_
     """Add struct ``judged`` (host, path, rule, verdict, good_rate, low, high) to every row of ``pages``."""
     host = url_host(F.col(url))
     parts = pages.select(F.struct("*").alias("row"), host.alias("host"), url_path(F.col(url)).alias("path"))
-    reputation = host_reputation(pages.select(host.alias("host")), outcomes)
+    # Saved first, so the pages of a host that holds a third of them can be split over tasks in the join.
+    reputation = saved(host_reputation(pages.select(host.alias("host")), outcomes), "host_reputation")
     rule = first_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("high") < min_good_rate, "block").otherwise("allow")
     found = parts.join(reputation, "host", "left").withColumn("rule", rule)
