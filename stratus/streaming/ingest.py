@@ -15,13 +15,15 @@ Each micro-batch is written with ``foreachBatch``:
   reads a handful of rows instead of the id column of the whole target.
 
 Rows loaded outside the stream may live in the target under
-``load_batch = -1`` (``BEFORE_STREAM``), also while the stream runs: each batch
-continues above them.
+``load_batch = -1`` (``BEFORE_STREAM``), and ``backfill`` adds named batch loads
+under partitions of their own, also between micro-batches of a running stream:
+each load continues above all ids stored before it.
 """
 
 from __future__ import annotations
 
 import logging
+import zlib
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -85,12 +87,15 @@ class BatchWriter:
 
     def start_after(self, spark: SparkSession, batch_id: int) -> int:
         """Largest id written before ``batch_id``, by the stream or beside it."""
+        if batch_id < BEFORE_STREAM:
+            others = spark.table(self.table).where(F.col(BATCH_COLUMN) != batch_id)
+            return ids.largest_id(others, above=ids.high_water_mark(spark, self.table))
         counts = spark.table(self.counts_table)
         # Usually the batch just before has a record; only otherwise are all earlier ones read.
         for earlier in (F.col(BATCH_COLUMN) == batch_id - 1, F.col(BATCH_COLUMN) < batch_id):
             recorded = counts.where(earlier).agg(F.max("last_id")).first()[0]
             if recorded is not None:
-                outside = spark.table(self.table).where(F.col(BATCH_COLUMN) == BEFORE_STREAM)
+                outside = spark.table(self.table).where(F.col(BATCH_COLUMN) <= BEFORE_STREAM)
                 return ids.largest_id(outside, above=int(recorded))
         # First batch on this target: rows stored before the stream started,
         # scanned above the table's id mark only.
@@ -131,6 +136,20 @@ class BatchWriter:
             slim.unpersist()
 
 
+def backfill(spark: SparkSession, rows: DataFrame, table: str, reject_table: str, counts_table: str,
+             load_name: str, fetched: bool = False) -> DataFrame:
+    """Batch load of payload rows (or fetch-log rows) into the target of a continuous load.
+
+    Returns the rows appended under ``load_name``.  A load repeated under its name
+    replaces its own rows and rejects.  Run it between micro-batches: two loads
+    that choose their ids at the same moment could choose the same ones.
+    """
+    ensure_stream_tables(spark, table, reject_table, counts_table, FETCH_REJECT_DDL if fetched else REJECT_DDL)
+    partition = BEFORE_STREAM - 1 - zlib.crc32(load_name.encode())
+    BatchWriter(table, reject_table, counts_table, "request_id" if fetched else "landing_id", fetched)(rows, partition)
+    return spark.table(table).where(F.col(BATCH_COLUMN) == partition).select(*OBSERVATION_COLUMNS)
+
+
 def start_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -189,8 +208,8 @@ def streamed_rows(spark: SparkSession, table: str) -> DataFrame:
 
 
 def outcome_totals(spark: SparkSession, counts_table: str) -> DataFrame:
-    """Running count per outcome over all committed batches: always six rows."""
-    counts = spark.table(counts_table)
+    """Running count per outcome over all committed micro-batches: always six rows."""
+    counts = spark.table(counts_table).where(F.col(BATCH_COLUMN) > BEFORE_STREAM)
     sums = counts.agg(
         *[F.coalesce(F.sum(F.when(F.col("outcome") == o, F.col("rows"))), F.lit(0)).cast("bigint").alias(o)
           for o in OUTCOMES]

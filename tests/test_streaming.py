@@ -243,3 +243,27 @@ def test_stream_of_json_lines_files(spark, scratch_dir, odd):
     assert all(positions[(r.source_file, r.line_no)] == r.payload for r in rejects)
     batch = jobs.load_payloads(spark, read_table(spark, odd, "payloads"), f"{ns}.batch", f"{ns}.batch_rejects")
     assert batch.outcomes == {r.outcome: r.rows for r in ingest.outcome_totals(spark, f"{ns}.outcomes").collect()}
+
+
+def test_a_backfill_between_micro_batches_keeps_ids_distinct(spark, scratch_dir, odd):
+    ns, table = _setup(spark, scratch_dir)
+    landing, checkpoint = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "checkpoint")
+    files = _staged_files(spark, odd, scratch_dir, 2)
+    _land(files[:1], landing)
+    _run(spark, landing, ns, checkpoint)
+    batch = read_table(spark, odd, "payloads")
+    first = ingest.backfill(spark, batch, table, f"{ns}.rejects", f"{ns}.outcomes", "again").count()
+    again = ingest.backfill(spark, batch, table, f"{ns}.rejects", f"{ns}.outcomes", "again").count()
+    _land(files[1:], landing)
+    _run(spark, landing, ns, checkpoint)
+    assert first == again == reports.flatten_payloads(spark, odd).count()
+    stored = [r.id for r in spark.table(table).collect()]
+    assert len(set(stored)) == len(stored) == 4 + 2 * first
+
+
+def test_a_landing_folder_is_tied_to_one_polling_checkpoint(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    poll.bind_landing(spark, landing, "/checkpoints/a")
+    poll.bind_landing(spark, landing, "/checkpoints/a")
+    with pytest.raises(ValueError):
+        poll.bind_landing(spark, landing, "/checkpoints/b")
