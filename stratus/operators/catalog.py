@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus.schemas import OBSERVATION_DDL
 
 
-def _quote(name: str) -> str:
+def quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -27,7 +27,7 @@ def _lit(text: str) -> str:
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace if it does not exist."""
-    sql = f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}"
+    sql = f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}"
     if location:
         sql += f" LOCATION {_lit(location)}"
     spark.sql(sql)
@@ -41,7 +41,7 @@ def ensure_table(
     location: str | None = None,
 ) -> None:
     """Create a Parquet table if it does not exist; existing rows are never touched."""
-    sql = f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({ddl}) USING parquet"
+    sql = f"CREATE TABLE IF NOT EXISTS {quoted(table)} ({ddl}) USING parquet"
     if partition_by:
         sql += " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
     if location:
@@ -77,11 +77,11 @@ def table_columns(spark: SparkSession, table: str) -> list[str]:
 
 def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
     """The table's properties (catalog metadata only)."""
-    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}").collect()}
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {quoted(table)}").collect()}
 
 
 def set_table_property(spark: SparkSession, table: str, key: str, value: str) -> None:
-    spark.sql(f"ALTER TABLE {_quote(table)} SET TBLPROPERTIES ({_lit(key)} = {_lit(value)})")
+    spark.sql(f"ALTER TABLE {quoted(table)} SET TBLPROPERTIES ({_lit(key)} = {_lit(value)})")
 
 
 def append_rows(df: DataFrame, table: str) -> None:
@@ -103,7 +103,7 @@ def overwrite_partition(df: DataFrame, table: str, column: str, value: int) -> N
     df.select(*cols).createOrReplaceTempView(view)
     try:
         spark.sql(
-            f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (`{column}` = {int(value)}) "
+            f"INSERT OVERWRITE TABLE {quoted(table)} PARTITION (`{column}` = {int(value)}) "
             f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM `{view}`"
         )
     finally:
@@ -131,7 +131,7 @@ def materialize_table(df: DataFrame, name: str, check: Callable[[DataFrame], Non
     df.write.format("parquet").mode("errorifexists").saveAsTable(version)
     if check:
         check(spark.table(version))
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM {_quote(version)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS SELECT * FROM {quoted(version)}")
     return version
 
 
@@ -144,6 +144,7 @@ def model_versions(spark: SparkSession, name: str) -> list[str]:
     return [f"{namespace}.{v}" if namespace else v for v in found]
 
 
-def materialize_view(spark: SparkSession, name: str, select_sql: str) -> None:
-    """Store only the query: a catalog view evaluated at read time."""
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {select_sql}")
+def materialize_view(spark: SparkSession, name: str, select_sql: str, properties: dict[str, str] | None = None) -> None:
+    """Store only the query, with optional properties: a catalog view evaluated at read time."""
+    pairs = ", ".join(f"{_lit(k)} = {_lit(v)}" for k, v in (properties or {}).items())
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} {f'TBLPROPERTIES ({pairs})' if pairs else ''} AS {select_sql}")
