@@ -62,9 +62,9 @@ def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     content = F.coalesce(F.col(text), F.lit(""))
     rest = [c for c in docs.columns if c != text]
     rows = docs.select(F.col(doc_id).alias("id"), content.alias("text"), sha256_hex(content).alias("digest"),
-                       F.struct(F.col(text).isNull().alias("no_text"), *rest).alias("row"))
+                       F.struct(F.col(text).isNull().alias("no_text"), F.struct(*rest).alias("rest")).alias("row"))
     order = F.struct(F.col("id").isNotNull(), F.col("id"))
     best = [F.max_by("row", order).alias("row"), F.max("id").alias("id")]
     kept = _grouped(rows, salts, best, best[:1])
     whole = {text: F.when(~F.col("row.no_text"), F.col("text"))}
-    return kept.select(*[whole.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    return kept.select(*[whole.get(c, F.col("row.rest")[c]).alias(c) for c in docs.columns])

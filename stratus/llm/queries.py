@@ -45,7 +45,7 @@ def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages may be crawled: by rule, else by the reputation of their host."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return url_reputation.judge_urls(pages, page_outcomes(spark, data_dir), URL_RULES).select("page_id", "judged.*")
+    return url_reputation.judge_urls(pages, page_outcomes(spark, data_dir), URL_RULES).select("row.page_id", "judged.*")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality_trees.Trees:

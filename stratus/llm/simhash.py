@@ -78,7 +78,7 @@ def fingerprint_column(text: Column, shingle: int = 3) -> Column:
 def close_links(fingerprints: DataFrame) -> DataFrame:
     """Edges (a, b) that connect all distinct values of ``fingerprint`` within two bits of each other.
 
-    ``b`` may be a value between two fingerprints rather than one of them.
+    Fingerprints around one value are all linked to the smallest of them.
     """
     tables = F.array(*[F.struct(F.lit(v).alias("table"), F.lit(_signed(m)).alias("mask")) for v, m in enumerate(covering_masks())])
     members = fingerprints.select("fingerprint", F.explode(tables).alias("t")).select(

@@ -147,7 +147,7 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, confidence_z: float =
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[UrlRule], min_good_rate: float = 0.5,
                url: str = "url") -> DataFrame:
-    """Add struct ``judged`` (host, path, rule, verdict, good_rate, low, high) to every row of ``pages``."""
+    """(row, judged): every row of ``pages`` with its host, path, rule, verdict, good_rate, low and high."""
     host = url_host(F.col(url))
     parts = pages.select(F.struct("*").alias("row"), host.alias("host"), url_path(F.col(url)).alias("path"))
     # Saved first, so the pages of a host that holds a third of them can be split over tasks in the join.
@@ -155,6 +155,6 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[UrlRule], min_
     rule = first_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("high") < min_good_rate, "block").otherwise("allow")
     found = parts.join(reputation, "host", "left").withColumn("rule", rule)
-    return found.select("row.*", F.struct(
+    return found.select("row", F.struct(
         "host", "path", F.col("rule.rule").alias("rule"), F.coalesce("rule.verdict", learned).alias("verdict"),
         "good_rate", "low", "high").alias("judged"))

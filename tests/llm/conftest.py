@@ -24,8 +24,9 @@ def odd_texts():
 @pytest.fixture()
 def documents(spark, odd_texts):
     """The texts with extra columns whose names the operators use themselves."""
-    rows = [(i, t, "a", 1, "x") for i, t in odd_texts]
-    return spark.createDataFrame(rows, "doc_id bigint, text string, id string, found int, digest string").repartition(5)
+    rows = [(i, t, "a", 1, "x", "b", "c") for i, t in odd_texts]
+    columns = "doc_id bigint, text string, id string, found int, digest string, no_text string, row string"
+    return spark.createDataFrame(rows, columns).repartition(5)
 
 
 @pytest.fixture()

@@ -35,7 +35,7 @@ def benchmark(odd_texts):
 
 @pytest.mark.parametrize("block", [500_000, 7])
 def test_hits_equal_a_plain_search(spark, documents, odd_texts, benchmark, block):
-    extra = [(100 + i, f"{made_up_text(random.Random(i), 9)}. {p} - {p}!" if p else p, "a", 1, "x") for i, p in benchmark if i is not None]
+    extra = [(100 + i, f"{made_up_text(random.Random(i), 9)}. {p} - {p}!" if p else p, "a", 1, "x", "b", "c") for i, p in benchmark if i is not None]
     docs = documents.where("length(text) < 5000 or text is null").unionByName(spark.createDataFrame(extra, documents.schema))
     items = spark.createDataFrame(benchmark, "item_id int, text string")
     for r in benchmark_hits(docs, items, window=10, block_windows=block).select("*", hit_words("found").alias("n")).collect():
@@ -47,7 +47,7 @@ def test_clean_documents_stay(spark, documents, no_documents):
     assert drop_contaminated(documents, none).count() == documents.count()
     text = made_up_text(random.Random(9), 30)
     items = spark.createDataFrame([(1, text)], "item_id int, text string")
-    tainted = spark.createDataFrame([(999, "so " + text, "a", 1, "x")], documents.schema)
+    tainted = spark.createDataFrame([(999, "so " + text, "a", 1, "x", "b", "c")], documents.schema)
     kept = drop_contaminated(documents.unionByName(tainted), items)
     assert kept.dtypes == documents.dtypes and kept.count() == documents.count() and not kept.where("doc_id = 999").count()
     assert drop_contaminated(no_documents, items).collect() == []

@@ -34,7 +34,7 @@ def test_one_row_of_each_text_stays(documents, odd_texts):
         best[text or ""] = max(best.get(text or "", -1), -1 if doc_id is None else doc_id)
     rows = kept.collect()
     assert {r.text or "": -1 if r.doc_id is None else r.doc_id for r in rows} == best and len(rows) == len(best)
-    assert all((r.id, r.found, r.digest) == ("a", 1, "x") for r in rows)
+    assert all((r.id, r.found, r.digest, r.no_text, r.row) == ("a", 1, "x", "b", "c") for r in rows)
 
 
 def test_no_documents(no_documents):

@@ -4,11 +4,11 @@ RULES = [UrlRule("allow", "org/"), UrlRule("block", "example.org/es/"), UrlRule(
 
 
 def judged(spark, urls, outcomes, **options):
-    pages = spark.createDataFrame([(i, u, "h") for i, u in enumerate(urls)], "page_id int, url string, host string")
+    pages = spark.createDataFrame([(i, u, "h", "j") for i, u in enumerate(urls)], "page_id int, url string, host string, judged string")
     known = spark.createDataFrame(outcomes, "url string, good boolean")
     rows = judge_urls(pages, known, RULES, **options).collect()
-    assert all(r.host == "h" for r in rows)  # a column of the input keeps its value
-    return {r.url: r.judged for r in rows}
+    assert all((r.row.host, r.row.judged) == ("h", "j") for r in rows)  # columns of the input keep their values
+    return {r.row.url: r.judged for r in rows}
 
 
 def test_hosts_paths_and_longest_rule(spark):
