@@ -58,7 +58,9 @@ def late_landings(landed: DataFrame, hours: float = 1) -> DataFrame:
     """Accepted rows that landed more than ``hours`` after their observation instant."""
     places = ["landing_id", "source_file", "line_no", "landed_at"]
     flat = payloads.flatten(payloads.classify(landed), places)
-    late = flat.withColumn("observed_at", utc_instant(F.col("time"), F.col("utc_offset")))
+    # Inside a generator the instant is computed once, not again in the filter and for each column.
+    instant = F.explode(F.array(utc_instant(F.col("time"), F.col("utc_offset")))).alias("observed_at")
+    late = flat.select(*places, "city", instant)
     delay = F.unix_micros("landed_at") - F.unix_micros("observed_at")
     return late.where(delay > int(hours * 3_600_000_000)).select(
         *places, "city", "observed_at", (delay / 3_600_000_000.0).alias("delay_hours"))
