@@ -9,11 +9,11 @@ reveals is
 
     PMI(c; t) / -log P(c)  =  1 + log P(c | t) / -log P(c)
 
-where P(c | t) is the share of documents with t in which c stands nearby.  A
-name that only ever appears beside one address reveals it fully; a common word
+where P(c | t) is the share of texts with t in which c stands nearby.  A name
+that only ever appears beside one address reveals it fully; a common word
 reveals nothing.  Terms above the threshold are treated as personal in every
-document.  Equal surroundings count once, so copies of a document are no
-evidence, and a pair needs ``min_support`` different ones.
+document.  All probabilities count different texts, so copies of a document
+change nothing, and a pair needs ``min_support`` different surroundings.
 
 Everything is built from DataFrame functions; texts are only ever reduced to
 terms and spans before a shuffle.  NULL texts count as empty.  Documents without
@@ -92,22 +92,28 @@ def disclosing_terms(docs: DataFrame, threshold: float = 0.8, min_support: int =
     """(doc_id, terms): the terms of each document that reveal some identifier of the corpus."""
     near = F.transform(direct_identifiers(F.col("text")), lambda s: F.struct(
         s["value"].alias("entity"), _surroundings(F.col("text"), s, width).alias("around")))
+    digest = F.xxhash64("text").alias("digest")  # stands for the text wherever different texts are counted
     mentions = saved(
-        docs.select(F.explode(near).alias("m")).select("m.entity", "m.around").distinct(), "identifier_mentions")
-    total = docs.count()
-    entities = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("mentions"))
+        docs.select(digest, near.alias("near")).select("digest", F.explode("near").alias("m"))
+        .select("digest", "m.entity", "m.around").distinct(), "identifier_mentions")
+    total = docs.select(digest).distinct().count()
+    entities = mentions.groupBy("entity").agg(F.count_distinct("digest").alias("mentions"))
+    nearby = F.array_distinct(F.regexp_extract_all("around", F.lit(TERM), F.lit(0)))
     pairs = (
-        mentions.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(TERM), F.lit(0)))).alias("term"))
-        .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_support)
+        mentions.select("entity", "digest", F.xxhash64("around").alias("around"), nearby.alias("terms"))
+        .select("entity", "digest", "around", F.explode("terms").alias("term"))
+        .groupBy("entity", "term").agg(F.count_distinct("digest").alias("together"), F.count_distinct("around").alias("support"))
+        .where(F.col("support") >= min_support)
     )
     pairs = saved(pairs.join(entities, "entity"), "identifier_terms")
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
     held = saved(
-        docs.select("doc_id", F.explode(words).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi"),
+        docs.select("doc_id", digest, words.alias("terms")).select("doc_id", "digest", F.explode("terms").alias("term"))
+        .join(pairs.select("term").distinct(), "term", "left_semi"),
         "term_documents")
-    spread = held.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
+    spread = held.groupBy("term").agg(F.count_distinct("digest").alias("texts"))
     content = -F.log(F.least(F.col("mentions") / F.lit(float(total + 1)), F.lit(0.999)))
-    revealed = 1 + F.log(F.least(F.col("together") / F.col("documents"), F.lit(1.0))) / content
+    revealed = 1 + F.log(F.col("together") / F.col("texts")) / content
     terms = pairs.join(spread, "term").where(revealed >= threshold).select("term").distinct()
     return held.join(terms, "term", "left_semi").where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
 

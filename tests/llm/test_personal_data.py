@@ -72,3 +72,11 @@ def test_copies_are_no_evidence(spark):
     docs = spark.createDataFrame([(i, "Mirabel has mira@post.example") for i in range(9)], "doc_id bigint, text string")
     assert disclosing_terms(docs).collect() == []
     assert find_personal_data(docs.where("false")).collect() == []
+
+
+def test_copies_do_not_hide_a_disclosing_name(spark):
+    # Made-up people and addresses.
+    told = [f"{word} wrote Mirabel from mira@post.example" for word in ("today", "later", "never")]
+    rows = [(i, told[i % 3]) for i in range(60)] + [(100 + i, f"the weather of day {i}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.terms for r in disclosing_terms(docs).collect()} == {i: ["Mirabel"] for i in range(60)}
