@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -11,8 +12,17 @@ _TOKEN = re.compile(
     re.DOTALL | re.VERBOSE)
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
-# Elements whose content is no text of the page.
-UNREAD = frozenset("script style title template noscript iframe object svg math textarea select".split())
+# Elements whose content is no text of the page: raw text up to the end tag, or further elements.
+RAW = frozenset("script style title noscript iframe textarea".split())
+FOREIGN = frozenset(("svg", "math"))
+NESTED = FOREIGN | {"template", "object", "select"}
+UNREAD = RAW | NESTED
+_NESTED_START = re.compile(rf"<(?:{'|'.join(sorted(NESTED))})\b", re.IGNORECASE)
+# Unread elements and parts of drawings and formulas that hold HTML; anywhere else in those, some start tags end them.
+_HOLDS_HTML = (NESTED - FOREIGN) | frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+_LEAVES_FOREIGN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr "
+    "ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -46,11 +56,64 @@ def _attributes(source: str) -> dict[str, str]:
     return {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(source)}
 
 
+def _raw_end(html: str, tag: str, at: int) -> int:
+    over = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
+    return over.end() if over else len(html)
+
+
+def _unread_parts(html: str) -> dict[int, int]:
+    """Where to read on after an unread element, by the position behind its start tag.
+
+    As in browsers, a drawing or formula may close itself and ends where HTML
+    goes on.  Other elements that are never closed are missing here, since what
+    follows them is still shown; only an open template hides the rest.
+    """
+    parts: dict[int, int] = {}
+    inside: list[tuple[str, int]] = []  # open unread elements, and all that is open in drawings and formulas
+    held, around, at = Counter(), Counter(), 0
+
+    def leave(end: int) -> str:
+        tag, start = inside.pop()
+        held[tag] -= 1
+        parts[start] = end
+        return tag
+
+    while token := _TOKEN.search(html, at):
+        at = token.end()
+        tag = (token[2] or token[5] or "").lower()
+        ends, foreign = bool(token[1] or token[4]), bool(inside) and inside[-1][0] not in _HOLDS_HTML
+        if not tag:
+            continue
+        if foreign and (around[tag] and not held[tag] if ends else tag in _LEAVES_FOREIGN):
+            while inside and inside[-1][0] not in _HOLDS_HTML:
+                leave(token.start())
+            foreign = False
+        if ends:
+            if held[tag]:
+                while leave(at) != tag:
+                    pass
+            elif around[tag]:
+                around[tag] -= 1
+        elif (foreign or tag in FOREIGN) and html[at - 2] == "/":
+            parts[at] = at
+        elif foreign or tag in NESTED:
+            inside.append((tag, at))
+            held[tag] += 1
+        elif tag in RAW:
+            end = _raw_end(html, tag, at)
+            parts[at], at = end, end
+        elif tag not in EMPTY:
+            around[tag] += 1
+    parts.update((start, len(html)) for tag, start in inside if tag == "template")
+    return parts
+
+
 def read_page(html: str | None) -> Page:
     """Parse a page; missing end tags are implied and stray ones ignored."""
     page, html = Page(), html or ""
     open_nodes, text, links, at = [0], [], 0, 0
     linked = 0
+    unread = _unread_parts(html) if _NESTED_START.search(html) else {}
 
     def finish_block() -> None:
         nonlocal text, linked
@@ -85,8 +148,7 @@ def read_page(html: str | None) -> Page:
             continue
         ends = bool(token[1] or token[4])
         if tag in UNREAD and not ends:
-            over = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
-            at = over.end() if over else len(html)
+            at = unread.get(at, at if tag in NESTED else _raw_end(html, tag, at))
         elif tag == "a":
             links = 0 if ends else 1
         elif tag in BLOCKS:

@@ -46,6 +46,17 @@ def test_white_space_references_and_loose_markup(model):
     assert main_text(html, model) == "Café & bar\n\nOne two three\n\na <b> c d"
 
 
+@pytest.mark.parametrize("element", [
+    '<svg class="i"/>', "<math/>", "<svg><title/><path d=''/><text>no</text></svg>", "<svg><svg></svg>no</svg>",
+    "<svg><foreignObject><p>no</p></foreignObject></svg>", "<a href=/x><svg class=i></a>", "<svg><path>", "<math><mi></mi>",
+    "<object data=x>", "<select><option>", "<template><p>no</p><template></template>no</template>", "<script>'<svg>'</script>",
+])
+@pytest.mark.parametrize("later", ["", "<p><svg></svg><math></math></p>"])
+def test_what_follows_an_unread_element_is_kept(element, later):
+    blocks = [text for _, text in read_page(f"<article><p>before</p>{element}<p>after</p><p>end</p>{later}</article>").blocks]
+    assert blocks == ["before", "after", "end"]
+
+
 def test_odd_pages(spark, model):
     pages = ["", None, "<", "<p", "</div></p>", "<article>" * 3000 + "<p>deep</p>", "<nav>only a menu</nav>", '<p title="a>b', "<p>" * 5000]
     docs = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id int, html string")
