@@ -59,6 +59,7 @@ def test_a_name_that_gives_an_address_away_is_found_everywhere(spark):
     # Made-up people and addresses.
     rows = [(i, f"On day {i} Mirabel wrote from mira@post.example about The {'abcdefgh'[i]} Garden") for i in range(6)]
     rows += [(10 + i, f"The weather {i} is fine and The garden grows") for i in range(40)]
+    rows += [(100 + i, f"On day {i} somebody wrote from home about the rain") for i in range(40)]
     rows += [(60, "Nobody saw Mirabel today"), (61, None), (None, "Mirabel again")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert {t for r in disclosing_terms(docs).collect() for t in r.terms} == {"Mirabel", "Garden"}
@@ -76,7 +77,20 @@ def test_copies_are_no_evidence(spark):
 
 def test_copies_do_not_hide_a_disclosing_name(spark):
     # Made-up people and addresses.
-    told = [f"{word} wrote Mirabel from mira@post.example" for word in ("today", "later", "never")]
+    told = [f"{word} Mirabel mira@post.example" for word in ("today", "later", "never")]
     rows = [(i, told[i % 3]) for i in range(60)] + [(100 + i, f"the weather of day {i}") for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert {r.doc_id: r.terms for r in disclosing_terms(docs).collect()} == {i: ["Mirabel"] for i in range(60)}
+
+
+def test_names_of_any_script_and_case_are_found(spark):
+    # Made-up people and addresses.
+    names = ["mira_k92", "mirabel", "Bo", "ميرابيل", "मीराबेल", "米拉贝"]
+    rows = [(10 * n + i, f"{'abc'[i]} {name} u{n}@post.example") for n, name in enumerate(names[:5]) for i in range(3)]
+    rows += [(50 + i, f"{'晴雨雪'[i]}天{names[5]}u5@post.example") for i in range(3)]
+    rows += [(100 + i, f"the weather of day {i} 今天") for i in range(200)]
+    rows += [(400 + n, f"we saw {name}, again") for n, name in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = find_personal_data(docs).where("row.doc_id >= 100").select("row.doc_id", sanitised(F.col("row.text"), F.col("spans")).alias("clean"), "row.text")
+    assert {r.clean for r in found.collect() if r.clean != r.text} == {"we saw [term], again"}
+    assert {r.doc_id for r in found.collect() if r.clean != r.text} == {400 + n for n in range(6)}
