@@ -13,6 +13,10 @@ Signatures are only computed for texts that hold one of the words without which
 no notice can reach the required containment (the longest word of each shingle
 that a match cannot do without), so nothing is lost by it.
 
+The notices given here cover MIT, Apache-2.0, GPL (2.0, 3.0 or no version), LGPL
+and AGPL (any version), BSD, ISC, MPL-2.0, Unlicense, CC0-1.0 and the six Creative
+Commons 4.0 licences, in English.  Others are only found with notices of one's own.
+
 Only DataFrame functions are used, and every document is handled in its own row
 without a join or shuffle.  NULL, empty and very short texts have no licence (a
 text or notice of fewer than five words is one shingle); repeated rows and rows
@@ -33,20 +37,45 @@ from stratus.llm.text_spans import let
 
 SHINGLE, BANDS = 5, 8
 
-# Licences and the wording of their usual notices.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+# Licences and the wording of their usual notices.  Where only the last words tell two licences or versions apart,
+# a notice has at most eight words: then all its shingles are needed for 0.8 containment.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation"),
+    ("Apache-2.0", "Licensed under the Apache License 2.0."),
+    ("GPL", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    *((f"GPL-{v}.0", f"{start} the GNU General Public License {version}{v}")
+      for v in (2, 3) for start, version in (("under", "version "), ("of", "version "), ("under", "v"))),
+    ("LGPL", "under the GNU Lesser General Public License"),
+    ("LGPL", "terms of the GNU Lesser General Public License"),
+    ("LGPL", "terms of the GNU Library General Public License"),
+    ("AGPL", "under the GNU Affero General Public License"),
+    ("AGPL", "terms of the GNU Affero General Public License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
+    ("BSD", "Licensed under the BSD License."),
+    ("BSD", "Licensed under the BSD 2-Clause"),
+    ("BSD", "Licensed under the BSD 3-Clause"),
+    ("BSD", "Use of this source code is governed by a BSD-style license"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("ISC", "Licensed under the ISC License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-2.0", "under the Mozilla Public License 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("CC0-1.0", "under the CC0 1.0 Universal"),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *((f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.") for kind in _CREATIVE_COMMONS),
+    *((f"CC-{kind}-4.0", f"Creative Commons {name} 4.0 International License") for kind, name in _CREATIVE_COMMONS.items()),
 )
 
 
@@ -126,7 +155,9 @@ def licences_in(text: Column, templates: list[Template], containment: float = 0.
             shared = F.size(F.array_intersect(F.slice(shingles, start + 1, size), longs(t.shingles)))
             return F.when(alike, shared >= needed).otherwise(False)
 
-        return F.exists(F.sequence(F.lit(0), F.greatest(F.size(shingles) - 1, F.lit(0)), F.lit(step)), matches)
+        # A match holds one of any n - needed + 1 shingles of the notice.
+        possible = F.arrays_overlap(shingles, longs(t.shingles[:n - needed + 1]))
+        return possible & F.exists(F.sequence(F.lit(0), F.greatest(F.size(shingles) - 1, F.lit(0)), F.lit(step)), matches)
 
     gate = let(F.lower(text), lambda t: reduce(or_, (F.contains(t, F.lit(w)) for w in necessary_words(templates, containment))))
     found = let(shingles_of(words_of(text)), lambda s: F.when(F.size(s) > 0, in_document(s)))
