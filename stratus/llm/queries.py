@@ -1,6 +1,6 @@
 """Corpus preparation jobs over a data folder: (spark, data_dir) -> DataFrame.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``benchmark`` as
+The folder holds ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings`` as
 ``<name>.parquet``.  Each function runs one operation of this package on its
 whole table and returns compact columns that describe the result.
 """
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm import (
-    decontamination, exact_dedup, licence_scan, packing, page_text, quality_trees, simhash, token_records, url_reputation,
+    decontamination, exact_dedup, licence_scan, merkle, packing, page_text, quality_trees, repeated_passages, simhash,
+    token_records, url_reputation, vector_codes,
 )
 from stratus.llm import personal_data as personal_data_spans
 from stratus.llm.word_tokens import tokenizer_file
@@ -118,3 +119,40 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     text = page_text.main_text_column(F.col("html"), page_text.train())
     return read_table(spark, data_dir, "pages").select("page_id", "url", text.alias("text")).withColumn(
         "n_chars", F.length("text").cast("bigint"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle root over all documents, and whether each still leads to it.
+
+    To show that proofs catch changes, every third document (by checksum of its id)
+    is verified with its text in lower case.
+    """
+    def leaf(text: Column) -> Column:
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", upper, upper.lower())).otherwise(F.col("text"))
+    rows = merkle.manifest(read_table(spark, data_dir, "documents"), leaf(F.col("text")), F.col("lang"), F.col("doc_id"),
+                           {"doc_id": F.col("doc_id"), "seen": leaf(changed)})
+    folded = merkle.hex_text(merkle.folded(F.col("seen"), F.col("path")))
+    return rows.select("doc_id", *[merkle.hex_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")],
+                       F.sha2(merkle.hex_text(merkle.siblings(F.col("path"))), 256).alias("proof_sha256"),
+                       F.explode(F.array(folded)).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short code for every embedding, with the error it brings, also summed per label."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    codes, books = vector_codes.fit_and_encode(vectors)
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("bigint")
+    return repeated_passages.drop_repeats(docs).select(
+        "row.doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("starts").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

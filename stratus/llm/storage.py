@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stratus.session import run_dir
 
@@ -16,3 +16,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_dir(df.sparkSession, name)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now, not at its next garbage collection.
+
+    For jobs whose steps each move about as much as the whole input.
+    """
+    spark.sparkContext._jvm.System.gc()
