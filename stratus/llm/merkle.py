@@ -77,7 +77,7 @@ def _jump(nodes: DataFrame, distance: int) -> DataFrame:
     target = F.when(F.col("level") + distance < F.col("height"), F.col("level") + distance)
     copies = F.shiftleft("at", WIDTH_BITS * NEAR)
     cells = F.explode(F.sequence(copies, copies + (1 << WIDTH_BITS * NEAR) - 1)) if far else F.col("at")
-    above = nodes.select(F.col("tree"), F.col("level").alias("target"), cells.alias("cell"), F.col("path").alias("rest"))
+    above = nodes.where(F.col("level") > distance).select("tree", F.col("level").alias("target"), cells.alias("cell"), F.col("path").alias("rest"))
     below = nodes.withColumn("target", target).withColumn("cell", F.shiftright("at", shift))
     path = F.when(F.col("rest").isNull(), F.col("path")).otherwise(F.concat("path", "rest"))
     return below.join(above, ["tree", "target", "cell"], "left").select("tree", "level", "at", "height", path.alias("path"))
