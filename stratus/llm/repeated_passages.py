@@ -14,8 +14,8 @@ steps settle most positions first:
    share theirs and form a run; runs whose gram stands in one document only are done.
 2. Runs with equal text are settled together: all but those in the first document that
    holds the text are repeats.  This covers the inside of long passages and all copies.
-3. Prefix doubling decides the rest, one run for each different text: mostly the ends
-   of passages.
+3. What is left, one run for each different text, goes through both steps again with
+   longer grams.  Prefix doubling decides the rest: mostly the ends of passages.
 
 NULL texts are empty.  Documents without an id come after all others and are no
 repeats of each other; nor are rows with the same id.  An empty table gives an empty
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from stratus.llm.storage import release, saved
 
 _SLICE = 1 << 20  # windows looked at together
-_KEY = ["id", "version"]
+_KEY = ["id", "version"]  # version tells texts with the same id apart
 _LAST = (1 << 63) - 1  # stands for a missing id
 
 
@@ -82,7 +82,7 @@ def _runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
             columns = {k: np.concatenate([p[i] for p in parts]) for i, k in enumerate(("gram", "first", "last"))} if parts else {}
             yield pd.DataFrame(columns | {k: np.repeat(batch[k].to_numpy(), sizes) for k in _KEY})
 
-    return texts.where(F.length("text") >= length).mapInPandas(find, "gram bigint, id bigint, version int, first int, last int")
+    return texts.where(F.length("text") >= length).mapInPandas(find, "gram bigint, id bigint, version bigint, first int, last int")
 
 
 def _doubled(positions: DataFrame, offset: int) -> DataFrame:
@@ -113,40 +113,39 @@ def repeated_windows(stretches: DataFrame, length: int, known: int = 16) -> Data
     return positions.where("earliest < id").select("stretch", "at")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """(id, version, text): texts as bytes; ``version`` tells rows with the same id apart."""
-    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("id"), F.hash("text").alias("version"), text.alias("text"))
+def repeats(texts: DataFrame, length: int, grams: tuple[int, ...]) -> DataFrame:
+    """(id, version, start, end): byte ranges of each text (id, version, text) that stand in a text of a smaller id.
 
+    Ranges may overlap.  The first of ``grams`` settles what it can; the different runs
+    left over are short texts themselves and go through the same steps with the next one.
+    """
+    if not grams:
+        hits = repeated_windows(texts.select(F.col("version").alias("stretch"), "id", F.col("text").alias("span")), length)
+        return hits.select(F.col("stretch").alias("version"), F.col("at").alias("start"), (F.col("at") + length).alias("end"))
+
+    def step(rows: DataFrame, name: str) -> DataFrame:
+        rows = saved(rows, name)
+        release(texts.sparkSession)
+        return rows
 
-def repeats(docs: DataFrame, length: int = 50, gram: int = 20) -> DataFrame:
-    """(id, version, ranges): the byte ranges (start, end) of each document that stand in an earlier one; ranges may overlap."""
-    spark = docs.sparkSession
-    texts = _keyed(docs)
-    runs = _runs(texts, length, gram)
+    runs = _runs(texts, length, grams[0])
     shared = runs.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("gram")
-    shared = saved(shared, "shared_grams")
-    release(spark)
-    found = saved(runs.join(shared, "gram").distinct(), "shared_runs")
-    release(spark)
+    found = step(runs.join(step(shared, "shared_grams").hint("shuffle_hash"), "gram").distinct(), "shared_runs")
     span = F.substring("text", F.col("first") + 1, F.col("last") - F.col("first") + length).alias("span")
-    spans = saved(found.join(texts, _KEY).select(*_KEY, "gram", "first", span), "run_texts")
-    release(spark)
-    firsts = saved(spans.groupBy("span").agg(F.min("id").alias("first_id"), F.first("gram").alias("gram"))
-                   .withColumn("stretch", F.monotonically_increasing_id()), "first_runs")
-    several = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    open_ = firsts.join(several, "gram", "left_semi").select("stretch", F.col("first_id").alias("id"), "span")
-    hits = repeated_windows(saved(open_, "open_runs"), length).groupBy("stretch").agg(F.collect_set("at").alias("hits"))
-    hits = saved(firsts.join(hits, "stretch", "left").select("span", "first_id", "hits"), "repeated_windows")
-    release(spark)
-    whole = F.array(F.struct(F.col("first").alias("start"), (F.col("first") + F.length("span")).alias("end")))
-    parts = F.transform("hits", lambda at: F.struct((F.col("first") + at).alias("start"), (F.col("first") + at + length).alias("end")))
-    ranges = F.when(F.col("id") > F.col("first_id"), whole).otherwise(parts).alias("ranges")
-    placed = spans.join(hits, "span").select(*_KEY, ranges).where("ranges IS NOT NULL")
-    return saved(placed.groupBy(*_KEY).agg(F.flatten(F.collect_list("ranges")).alias("ranges")), "repeated_ranges")
-
-
-def drop_repeats(docs: DataFrame, length: int = 50, gram: int = 20) -> DataFrame:
+    spans = step(found.join(texts, _KEY).select(*_KEY, "gram", "first", span), "run_texts")
+    firsts = spans.groupBy("span").agg(F.min("id").alias("first_id"), F.first("gram").alias("gram"))
+    firsts = step(firsts.withColumn("stretch", F.monotonically_increasing_id()), "first_runs")
+    several = firsts.groupBy("gram").agg(F.min("first_id").alias("a"), F.max("first_id").alias("b")).where("a < b").select("gram")
+    left = firsts.join(several, "gram", "left_semi").select(F.col("first_id").alias("id"), F.col("stretch").alias("version"), F.col("span").alias("text"))
+    inner = repeats(step(left, "open_runs"), length, grams[1:]).groupBy("version").agg(F.collect_set(F.struct("start", "end")).alias("parts"))
+    firsts = step(firsts.join(inner, F.col("stretch") == F.col("version"), "left").select("span", "first_id", "parts"), "settled_runs")
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.length("span").alias("end")))
+    ranges = F.explode(F.when(F.col("id") > F.col("first_id"), whole).otherwise(F.col("parts"))).alias("range")
+    return step(spans.join(firsts, "span").select(*_KEY, "first", ranges).select(
+        *_KEY, (F.col("first") + F.col("range.start")).alias("start"), (F.col("first") + F.col("range.end")).alias("end")), "repeated_ranges")
+
+
+def drop_repeats(docs: DataFrame, length: int = 50, grams: tuple[int, ...] = (24, 40)) -> DataFrame:
     """(row, kept, starts, ends): every row with the bytes that stay and the byte ranges that were removed."""
     @F.pandas_udf("kept binary, starts array<int>, ends array<int>")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -163,9 +162,10 @@ def drop_repeats(docs: DataFrame, length: int = 50, gram: int = 20) -> DataFrame
             rows.append((np.frombuffer(text, dtype=np.uint8)[~gone[1:-1]].tobytes(), edges[::2], edges[1::2]))
         return pd.DataFrame(rows, columns=["kept", "starts", "ends"])
 
-    texts = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    keyed = texts.select("row", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("id"), F.hash("text").alias("version"))
-    found = keyed.join(repeats(docs, length, gram), _KEY, "left")
-    text = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
-    result = cut(text, F.transform("ranges", lambda r: r["start"]), F.transform("ranges", lambda r: r["end"]))
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
+    key = [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("id"), F.xxhash64("text").alias("version")]
+    ranges = repeats(docs.select(*key, text), length, grams)
+    ranges = ranges.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    found = docs.select(F.struct("*").alias("row"), *key, text).join(ranges, _KEY, "left")
+    result = cut(F.col("text"), F.transform("ranges", lambda r: r["start"]), F.transform("ranges", lambda r: r["end"]))
     return found.select("row", result.alias("cut")).select("row", "cut.*")

@@ -21,6 +21,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def release(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now, not at its next garbage collection.
 
-    For jobs whose steps each move about as much as the whole input.
+    For jobs whose steps each move about as much as the whole input.  The scheduler
+    holds on to the files of the last query until another one has run.
     """
+    spark.range(1).count()
     spark.sparkContext._jvm.System.gc()
