@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.storage import release, saved
+from stratus.llm.storage import Steps
 
 _SLICE = 1 << 20  # windows looked at together
 _KEY = ["id", "version"]  # version tells texts with the same id apart
@@ -58,58 +58,68 @@ def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     return found ^ (found >> np.uint64(32))
 
 
-def window_runs(text: bytes, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(gram hash, first, last): runs of windows, by start, that the same gram stands for."""
+def window_runs(texts: list[bytes], length: int, gram: int) -> list[np.ndarray]:
+    """[text, gram hash, first, last]: runs of windows, by their place in the text, that the same gram stands for."""
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    ends = np.cumsum(sizes)
+    owners, data = np.repeat(np.arange(len(texts), dtype=np.int32), sizes), np.frombuffer(b"".join(texts), dtype=np.uint8)
     found = []
-    for at in range(0, len(text) - length + 1, _SLICE):
-        data = np.frombuffer(text, dtype=np.uint8)[at:at + _SLICE + length - 1]
-        least, have, width = _gram_hashes(data, gram), 1, length - gram + 1
+    for at in range(0, len(data) - length + 1, _SLICE):
+        part = data[at:at + _SLICE + length - 1]
+        least, have, width = _gram_hashes(part, gram), 1, length - gram + 1
         while 2 * have <= width:
             least, have = np.minimum(least[:-have], least[have:]), 2 * have
         if have < width:
             least = np.minimum(least[:have - width], least[width - have:])
-        first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        found.append((least[first].view(np.int64), first + at, np.append(first[1:], len(least)) - 1 + at))
-    return tuple(np.concatenate(part) if found else np.zeros(0, dtype=np.int64) for part in (zip(*found) if found else ((), (), ())))
+        owner = owners[at:at + len(least)]
+        inside = np.arange(at + length, at + length + len(least)) <= ends[owner]
+        new = np.ones(len(least) + 1, dtype=bool)
+        new[1:-1] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]) | ~inside[1:]
+        first, last = np.flatnonzero(new[:-1] & inside), np.flatnonzero(new[1:] & inside)
+        begin = at - (ends - sizes)[owner[first]]
+        found.append((owner[first], least[first].view(np.int64), first + begin, last + begin))
+    return [np.concatenate(column) for column in zip(*found)] if found else [np.zeros(0, dtype=np.int64)] * 4
 
 
 def _runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
     """(gram, id, version, first, last) for all windows of all texts."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = [window_runs(text, length, gram) for text in batch["text"]]
-            sizes = [len(p[0]) for p in parts]
-            columns = {k: np.concatenate([p[i] for p in parts]) for i, k in enumerate(("gram", "first", "last"))} if parts else {}
-            yield pd.DataFrame(columns | {k: np.repeat(batch[k].to_numpy(), sizes) for k in _KEY})
+            owner, grams, first, last = window_runs(list(batch["text"]), length, gram)
+            yield pd.DataFrame({"gram": grams, "first": first, "last": last} | {k: batch[k].to_numpy()[owner] for k in _KEY})
 
     return texts.where(F.length("text") >= length).mapInPandas(find, "gram bigint, id bigint, version bigint, first int, last int")
 
 
-def _doubled(positions: DataFrame, offset: int) -> DataFrame:
-    """Name positions by their name and the one ``offset`` bytes on; those unique to a document drop out.
+def _ranked(steps: Steps, positions: DataFrame, names: list[str], done: tuple[DataFrame, ...] = ()) -> DataFrame:
+    """Positions (stretch, at, id) with the rank of their names as new ``name``; those unique to a document drop out.
 
-    ``earliest`` is the first document with that name.
+    ``earliest`` is the first document with these names.
     """
-    ahead = positions.select("stretch", (F.col("at") - offset).alias("at"), F.col("name").alias("next"))
-    pairs = positions.select("stretch", "at", "id", "name").join(ahead, ["stretch", "at"])
-    shared = pairs.groupBy("name", "next").agg(F.min("id").alias("earliest"), F.max("id").alias("latest")).where("earliest < latest")
-    names = saved(shared.orderBy("name", "next").select("name", "next", "earliest", F.monotonically_increasing_id().alias("rank")), "suffix_names")
-    return saved(pairs.join(names, ["name", "next"]).select("stretch", "at", "id", F.col("rank").alias("name"), "earliest"), "suffix_ranks")
+    shared = positions.groupBy(*names).agg(F.min("id").alias("earliest"), F.max("id").alias("latest")).where("earliest < latest")
+    ranks = steps.save(shared.orderBy(*names).select(*names, "earliest", F.monotonically_increasing_id().alias("rank")), "suffix_names")
+    ranked = positions.join(ranks, names).select("stretch", "at", "id", F.col("rank").alias("name"), "earliest")
+    return steps.save(ranked, "suffix_ranks", (ranks, *done))
 
 
-def repeated_windows(stretches: DataFrame, length: int, known: int = 16) -> DataFrame:
+def repeated_windows(stretches: DataFrame, length: int, known: int | None = None) -> DataFrame:
     """(stretch, at) of each string of ``length`` bytes that also stands in a stretch of a smaller id.
 
-    ``stretches`` holds (stretch, id, span); positions start out named by their next ``known`` bytes.
+    ``stretches`` holds (stretch, id, span).  Positions start out ranked by their next
+    ``known`` bytes (default: half the length).
     """
-    known = min(known, length)
+    known = min(known or -(-length // 2), length)
     at = F.explode(F.sequence(F.lit(0), F.length("span") - known)).alias("at")
-    positions = stretches.select("stretch", "id", "span", at).select("stretch", "id", "at", F.substring("span", F.col("at") + 1, F.lit(known)).alias("name"))
-    if known == length:
-        positions = _doubled(positions, 0)
+    positions = stretches.select("stretch", "id", "span", at)
+    if 2 * known >= length:  # a single step follows, from where a string starts to where its second half does
+        positions = positions.where((F.col("at") <= F.length("span") - length) | (F.col("at") >= length - known))
+    steps = Steps(stretches.sparkSession)
+    positions = _ranked(steps, positions.select("stretch", "id", "at", F.substring("span", F.col("at") + 1, F.lit(known)).alias("name")), ["name"])
     while known < length:
-        step = min(known, length - known)
-        positions, known = _doubled(positions, step), known + step
+        offset = min(known, length - known)
+        ahead = positions.select("stretch", (F.col("at") - offset).alias("at"), F.col("name").alias("next"))
+        pairs = positions.drop("earliest").join(ahead, ["stretch", "at"])
+        positions, known = _ranked(steps, pairs, ["name", "next"], (positions,)), known + offset
     return positions.where("earliest < id").select("stretch", "at")
 
 
@@ -123,26 +133,24 @@ def repeats(texts: DataFrame, length: int, grams: tuple[int, ...]) -> DataFrame:
         hits = repeated_windows(texts.select(F.col("version").alias("stretch"), "id", F.col("text").alias("span")), length)
         return hits.select(F.col("stretch").alias("version"), F.col("at").alias("start"), (F.col("at") + length).alias("end"))
 
-    def step(rows: DataFrame, name: str) -> DataFrame:
-        rows = saved(rows, name)
-        release(texts.sparkSession)
-        return rows
-
+    steps = Steps(texts.sparkSession)
     runs = _runs(texts, length, grams[0])
-    shared = runs.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("gram")
-    found = step(runs.join(step(shared, "shared_grams").hint("shuffle_hash"), "gram").distinct(), "shared_runs")
+    shared = steps.save(runs.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("gram"), "shared_grams")
+    found = steps.save(runs.join(shared.hint("shuffle_hash"), "gram").distinct(), "shared_runs", (shared,))
     span = F.substring("text", F.col("first") + 1, F.col("last") - F.col("first") + length).alias("span")
-    spans = step(found.join(texts, _KEY).select(*_KEY, "gram", "first", span), "run_texts")
+    spans = steps.save(found.join(texts, _KEY).select(*_KEY, "gram", "first", span), "run_texts", (found,))
     firsts = spans.groupBy("span").agg(F.min("id").alias("first_id"), F.first("gram").alias("gram"))
-    firsts = step(firsts.withColumn("stretch", F.monotonically_increasing_id()), "first_runs")
+    firsts = steps.save(firsts.withColumn("stretch", F.monotonically_increasing_id()), "first_runs")
     several = firsts.groupBy("gram").agg(F.min("first_id").alias("a"), F.max("first_id").alias("b")).where("a < b").select("gram")
-    left = firsts.join(several, "gram", "left_semi").select(F.col("first_id").alias("id"), F.col("stretch").alias("version"), F.col("span").alias("text"))
-    inner = repeats(step(left, "open_runs"), length, grams[1:]).groupBy("version").agg(F.collect_set(F.struct("start", "end")).alias("parts"))
-    firsts = step(firsts.join(inner, F.col("stretch") == F.col("version"), "left").select("span", "first_id", "parts"), "settled_runs")
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.length("span").alias("end")))
-    ranges = F.explode(F.when(F.col("id") > F.col("first_id"), whole).otherwise(F.col("parts"))).alias("range")
-    return step(spans.join(firsts, "span").select(*_KEY, "first", ranges).select(
-        *_KEY, (F.col("first") + F.col("range.start")).alias("start"), (F.col("first") + F.col("range.end")).alias("end")), "repeated_ranges")
+    left = steps.save(firsts.join(several, "gram", "left_semi").select(
+        F.col("first_id").alias("id"), F.col("stretch").alias("version"), F.col("span").alias("text")), "open_runs")
+    end = (F.col("first") + F.length("span")).alias("end")
+    placed = steps.save(spans.join(firsts, "span").select(*_KEY, "first", end, "first_id", "stretch"), "placed_runs", (spans, firsts))
+    inner = repeats(left, length, grams[1:]).select(F.col("version").alias("stretch"), "start", F.col("end").alias("stop"))
+    parts = placed.where("id = first_id").join(inner, "stretch").select(
+        *_KEY, (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("stop")).alias("end"))
+    whole = placed.where("id > first_id").select(*_KEY, F.col("first").alias("start"), "end")
+    return steps.save(whole.unionByName(parts), "repeated_ranges", (placed, left))
 
 
 def drop_repeats(docs: DataFrame, length: int = 50, grams: tuple[int, ...] = (24, 40)) -> DataFrame:

@@ -18,11 +18,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now, not at its next garbage collection.
+class Steps:
+    """Saved steps of a job that moves about as much as its whole input several times.
 
-    For jobs whose steps each move about as much as the whole input.  The scheduler
-    holds on to the files of the last query until another one has run.
+    A step may name earlier ones that nothing needs any more; their files go once it is
+    saved, and so do the shuffle files of finished queries.
     """
-    spark.range(1).count()
-    spark.sparkContext._jvm.System.gc()
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: dict[int, str] = {}
+
+    def save(self, df: DataFrame, name: str, done: tuple[DataFrame, ...] = ()) -> DataFrame:
+        folder = run_dir(self.spark, name)
+        df.write.parquet(f"{folder}/rows")
+        rows = self.spark.read.schema(df.schema).parquet(f"{folder}/rows")
+        self.folders[id(rows)] = folder
+        for earlier in done:
+            made = self.spark._jvm.org.apache.hadoop.fs.Path(self.folders.pop(id(earlier)))
+            made.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+        # The scheduler holds on to the files of the last query until another one has run.
+        self.spark.range(1).count()
+        self.spark.sparkContext._jvm.System.gc()
+        return rows
