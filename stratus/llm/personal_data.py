@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.storage import saved
-from stratus.llm.text_spans import let, match_spans
+from stratus.llm.text_spans import let, match_spans, once
 
 # Patterns give the same matches as their plain forms but start only where a
 # match can start, so long runs of one character class are read once.
@@ -116,12 +116,12 @@ def disclosing_terms(docs: DataFrame, threshold: float = 0.8, min_support: int =
         s["value"].alias("entity"), _surroundings(F.col("text"), s, width).alias("around")))
     digest = F.xxhash64("text").alias("digest")  # stands for the text wherever different texts are counted
     mentions = saved(
-        docs.select(digest, near.alias("near")).select("digest", F.explode("near").alias("m"))
+        docs.select(digest, once(near).alias("near")).select("digest", F.explode("near").alias("m"))
         .select("digest", "m.entity", "m.around").distinct(), "identifier_mentions")
     total = docs.select(digest).distinct().count()
     entities = mentions.groupBy("entity").agg(F.count_distinct("digest").alias("mentions"))
     nearby = (
-        mentions.select("entity", "digest", F.xxhash64("around").alias("around"), _terms(F.col("around")).alias("terms"))
+        mentions.select("entity", "digest", F.xxhash64("around").alias("around"), once(_terms(F.col("around"))).alias("terms"))
         .select("entity", "digest", "around", F.explode("terms").alias("term"))
     )
 
@@ -137,7 +137,7 @@ def disclosing_terms(docs: DataFrame, threshold: float = 0.8, min_support: int =
     )
     pairs = saved(pairs, "identifier_terms")
     held = saved(
-        docs.select("doc_id", digest, _terms(F.col("text")).alias("terms")).select("doc_id", "digest", F.explode("terms").alias("term"))
+        docs.select("doc_id", digest, once(_terms(F.col("text"))).alias("terms")).select("doc_id", "digest", F.explode("terms").alias("term"))
         .join(pairs.select("term").distinct(), "term", "left_semi"),
         "term_documents")
     spread = held.groupBy("term").agg(F.count_distinct("digest").alias("texts"))
@@ -153,7 +153,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_support: int
     named = _term_spans(F.col("text"), F.col("terms"))
     base = direct_identifiers(F.col("text"))
     both = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", _tagged(named, "term"))))
-    return rows.select("row", "text", "terms", F.explode(F.array(base)).alias("base")).select("row", "base", both.alias("spans"))
+    return rows.select("row", "text", "terms", once(base).alias("base")).select("row", "base", both.alias("spans"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

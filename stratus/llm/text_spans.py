@@ -21,6 +21,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def once(value: Column) -> Column:
+    """``value`` as a select item that filters pushed below later steps cannot repeat."""
+    return F.explode(F.array(value))
+
+
 def running_totals(numbers: Column) -> Column:
     """For each element of an INT array the sum of all elements before it.
 
