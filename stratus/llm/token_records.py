@@ -116,7 +116,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
 
 
-def read_records(spark: SparkSession, folder: str, chunk_bytes: int = 32 << 20) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, chunk_bytes: int = 16 << 20) -> DataFrame:
     """(doc_id, start, n_tokens, ids) of every record, read and verified from the files.
 
     ``start`` counts the ids of all documents before this one over all files.
@@ -150,4 +150,5 @@ def read_records(spark: SparkSession, folder: str, chunk_bytes: int = 32 << 20)
                             yield table.astype({"doc_id": "Int64"})
                             rows, size = [], 0
 
-    return chunks.repartition("file", "begin").mapInPandas(read, RECORD_SCHEMA)
+    # With a given number of partitions, small as the list of chunks is, each chunk gets a task of its own.
+    return chunks.repartition(max(1, chunks.count()), "file", "begin").mapInPandas(read, RECORD_SCHEMA)

@@ -41,7 +41,9 @@ def test_frames_survive_a_round_trip_and_show_damage():
 def test_records_hold_every_document_in_order(spark, documents, odd_texts):
     folder = run_dir(spark, "records")
     write_records(documents, folder, tokenizer_file(), end_id=2)
-    rows = read_records(spark, folder, chunk_bytes=5000).collect()
+    records = read_records(spark, folder, chunk_bytes=5000)
+    assert records.rdd.getNumPartitions() > 4  # chunks are read by several tasks
+    rows = records.collect()
     tokenizer, end = Tokenizer.from_file(tokenizer_file()), np.array([2], dtype="<u4").tobytes()
     assert sorted((r.doc_id is not None, r.doc_id, bytes(r.ids)) for r in rows if r.doc_id is not None) == sorted(
         (True, i, ids_of(t, tokenizer) + end) for i, t in odd_texts if i is not None)
