@@ -110,6 +110,26 @@ def overwrite_partition(df: DataFrame, table: str, column: str, value: int) -> N
         spark.catalog.dropTempView(view)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(table)}").where("col_name = 'Location'").first().data_type
+
+
+def publish_partition(df: DataFrame, table: str, column: str, value: int) -> None:
+    """Replace one partition of a table by ``df`` in a single step, beside other writers of the table.
+
+    Every call writes a folder of its own and then points the partition at it.  Readers
+    see the old rows or the new ones, and a write that fails changes nothing for them.
+    """
+    spark = df.sparkSession
+    columns = [c for c in table_columns(spark, table) if c != column]
+    folder = f"{table_location(spark, table)}/{column}={int(value)}/{_version_suffix()}"
+    df.select(*columns).write.parquet(folder)
+    partition = f"PARTITION (`{column}` = {int(value)})"
+    spark.sql(f"ALTER TABLE {quoted(table)} ADD IF NOT EXISTS {partition} LOCATION {_lit(folder)}")
+    spark.sql(f"ALTER TABLE {quoted(table)} {partition} SET LOCATION {_lit(folder)}")
+
+
 def _version_suffix() -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{stamp}_{uuid.uuid4().hex[:8]}"

@@ -57,6 +57,43 @@ def record_high_water(spark: SparkSession, table: str, value: int) -> None:
     set_table_property(spark, table, HIGH_WATER_PROPERTY, str(int(value)))
 
 
+RANGE_BITS = 32
+
+
+def _claimed(spark: SparkSession, path: str) -> bool:
+    """Create an empty file that must not exist yet; False if another load was faster."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system.mkdirs(target.getParent())
+    if system.getScheme() == "file":  # only this call is atomic on a local file system
+        return spark._jvm.java.io.File(target.toUri().getPath()).createNewFile()
+    try:
+        system.create(target, False).close()
+    except Exception:
+        if system.exists(target):
+            return False
+        raise
+    return True
+
+
+def reserve_ids(spark: SparkSession, ledger: str, above: int, count: int) -> int:
+    """Reserve ``count`` ids above ``above`` for one load; returns the id before the first of them.
+
+    Ids are handed out in ranges of 2**32.  A range belongs to the load that creates its
+    file in the folder ``ledger``, which storage lets only one succeed in, so loads that
+    start at the same moment get different ids.  A load that fails leaves its range unused.
+    """
+    first = (above >> RANGE_BITS) + 1
+    needed = max(1, -(-count // (1 << RANGE_BITS)))
+    taken = 0
+    while taken < needed:
+        if _claimed(spark, f"{ledger.rstrip('/')}/{first + taken:010d}"):
+            taken += 1
+        else:
+            first, taken = first + taken + 1, 0
+    return (first << RANGE_BITS) - 1
+
+
 def smallest_key(batch: DataFrame, key: str) -> int | None:
     value = batch.agg(F.min(key)).first()[0]
     return int(value) if value is not None else None

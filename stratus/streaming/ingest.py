@@ -18,6 +18,10 @@ Rows loaded outside the stream may live in the target under
 ``load_batch = -1`` (``BEFORE_STREAM``), and ``backfill`` adds named batch loads
 under partitions of their own, also between micro-batches of a running stream:
 each load continues above all ids stored before it.
+
+After ``allow_concurrent_loads`` any number of loads may write the target at the same
+time, the stream among them.  Each load then reserves its ids in shared storage and
+publishes its partitions in one step; ``load_together`` runs several named loads at once.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from __future__ import annotations
 import logging
 import zlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -43,6 +48,7 @@ log = logging.getLogger(__name__)
 BATCH_COLUMN = "load_batch"
 BEFORE_STREAM = -1
 CHECKPOINT_PROPERTY = "stratus.stream.checkpoint"
+CONCURRENT_PROPERTY = "stratus.concurrent_loads"
 COUNTS_DDL = "outcome string, rows bigint, last_id bigint"
 
 
@@ -62,6 +68,16 @@ def ensure_stream_tables(spark: SparkSession, table: str, reject_table: str, cou
     catalog.ensure_table(spark, counts_table, f"{COUNTS_DDL}, {BATCH_COLUMN} bigint", [BATCH_COLUMN])
 
 
+def allow_concurrent_loads(spark: SparkSession, table: str) -> None:
+    """From now on loads of ``table`` reserve their ids, so that they may run at the same time.
+
+    Call it while no load runs.  It looks up the largest stored id once.
+    """
+    if CONCURRENT_PROPERTY not in catalog.table_properties(spark, table):
+        ids.record_high_water(spark, table, ids.stored_high_water(spark, table))
+        catalog.set_table_property(spark, table, CONCURRENT_PROPERTY, "true")
+
+
 class BatchWriter:
     """``foreachBatch`` function that writes one micro-batch idempotently."""
 
@@ -122,15 +138,24 @@ class BatchWriter:
                 *[F.count_if(outcome == F.lit(o)).alias(o) for o in OUTCOMES],
             ).first()
             smallest = summary.lo if summary.lo is not None else 0
-            start_after = self.start_after(spark, batch_id)
+            concurrent = CONCURRENT_PROPERTY in catalog.table_properties(spark, self.table)
+            if concurrent:
+                span = 0 if summary.hi is None else summary.hi - smallest + 1
+                ledger = f"{catalog.table_location(spark, self.table)}/_reserved_ids"
+                start_after = ids.reserve_ids(spark, ledger, ids.high_water_mark(spark, self.table), span)
+            else:
+                start_after = self.start_after(spark, batch_id)
+            replace = catalog.publish_partition if concurrent else catalog.overwrite_partition
             last_id = start_after if summary.hi is None else start_after + 1 + (summary.hi - smallest)
             accepted = slim.where(reason.isNull())
             stamped = ids.assign_ids(accepted, self.key, start_after, smallest, now)
-            catalog.overwrite_partition(stamped, self.table, BATCH_COLUMN, batch_id)
-            catalog.overwrite_partition(slim.where(reason.isNotNull()), self.reject_table, BATCH_COLUMN, batch_id)
+            replace(stamped, self.table, BATCH_COLUMN, batch_id)
+            replace(slim.where(reason.isNotNull()), self.reject_table, BATCH_COLUMN, batch_id)
             counts = {o: int(summary[o]) for o in OUTCOMES}
             count_rows = spark.createDataFrame([(o, n, last_id) for o, n in counts.items()], COUNTS_DDL)
-            catalog.overwrite_partition(count_rows, self.counts_table, BATCH_COLUMN, batch_id)
+            replace(count_rows, self.counts_table, BATCH_COLUMN, batch_id)
+            if concurrent:  # the next load starts looking for free ids here
+                ids.record_high_water(spark, self.table, max(last_id, ids.high_water_mark(spark, self.table)))
             log.info("batch %d of %s: %s", batch_id, self.table, counts)
         finally:
             slim.unpersist()
@@ -141,8 +166,8 @@ def backfill(spark: SparkSession, rows: DataFrame, table: str, reject_table: str
     """Batch load of payload rows (or fetch-log rows) into the target of a continuous load.
 
     Returns the rows appended under ``load_name``.  A load repeated under its name
-    replaces its own rows and rejects.  Run it between micro-batches: two loads
-    that choose their ids at the same moment could choose the same ones.
+    replaces its own rows and rejects.  Run it between micro-batches, or at any time
+    once ``allow_concurrent_loads`` was called for the table.
     """
     ensure_stream_tables(spark, table, reject_table, counts_table, FETCH_REJECT_DDL if fetched else REJECT_DDL)
     partition = BEFORE_STREAM - 1 - zlib.crc32(load_name.encode())
@@ -150,6 +175,20 @@ def backfill(spark: SparkSession, rows: DataFrame, table: str, reject_table: str
     return spark.table(table).where(F.col(BATCH_COLUMN) == partition).select(*OBSERVATION_COLUMNS)
 
 
+def load_together(spark: SparkSession, loads: dict[str, DataFrame], table: str, reject_table: str, counts_table: str,
+                  at_once: int = 4, fetched: bool = False) -> dict[str, Exception]:
+    """Run named batch loads, up to ``at_once`` of them at the same time; returns the error of each that failed.
+
+    A failed load leaves no rows behind and can be repeated under its name.
+    """
+    ensure_stream_tables(spark, table, reject_table, counts_table, FETCH_REJECT_DDL if fetched else REJECT_DDL)
+    allow_concurrent_loads(spark, table)
+    with ThreadPoolExecutor(at_once) as pool:
+        running = {name: pool.submit(backfill, spark, rows, table, reject_table, counts_table, name, fetched)
+                   for name, rows in loads.items()}
+    return {name: load.exception() for name, load in running.items() if load.exception()}
+
+
 def start_ingest(
     spark: SparkSession,
     source_dir: str,
