@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+import zlib
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -251,6 +252,53 @@ def load_fetched(
     return appended.select(request_id, *[c for c in OBSERVATION_COLUMNS if c not in ("id", "inserted_at")])
 
 
+def load_into_database(
+    spark: SparkSession,
+    batch: DataFrame,
+    url: str,
+    table: str,
+    load_name: str,
+    key: str = "landing_id",
+    properties: dict | None = None,
+    now: datetime | None = None,
+) -> int:
+    """Load payload rows into a database's observation table, wholly or not at all; returns the rows added.
+
+    Accepted rows are first sent to a staging table over parallel connections.  One
+    transaction then copies them to ``table`` with ids above the largest stored one and
+    notes ``load_name`` in ``<table>_LOADS``.  A load that fails leaves ``table`` as it
+    was; one that is repeated after it succeeded adds nothing.  Rejected lines are left
+    out (``payloads.rejects`` lists them with their reason).
+    """
+    ledger, staged = f"{table}_LOADS", f"{table}_STAGED_{zlib.crc32(load_name.encode()):08X}"
+    noted = f"SELECT COUNT(*) FROM {ledger} WHERE load_name = ?"
+    if not jdbc.has_table(spark, url, ledger, properties):
+        with jdbc.transaction(spark, url, properties) as run:
+            run(f"CREATE TABLE {ledger} (load_name VARCHAR(400) NOT NULL PRIMARY KEY, added BIGINT)")
+    with jdbc.transaction(spark, url, properties) as run:
+        if run(noted, load_name):
+            return 0
+    smallest = ids.smallest_key(batch, key) or 0
+    rows = payloads.flatten(payloads.classify(batch), [key]).withColumn("inserted_at", ids.load_time(now))
+    rows = rows.withColumn("id", F.col(key) - F.lit(smallest) + 1).select(*OBSERVATION_COLUMNS)
+    jdbc.write_table(rows, url, staged, properties, mode="overwrite")
+    columns = ", ".join(f'"{c}"' for c in OBSERVATION_COLUMNS if c != "id")
+    with jdbc.transaction(spark, url, properties) as run:
+        run(f"LOCK TABLE {table} IN EXCLUSIVE MODE")  # two loads never choose their ids at once
+        if run(noted, load_name):
+            return 0
+        # A task that is repeated after its rows were committed sends them twice.
+        if run(f'SELECT COUNT(*) - COUNT(DISTINCT "id") FROM {staged}'):
+            raise RuntimeError(f"{staged} holds rows twice; repeat the load {load_name!r}")
+        largest = run(f'SELECT MAX("id") FROM {table}') or 0
+        added = run(f'INSERT INTO {table} ("id", {columns}) SELECT "id" + {int(largest)}, {columns} FROM {staged}')
+        run(f"INSERT INTO {ledger} (load_name, added) VALUES (?, ?)", load_name, added)
+    with jdbc.transaction(spark, url, properties) as run:
+        run(f"DROP TABLE {staged}")
+    log.info("load %s into %s: %d rows", load_name, table, added)
+    return added
+
+
 def database_roundtrip(
     spark: SparkSession,
     rows: DataFrame,
@@ -260,8 +308,7 @@ def database_roundtrip(
     rows_per_slice: int = 1_000_000,
     properties: dict | None = None,
 ) -> DataFrame:
-    """Copy ``rows`` to a database table and read it back in slices of ``rows_per_slice`` ids."""
-    lo, hi = jdbc.key_bounds(rows, key)
-    slices = (hi - lo) // rows_per_slice + 1
+    """Copy ``rows`` to a database table and read it back in parallel slices of about ``rows_per_slice`` rows."""
+    bounds = jdbc.slice_bounds(rows, key, rows_per_slice)
     jdbc.write_table(rows, url, table, properties)
-    return jdbc.read_by_range(spark, url, table, key, lo, hi + 1, slices, properties)
+    return jdbc.read_in_slices(spark, url, table, key, bounds, properties)
