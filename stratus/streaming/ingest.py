@@ -41,6 +41,7 @@ from stratus.operators import catalog, ids, payloads
 from stratus.operators.fetch_log import successful_responses
 from stratus.schemas import FETCH_REJECT_DDL, OBSERVATION_COLUMNS, OUTCOMES, PAYLOAD_SCHEMA, REJECT_DDL
 from stratus.sources.landing import number_lines, text_reader, with_line_columns
+from stratus.sources.rounds import prepare, read_commits
 from stratus.streaming.poll import LANDED_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -83,7 +84,7 @@ class BatchWriter:
 
     def __init__(self, table: str, reject_table: str, counts_table: str, key: str = "landing_id",
                  fetched: bool = False, clock: Callable[[], datetime] | None = None,
-                 lines_root: str | None = None):
+                 lines_root: str | None = None, rounds_root: str | None = None):
         self.table = table
         self.reject_table = reject_table
         self.counts_table = counts_table
@@ -91,6 +92,7 @@ class BatchWriter:
         self.fetched = fetched
         self.clock = clock or (lambda: datetime.now(timezone.utc).replace(tzinfo=None))
         self.lines_root = lines_root
+        self.rounds_root = rounds_root
 
     def landed_lines(self, batch: DataFrame, now: datetime) -> DataFrame:
         """Payload rows from one micro-batch of landed JSON Lines files.
@@ -123,6 +125,8 @@ class BatchWriter:
         now = self.clock()
         if self.lines_root is not None:
             batch = self.landed_lines(batch, now)
+        if self.rounds_root is not None:
+            batch = read_commits(batch, self.rounds_root, LANDED_SCHEMA)
         inputs = successful_responses(batch) if self.fetched else batch
         reject_cols = [c for c in catalog.table_columns(spark, self.reject_table)
                        if c not in (payloads.REASON, BATCH_COLUMN)]
@@ -208,22 +212,26 @@ def start_ingest(
 
     ``source_format`` is ``parquet`` (payload rows with landing ids) or
     ``jsonl`` (raw JSON Lines files in any sub-folder; lines are numbered per
-    file and keyed per micro-batch).  ``interval`` is the processing-time
+    file and keyed per micro-batch) or ``rounds`` (polling rounds landed as a whole, see
+    ``sources.rounds``; implies ``fetched``).  ``interval`` is the processing-time
     trigger (one minute by default); ``until_caught_up`` processes everything
     available and stops (tests, backfills).  ``max_bytes_per_trigger`` or
     ``max_files_per_trigger`` bound a micro-batch, so a backlog after downtime
     is worked off in steps.  ``fetched`` reads fetch-log rows (as landed by
     the poller), keeps successful responses and keys them by ``request_id``.
     """
-    if source_format not in ("parquet", "jsonl"):
+    if source_format not in ("parquet", "jsonl", "rounds"):
         raise ValueError(f"unknown source format {source_format!r}")
-    if fetched and source_format != "parquet":
+    fetched = fetched or source_format == "rounds"
+    if fetched and source_format == "jsonl":
         raise ValueError("responses landed by the poller are Parquet")
     reject_ddl = FETCH_REJECT_DDL if fetched else REJECT_DDL
     ensure_stream_tables(spark, table, reject_table, counts_table, reject_ddl)
     _bind_checkpoint(spark, table, checkpoint)
     if source_format == "jsonl":
         reader = text_reader(spark.readStream)
+    elif source_format == "rounds":
+        reader = spark.readStream.schema("value string").option("recursiveFileLookup", "true")
     else:
         reader = spark.readStream.schema(LANDED_SCHEMA if fetched else PAYLOAD_SCHEMA)
     if max_files_per_trigger:
@@ -232,10 +240,13 @@ def start_ingest(
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if source_format == "jsonl":
         source = reader.text(source_dir).select("value", "_metadata")
+    elif source_format == "rounds":
+        source = reader.text(prepare(spark, source_dir))
     else:
         source = reader.parquet(source_dir)
     writer = BatchWriter(table, reject_table, counts_table, "request_id" if fetched else "landing_id",
-                         fetched, clock, lines_root=source_dir if source_format == "jsonl" else None)
+                         fetched, clock, lines_root=source_dir if source_format == "jsonl" else None,
+                         rounds_root=source_dir if source_format == "rounds" else None)
     stream = source.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     stream = stream.trigger(availableNow=True) if until_caught_up else stream.trigger(processingTime=interval)
     return stream.queryName(f"load_{table.replace('.', '_')}").start()

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stratus.sources import rounds
 from stratus.sources.fetch import fetch_payloads
 
 LANDED_SCHEMA = (
@@ -34,10 +35,14 @@ LOCATION_ID_LIMIT = 1 << 32
 
 
 def land_tick(locations: DataFrame, transport: Callable, tick: int, requested_at: datetime,
-              landing_dir: str, max_concurrency: int) -> str:
-    """Request every active location once and land the responses for one tick."""
-    path = f"{landing_dir.rstrip('/')}/tick-{tick:012d}"
-    if _committed(locations.sparkSession, path):
+              landing_dir: str, max_concurrency: int, whole: bool = False) -> str:
+    """Request every active location once and land the responses for one tick.
+
+    With ``whole`` the tick is landed as a round of ``sources.rounds``, of which loads see all or nothing.
+    """
+    name = f"tick-{tick:012d}"
+    path = f"{landing_dir.rstrip('/')}/{name}"
+    if rounds.is_landed(locations.sparkSession, landing_dir, name) if whole else _committed(locations.sparkSession, path):
         return path
     active = locations.where(F.col("active")).select("location_id", "query")
     top = active.agg(F.max("location_id")).first()[0]
@@ -53,7 +58,10 @@ def land_tick(locations: DataFrame, transport: Callable, tick: int, requested_at
         "payload",
         "error",
     )
-    landed.write.mode("overwrite").parquet(path)
+    if whole:
+        rounds.land_rounds(landed, landing_dir, F.lit(name))
+    else:
+        landed.write.mode("overwrite").parquet(path)
     return path
 
 
@@ -88,18 +96,20 @@ def start_poll(
     interval: str = "1 minute",
     max_concurrency: int = 8,
     max_ticks: int | None = None,
+    whole: bool = False,
 ) -> StreamingQuery:
     """Start polling every ``interval``; ``locations()`` is re-read at every tick.
 
     ``max_ticks`` bounds a run (a backfill window or a trial): later ticks
     request nothing, so the query can be stopped without cutting a landing short.
+    ``whole`` lands each tick as a round for ``start_ingest(..., source_format="rounds")``.
     """
 
     def on_tick(_tick_rows: DataFrame, batch_id: int) -> None:
         if max_ticks is not None and batch_id >= max_ticks:
             return
         now = datetime.now(timezone.utc).replace(tzinfo=None, second=0, microsecond=0)
-        land_tick(locations(), transport, batch_id, now, landing_dir, max_concurrency)
+        land_tick(locations(), transport, batch_id, now, landing_dir, max_concurrency, whole)
 
     bind_landing(spark, landing_dir, checkpoint)
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
