@@ -10,7 +10,7 @@ count per task, not a hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 def duplicate_values(df: DataFrame, column: str, count_col: str = "rows") -> DataFrame:
@@ -196,3 +196,30 @@ def distinct_estimate(df: DataFrame, column: str, relative_sd: float = 0.01) ->
         "distinct_ids",
         (F.col("non_null_rows") - F.col("distinct_ids")).alias("repeated_rows"),
     )
+
+
+def differences(stored: DataFrame, exported: DataFrame, key: str = "id") -> DataFrame:
+    """(key, difference, differing_columns) for every key whose rows differ between two tables of equal columns.
+
+    ``difference`` is ``only_stored``, ``only_exported`` or ``changed``.  A column differs if
+    the two sides hold different sets of values for the key.  NULL is a key like any other.
+    """
+    columns = [c for c in stored.columns if c != key]
+    both = stored.withColumn("side", F.lit(1)).unionByName(exported.select(*stored.columns).withColumn("side", F.lit(2)))
+    rows = both.groupBy(*stored.columns).agg(F.bit_or("side").alias("sides"))
+    # Most keys have the same rows on both sides; only the others are looked at column by column.
+    suspects = rows.where("sides <> 3").select(F.col(key).alias("suspect")).distinct()
+    rows = rows.join(suspects, F.col(key).eqNullSafe(F.col("suspect")), "left_semi")
+
+    def text(name: str) -> Column:  # zero has one sign here, as in comparisons
+        return (F.col(name) + F.lit(0.0) if dict(stored.dtypes)[name] == "double" else F.col(name)).cast("string")
+
+    values = F.explode(F.array(*[F.struct(F.lit(i).alias("place"), text(c).alias("value")) for i, c in enumerate(columns)]))
+    held = rows.select(key, "sides", values.alias("v")).groupBy(key, "v.place", "v.value").agg(F.bit_or("sides").alias("sides"))
+    by_column = held.groupBy(key, "place").agg(F.bit_or("sides").alias("sides"), F.bit_and("sides").alias("common"))
+    by_key = by_column.groupBy(key).agg(
+        F.bit_or("sides").alias("sides"), F.array_sort(F.collect_list(F.when(F.col("common") != 3, F.col("place")))).alias("places"))
+    names = F.transform("places", lambda i: F.array(*map(F.lit, columns))[i])
+    difference = F.when(F.col("sides") == 1, "only_stored").when(F.col("sides") == 2, "only_exported").otherwise("changed")
+    return by_key.where("sides <> 3 OR size(places) > 0").select(
+        key, difference.alias("difference"), F.when(F.col("sides") == 3, names).alias("differing_columns"))
