@@ -54,14 +54,14 @@ def parse_document(text: Column | str) -> Column:
 
     The parser refuses truncated text and repeated keys but ignores whatever
     follows the first value.  So the text is parsed as the first element of a
-    list that ends with the text's own length: text after the object would
-    shift, replace or cut off that last element.
+    list that ends with a hash of the text, which no text can hold by chance: text
+    after the object would shift, replace or cut off that last element.
     """
     text = _col(text)
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text), F.lit("]")))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
     def only_object(parsed: Column) -> Column:
-        ends_well = F.try_variant_get(parsed, "$[1]", "string") == F.length(text).cast("string")
+        ends_well = F.try_variant_get(parsed, "$[1]", "string") == F.xxhash64(text).cast("string")
         alone = F.try_variant_get(parsed, "$[2]", "variant").isNull()
         return F.when(ends_well & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 

@@ -50,8 +50,10 @@ def unknown_fields(landed: DataFrame, key: str = "landing_id", known: list[str]
             parts = F.flatten(F.transform(F.filter("opened", lambda o: F.size(o["parts"]) > 0), lambda o: o["parts"]))
             rows = opened.select(key, "landed_at", F.concat("leaves", leaves).alias("leaves"),
                                  F.explode(F.array(F.filter(parts, lambda e: ~e["path"].isin(known)))).alias("open"))
+        # Saved before it is read twice; most documents hold nothing unknown and end here.
+        rows = rows.where((F.size("leaves") > 0) | (F.size("open") > 0)).checkpoint(eager=True)
         some = rows.select(key, "landed_at", F.explode("leaves").alias("leaf")).select(
             key, "landed_at", "leaf.path", _kind(F.col("leaf.value")).alias("type"))
         found = some if found is None else found.unionByName(some)
-        open_values = rows.where(F.size("open") > 0).select(key, "landed_at", "open").checkpoint(eager=True)
+        open_values = rows.where(F.size("open") > 0).select(key, "landed_at", "open")
     return found.distinct().groupBy("path", "type").agg(F.count(F.lit(1)).alias("rows"), F.min("landed_at").alias("first_landed_at"))

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import catalog, ids
+from stratus.operators import catalog, estimates, ids
 from stratus.plans import jobs, reports
 from stratus.session import workspace
 from stratus.sources.inputs import read_table
@@ -80,3 +80,17 @@ def snapshot_locations(spark: SparkSession, data_dir: str, namespace: str | None
     ns, _ = _namespace(spark, "location_history", namespace)
     jobs.take_snapshot(spark, read_table(spark, data_dir, "locations"), first, f"{ns}.location_history")
     return jobs.take_snapshot(spark, read_table(spark, data_dir, "locations_current"), second, f"{ns}.location_history")
+
+
+def locate_observations(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """The dashboard's map table: stored observations with the place they belong to."""
+    ns, _ = _namespace(spark, "located", namespace)
+    return jobs.build_located_observations(spark, read_table(spark, data_dir, "observations"),
+                                           read_table(spark, data_dir, "locations_current"), f"{ns}.located_observations")
+
+
+def running_id_estimate(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Rows and different ids of the export after each day's rows, from one sketch per day."""
+    ns, _ = _namespace(spark, "id_sketches", namespace)
+    estimates.record_batches(read_table(spark, data_dir, "db_rows"), f"{ns}.id_sketches", F.to_date("inserted_at"))
+    return estimates.running_estimate(spark, f"{ns}.id_sketches")

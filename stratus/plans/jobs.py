@@ -189,15 +189,22 @@ def build_latest_readings(spark: SparkSession, rows: DataFrame, name: str) -> Da
     return spark.table(name)
 
 
+def build_located_observations(spark: SparkSession, rows: DataFrame, locations: DataFrame, name: str) -> DataFrame:
+    """Store every observation with its monitored location as the table model ``name`` (safe rebuild)."""
+    catalog.materialize_table(observations.locate(rows, locations), name)
+    return spark.table(name)
+
+
 def build_keys_model(spark: SparkSession, source: DataFrame, name: str, key: str = "id") -> DataFrame:
     """Store the key column of ``source`` as the table model ``name`` (safe rebuild)."""
     catalog.materialize_table(source.select(key), name)
     return spark.table(name)
 
 
-def build_key_view(spark: SparkSession, model: str, name: str, key: str, value: int) -> DataFrame:
-    """Catalog view over a stored model keeping the rows whose ``key`` equals ``value``."""
-    catalog.materialize_view(spark, name, f"SELECT * FROM {model} WHERE `{key}` = {int(value)}")
+def build_key_view(spark: SparkSession, model: str, name: str, key: str, value: int | None) -> DataFrame:
+    """Catalog view over a stored model keeping the rows whose ``key`` equals ``value`` (none for None)."""
+    condition = "false" if value is None else f"`{key}` = {int(value)}"
+    catalog.materialize_view(spark, name, f"SELECT * FROM {model} WHERE {condition}")
     return spark.table(name)
 
 

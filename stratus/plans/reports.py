@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import checks, decode, fetch_log, ids, monitoring, observations, payloads
+from stratus.operators import checks, decode, fetch_log, ids, monitoring, observations, payloads, unknown_fields
 from stratus.sources.inputs import read_table
 
 PAYLOAD_KEY = "landing_id"
@@ -300,6 +300,21 @@ def location_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.poll_health(read_table(spark, data_dir, "fetch_log"))
 
 
+def unknown_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the weather service sends that the loader doesn't know."""
+    return unknown_fields.unknown_fields(read_table(spark, data_dir, "payloads"))
+
+
+def location_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's unbroken runs of failed calls."""
+    return fetch_log.outages(read_table(spark, data_dir, "fetch_log"))
+
+
+def compare_with_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id for which the stored observations and the database's export differ."""
+    return checks.differences(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "db_rows"))
+
+
 # Every read-only report of this module by name, for the command line.
 REPORTS = {
     name: function
