@@ -102,7 +102,7 @@ def _ranked(steps: Steps, positions: DataFrame, names: list[str], done: tuple[Da
     return steps.save(ranked, "suffix_ranks", (ranks, *done))
 
 
-def repeated_windows(stretches: DataFrame, length: int, known: int | None = None) -> DataFrame:
+def repeated_windows(stretches: DataFrame, length: int, known: int | None = None, steps: Steps | None = None) -> DataFrame:
     """(stretch, at) of each string of ``length`` bytes that also stands in a stretch of a smaller id.
 
     ``stretches`` holds (stretch, id, span).  Positions start out ranked by their next
@@ -113,7 +113,7 @@ def repeated_windows(stretches: DataFrame, length: int, known: int | None = None
     positions = stretches.select("stretch", "id", "span", at)
     if 2 * known >= length:  # a single step follows, from where a string starts to where its second half does
         positions = positions.where((F.col("at") <= F.length("span") - length) | (F.col("at") >= length - known))
-    steps = Steps(stretches.sparkSession)
+    steps = steps or Steps(stretches.sparkSession)
     positions = _ranked(steps, positions.select("stretch", "id", "at", F.substring("span", F.col("at") + 1, F.lit(known)).alias("name")), ["name"])
     while known < length:
         offset = min(known, length - known)
@@ -123,22 +123,22 @@ def repeated_windows(stretches: DataFrame, length: int, known: int | None = None
     return positions.where("earliest < id").select("stretch", "at")
 
 
-def repeats(texts: DataFrame, length: int, grams: tuple[int, ...]) -> DataFrame:
+def repeats(texts: DataFrame, length: int, grams: tuple[int, ...], steps: Steps) -> DataFrame:
     """(id, version, start, end): byte ranges of each text (id, version, text) that stand in a text of a smaller id.
 
     Ranges may overlap.  The first of ``grams`` settles what it can; the different runs
     left over are short texts themselves and go through the same steps with the next one.
+    ``texts`` must be a saved step; its files go as soon as they were read for the last time.
     """
     if not grams:
-        hits = repeated_windows(texts.select(F.col("version").alias("stretch"), "id", F.col("text").alias("span")), length)
+        hits = repeated_windows(texts.select(F.col("version").alias("stretch"), "id", F.col("text").alias("span")), length, steps=steps)
         return hits.select(F.col("stretch").alias("version"), F.col("at").alias("start"), (F.col("at") + length).alias("end"))
 
-    steps = Steps(texts.sparkSession)
     runs = _runs(texts, length, grams[0])
     shared = steps.save(runs.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("gram"), "shared_grams")
     found = steps.save(runs.join(shared.hint("shuffle_hash"), "gram").distinct(), "shared_runs", (shared,))
     span = F.substring("text", F.col("first") + 1, F.col("last") - F.col("first") + length).alias("span")
-    spans = steps.save(found.join(texts, _KEY).select(*_KEY, "gram", "first", span), "run_texts", (found,))
+    spans = steps.save(found.join(texts, _KEY).select(*_KEY, "gram", "first", span), "run_texts", (found, texts))
     firsts = spans.groupBy("span").agg(F.min("id").alias("first_id"), F.first("gram").alias("gram"))
     firsts = steps.save(firsts.withColumn("stretch", F.monotonically_increasing_id()), "first_runs")
     several = firsts.groupBy("gram").agg(F.min("first_id").alias("a"), F.max("first_id").alias("b")).where("a < b").select("gram")
@@ -146,11 +146,11 @@ def repeats(texts: DataFrame, length: int, grams: tuple[int, ...]) -> DataFrame:
         F.col("first_id").alias("id"), F.col("stretch").alias("version"), F.col("span").alias("text")), "open_runs")
     end = (F.col("first") + F.length("span")).alias("end")
     placed = steps.save(spans.join(firsts, "span").select(*_KEY, "first", end, "first_id", "stretch"), "placed_runs", (spans, firsts))
-    inner = repeats(left, length, grams[1:]).select(F.col("version").alias("stretch"), "start", F.col("end").alias("stop"))
+    inner = repeats(left, length, grams[1:], steps).select(F.col("version").alias("stretch"), "start", F.col("end").alias("stop"))
     parts = placed.where("id = first_id").join(inner, "stretch").select(
         *_KEY, (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("stop")).alias("end"))
     whole = placed.where("id > first_id").select(*_KEY, F.col("first").alias("start"), "end")
-    return steps.save(whole.unionByName(parts), "repeated_ranges", (placed, left))
+    return steps.save(whole.unionByName(parts), "repeated_ranges", (placed,))
 
 
 def drop_repeats(docs: DataFrame, length: int = 50, grams: tuple[int, ...] = (24, 40)) -> DataFrame:
@@ -172,7 +172,13 @@ def drop_repeats(docs: DataFrame, length: int = 50, grams: tuple[int, ...] = (24
 
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
     key = [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("id"), F.xxhash64("text").alias("version")]
-    ranges = repeats(docs.select(*key, text), length, grams)
+    # Of equal texts only the first goes on; the others are repeats as a whole.
+    steps, texts = Steps(docs.sparkSession), docs.select(*key, text)
+    firsts = steps.save(texts.groupBy("text").agg(F.min(F.struct(*_KEY)).alias("key")).select("key.*", "text"), "different_texts")
+    digest = F.sha2("text", 256).alias("digest")
+    copies = texts.select(*_KEY, digest, F.length("text").alias("end")).join(firsts.select(F.col("id").alias("first_id"), digest), "digest")
+    copies = steps.save(copies.where(f"id > first_id AND end >= {int(length)}").select(*_KEY, F.lit(0).alias("start"), "end"), "copies")
+    ranges = repeats(firsts, length, grams, steps).unionByName(copies)
     ranges = ranges.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     found = docs.select(F.struct("*").alias("row"), *key, text).join(ranges, _KEY, "left")
     result = cut(F.col("text"), F.transform("ranges", lambda r: r["start"]), F.transform("ranges", lambda r: r["end"]))
