@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import catalog, estimates, ids
+from stratus.operators import catalog, estimates, fetch_log, ids
 from stratus.plans import jobs, reports
 from stratus.session import workspace
 from stratus.sources.inputs import read_table
@@ -94,3 +94,10 @@ def running_id_estimate(spark: SparkSession, data_dir: str, namespace: str | Non
     ns, _ = _namespace(spark, "id_sketches", namespace)
     estimates.record_batches(read_table(spark, data_dir, "db_rows"), f"{ns}.id_sketches", F.to_date("inserted_at"))
     return estimates.running_estimate(spark, f"{ns}.id_sketches")
+
+
+def location_outages(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """The table of each location's outages: unbroken runs of failed calls and when they ended."""
+    ns, _ = _namespace(spark, "outages", namespace)
+    catalog.materialize_table(fetch_log.outages(read_table(spark, data_dir, "fetch_log")), f"{ns}.location_outages")
+    return spark.table(f"{ns}.location_outages")

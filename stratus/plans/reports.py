@@ -305,11 +305,6 @@ def unknown_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_fields.unknown_fields(read_table(spark, data_dir, "payloads"))
 
 
-def location_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's unbroken runs of failed calls."""
-    return fetch_log.outages(read_table(spark, data_dir, "fetch_log"))
-
-
 def compare_with_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id for which the stored observations and the database's export differ."""
     return checks.differences(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "db_rows"))

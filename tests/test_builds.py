@@ -33,3 +33,9 @@ def test_append_batch_twice(spark, odd):
 def test_land_fetch_results(spark, odd):
     landed = builds.land_fetch_results(spark, odd)
     assert sorted(tuple(r) for r in landed.collect()) == sorted(tuple(r) for r in reports.fetched_payloads(spark, odd).collect())
+
+
+def test_view_of_an_export_without_ids_is_empty(spark, scratch_dir, odd):
+    folder = f"{scratch_dir}/data"
+    read_table(spark, odd, "db_rows").where("id IS NULL").write.parquet(f"{folder}/db_rows.parquet")
+    assert builds.keys_model_view(spark, folder).collect() == []

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from stratus.functions import documents
 from stratus.schemas import OUTCOMES
 from stratus.plans import reports
 from stratus.sources.inputs import read_table
@@ -52,3 +53,10 @@ def test_document_parsed_once(spark, odd):
     finally:
         spark.conf.unset("spark.sql.maxPlanStringLength")
     assert plan.count("parseJson") == 1
+
+
+def test_text_after_the_object_is_refused_whatever_it_is(spark):
+    # Made-up lines that imitate the end of a list, also with the line's own length.
+    lines = ['{"a":1},11]', '{"a":1},7]', '{"a":1}]', '{"a":1},{"b":2}', '{"a":1} x', '{"a":1}, 12]']
+    rows = spark.createDataFrame([(t,) for t in lines + ['{"a":1} ']], "payload string")
+    assert [r.ok for r in rows.select(documents.parse_document("payload").isNotNull().alias("ok")).collect()] == [False] * 6 + [True]
