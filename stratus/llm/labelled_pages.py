@@ -1,7 +1,8 @@
 """Made-up pages with their main text marked, from which the page model is trained.
 
 ``data-main`` marks an element as main text with all it holds, ``data-other`` as
-anything else; elements without a mark are like their parent.
+anything else; elements without a mark are like their parent.  A page without
+``data-main`` is main text as a whole, but for what ``data-other`` marks.
 """
 
 _SENTENCE = "The river rose slowly through the night, and by morning the lower fields were under water."
@@ -49,6 +50,34 @@ PAGES = (
     f'<body><div class="page"><div class="widget sidebar"><p>{_LONG}</p></div><div class="main-content" data-main><p>{_SENTENCE}</p><section>'
     f'<h3>Tools</h3><pre>make all</pre><p>{_LONG}</p></section></div><div class="popup overlay"><p>{_LONG}</p><button>Close</button></div>'
     f'</div><footer class="footer"><ul>{_LINKS}</ul><p>{_SENTENCE}</p></footer></body>',
-    f'<body><header class="site-header"><ul>{_LINKS}</ul><p>{_SENTENCE}</p></header><p data-main>{_LONG}</p><p data-main>{_SENTENCE}</p>'
-    f'<div class="ads"><p>{_SENTENCE}</p></div><div class="social follow">{_SENTENCE}</div></body>',
+    f'<body><header class="site-header" data-other><ul>{_LINKS}</ul><p>{_SENTENCE}</p></header><p>{_LONG}</p><p>{_SENTENCE}</p>'
+    f'<div class="ads" data-other><p>{_SENTENCE}</p></div><div class="social follow" data-other>{_SENTENCE}</div></body>',
+    # Pages with little around their text, or nothing.
+    f'<div class="content" data-main><p>{_LONG}</p></div>',
+    f'<body><nav><ul>{_LINKS}</ul></nav><div id="content" data-main><p>{_SENTENCE}</p></div><footer><p>{_SENTENCE}</p></footer></body>',
+    f'<body><div role="navigation"><ul>{_LINKS}</ul></div><div role="main" data-main><p>{_SENTENCE}</p></div><div role="complementary"><p>{_LONG}</p></div></body>',
+    f'<body><div role="banner"><p>{_SENTENCE}</p></div><div role="main" data-main>Brief.</div></body>',
+    f'<body><p>{_SENTENCE}</p></body>',
+    '<body><p>Brief.</p><p>one | two</p></body>',
+    f'<body><div><p>{_LONG}</p><p>{_SENTENCE}</p></div></body>',
+    f'<body><h1>Old wells</h1>{_LONG}<br><br>{_SENTENCE}<br>{_LONG}</body>',
+    f'<body><nav data-other><ul>{_LINKS}</ul></nav><h1>Tin roofs</h1><p>{_LONG}</p><table><tr><td>May</td><td>12</td></tr></table>'
+    f'<aside data-other><p>{_LONG}</p></aside><footer data-other><p>{_SENTENCE}</p></footer></body>',
+    f'<body><div id="menu" data-other><ul>{_LINKS}</ul></div><div class="box"><h2>Ferries</h2><p>{_SENTENCE}</p><ul><li>North</li>'
+    f'<li>South</li></ul></div><div class="comments" data-other><p>{_LONG}</p></div><div class="cookie notice" data-other><p>{_LONG}</p></div>'
+    f'<form data-other><p>{_SENTENCE}</p></form><div id="footer" data-other>&copy; {_SENTENCE}</div></body>',
+    f"{_LONG}\n{_SENTENCE}",
+    "Brief.",
+    f'<p>{_SENTENCE}</p><p>{_LONG}</p><div class="cookie" data-other><p>{_SENTENCE}</p></div>',
+    f'<body><nav data-other><a href="/">Home</a></nav><div><p>{_SENTENCE}</p></div><footer data-other>&copy; Post</footer></body>',
+    f'<body><header data-other><a href="/">Home</a></header><div class="wrap"><div class="inner"><div><h1>Clay</h1><div>{_LONG}</div>'
+    f'<div><p>{_SENTENCE}</p></div></div></div></div><footer data-other><p>{_SENTENCE}</p></footer></body>',
+    f'<body><nav><a href="/">Home</a></nav><main data-main>{_SENTENCE}</main><footer>&copy; Post</footer></body>',
+    f'<body><article data-main>{_LONG}</article><aside><p>{_SENTENCE}</p></aside></body>',
+    f'<body><nav><ul>{_LINKS}</ul></nav><main data-main><div><div><p>{_SENTENCE}</p></div></div></main><div class="ad"><p>{_LONG}</p></div></body>',
+    f"<nav data-other>{_SENTENCE}</nav>",
+    '<body><nav data-other>Home and news</nav></body>',
+    f'<body><p>{_SENTENCE}</p><nav data-other><p>{_SENTENCE}</p></nav><header data-other><p>{_SENTENCE}</p></header></body>',
+    f'<body><div><p>{_LONG}</p></div><article class="comment" data-other><p>{_SENTENCE}</p></article><article class="reply" data-other>'
+    f'{_SENTENCE}</article></body>',
 )

@@ -8,8 +8,9 @@ which gives the exact probability of each element in time proportional to the
 size of the page.  Weights are learned from labelled pages by gradient ascent on
 their likelihood.
 
-Missing, empty and plain-text pages are handled like any others (text outside of
-all elements belongs to the root); a page without main text gives an empty text.
+Text outside of all elements belongs to the root, so plain text is a page like any
+other.  Missing and empty pages, and those without main text, give an empty text.
+Repeated pages are read one by one; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -58,6 +59,28 @@ def features(node: Node) -> list[str]:
     return sorted(found)
 
 
+def page_features(nodes: list[Node]) -> list[list[str]]:
+    """The features of all elements of a page.
+
+    A page whose text stands in no element that is named for the main text may
+    be main text as a whole, which the root and the body then show.
+    """
+    seen = [features(n) for n in nodes]
+    filled = [n.chars > 0 for n in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        filled[nodes[i].parent] |= filled[i]
+    outer = [i for i, n in enumerate(nodes) if n.tag in ("html", "body")]
+    if not any(filled[i] and nodes[i].tag != "body" and _names_main_text(found) for i, found in enumerate(seen)):
+        for i in outer:
+            seen[i] = ["bare"]
+    return seen
+
+
+def _names_main_text(found: list[str]) -> bool:
+    hints = [f for f in found if f.startswith("hint:")]
+    return hints == ["hint:main"] or not hints and ("tag:article" in found or "tag:main" in found)
+
+
 def _log_sum(a: float, b: float) -> float:
     return max(a, b) + log1p(exp(-abs(a - b)))
 
@@ -71,7 +94,7 @@ class PageModel:
 
     def marginals(self, nodes: list[Node], seen: list[list[str]] | None = None) -> tuple[list[float], list[list[float]]]:
         """P(main text) of each node, and the expected number of each (parent, child) label pair."""
-        seen = seen or [features(n) for n in nodes]
+        seen = seen or page_features(nodes)
         pairs = self.pairs
         below = [[0.0, sum(self.weights.get(f, 0.0) for f in found)] for found in seen]
         up: list[Pair] = [(0.0, 0.0)] * len(nodes)
@@ -95,10 +118,12 @@ class PageModel:
         return [exp(on - _log_sum(off, on)) for off, on in belief], expected
 
 
-def _labels(nodes: list[Node]) -> list[int]:
+def marked_labels(nodes: list[Node]) -> list[int]:
+    """1 for the elements of a labelled page that are main text, else 0."""
+    whole = int(not any("data-main" in n.attributes for n in nodes))
     labels: list[int] = []
     for node in nodes:
-        inherited = labels[node.parent] if node.parent >= 0 else 0
+        inherited = labels[node.parent] if node.parent >= 0 else whole
         labels.append(1 if "data-main" in node.attributes else 0 if "data-other" in node.attributes else inherited)
     return labels
 
@@ -108,7 +133,7 @@ def train(pages: Iterable[str] = PAGES, steps: int = 800, rate: float = 0.5, dec
     known = []
     for html in pages:
         nodes = read_page(html).nodes
-        known.append((nodes, [features(n) for n in nodes], _labels(nodes)))
+        known.append((nodes, page_features(nodes), marked_labels(nodes)))
     model = PageModel(defaultdict(float), [[0.0, 0.0], [0.0, 0.0]])
     for _ in range(steps):
         slope: dict[str, float] = defaultdict(float)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*> | <(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)> | <(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
-    re.DOTALL | re.VERBOSE)
+_START = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*)")
+_QUOTE_OR_END = re.compile("[>\"']")
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 # Elements whose content is no text of the page: raw text up to the end tag, or further elements.
@@ -44,6 +44,14 @@ class Node:
     sentence: bool = False
 
 
+class Tag(NamedTuple):
+    start: int
+    end: int
+    name: str = ""  # empty for comments and declarations
+    ends: bool = False
+    attributes: str = ""
+
+
 @dataclass
 class Page:
     """Nodes in page order (parents first) and blocks of text as (node, text)."""
@@ -52,6 +60,47 @@ class Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
+class Markup:
+    """The tags and comments of a page, found in time proportional to its length however broken they are."""
+
+    def __init__(self, html: str):
+        self.html = html
+        self.last = html.rfind(">")
+        self.ends: dict[int, int] = {}  # by position of an opening quote: where the tag around it ends, or -1
+
+    def _tag_end(self, at: int) -> int:
+        """Behind the first ``>`` outside of quotes, or behind the very first one if quotes are left open."""
+        html, quotes, end, look = self.html, [], -1, at
+        while stop := _QUOTE_OR_END.search(html, look):
+            opened = stop.start()
+            if stop[0] == ">":
+                end = stop.end()
+                break
+            if opened in self.ends:
+                end = self.ends[opened]
+                break
+            quotes.append(opened)
+            look = html.find(stop[0], opened + 1) + 1
+            if not look:
+                break
+        self.ends.update(dict.fromkeys(quotes, end))
+        return end if end >= 0 else html.find(">", at) + 1
+
+    def next(self, at: int) -> Tag | None:
+        """The first tag or comment from a position on."""
+        while start := _START.search(self.html, at):
+            at = start.end()
+            if start[0] == "<!--":
+                end = self.html.find("-->", at)
+                return Tag(start.start(), end + 3 if end >= 0 else len(self.html))
+            if at <= self.last:
+                if not start[2]:
+                    return Tag(start.start(), self.html.index(">", at) + 1)
+                end = self._tag_end(at)
+                return Tag(start.start(), end, start[2].lower(), bool(start[1]), self.html[at:end - 1])
+        return None
+
+
 def _attributes(source: str) -> dict[str, str]:
     return {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(source)}
 
@@ -61,14 +110,14 @@ def _raw_end(html: str, tag: str, at: int) -> int:
     return over.end() if over else len(html)
 
 
-def _unread_parts(html: str) -> dict[int, int]:
+def _unread_parts(markup: Markup) -> dict[int, int]:
     """Where to read on after an unread element, by the position behind its start tag.
 
     As in browsers, a drawing or formula may close itself and ends where HTML
     goes on.  Other elements that are never closed are missing here, since what
     follows them is still shown; only an open template hides the rest.
     """
-    parts: dict[int, int] = {}
+    html, parts = markup.html, {}
     inside: list[tuple[str, int]] = []  # open unread elements, and all that is open in drawings and formulas
     held, around, at = Counter(), Counter(), 0
 
@@ -78,15 +127,14 @@ def _unread_parts(html: str) -> dict[int, int]:
         parts[start] = end
         return tag
 
-    while token := _TOKEN.search(html, at):
-        at = token.end()
-        tag = (token[2] or token[5] or "").lower()
-        ends, foreign = bool(token[1] or token[4]), bool(inside) and inside[-1][0] not in _HOLDS_HTML
+    while token := markup.next(at):
+        at, tag, ends = token.end, token.name, token.ends
+        foreign = bool(inside) and inside[-1][0] not in _HOLDS_HTML
         if not tag:
             continue
         if foreign and (around[tag] and not held[tag] if ends else tag in _LEAVES_FOREIGN):
             while inside and inside[-1][0] not in _HOLDS_HTML:
-                leave(token.start())
+                leave(token.start)
             foreign = False
         if ends:
             if held[tag]:
@@ -111,9 +159,12 @@ def _unread_parts(html: str) -> dict[int, int]:
 def read_page(html: str | None) -> Page:
     """Parse a page; missing end tags are implied and stray ones ignored."""
     page, html = Page(), html or ""
+    markup = Markup(html)
     open_nodes, text, links, at = [0], [], 0, 0
+    depths: dict[str, list[int]] = defaultdict(list)  # where in open_nodes each kind of element stands
+    holders = [0]
     linked = 0
-    unread = _unread_parts(html) if _NESTED_START.search(html) else {}
+    unread = _unread_parts(markup) if _NESTED_START.search(html) else {}
 
     def finish_block() -> None:
         nonlocal text, linked
@@ -126,27 +177,32 @@ def read_page(html: str | None) -> Page:
             page.blocks.append((open_nodes[-1], joined))
         text, linked = [], 0
 
-    def close(kinds: tuple[str, ...], within: frozenset[str]) -> None:
-        for depth in range(len(open_nodes) - 1, 0, -1):
-            tag = page.nodes[open_nodes[depth]].tag
-            if tag in kinds:
-                del open_nodes[depth:]
-                return
-            if tag in within:
-                return
+    def open_node(tag: str, attributes: str) -> None:
+        page.nodes.append(Node(tag, open_nodes[-1], _attributes(attributes)))
+        depths[tag].append(len(open_nodes))
+        if tag in _HOLDERS:
+            holders.append(len(open_nodes))
+        open_nodes.append(len(page.nodes) - 1)
+
+    def close(kinds: tuple[str, ...], above: int) -> None:
+        """Close the innermost element of these kinds, and all in it, if it stands deeper than ``above``."""
+        depth = max((depths[kind][-1] for kind in kinds if depths[kind]), default=0)
+        while above < depth < len(open_nodes):
+            tag = page.nodes[open_nodes.pop()].tag
+            depths[tag].pop()
+            if tag in _HOLDERS:
+                holders.pop()
 
     while at < len(html):
-        token = _TOKEN.search(html, at)
-        piece = unescape(html[at:token.start() if token else len(html)])
+        token = markup.next(at)
+        piece = unescape(html[at:token.start if token else len(html)])
         text.append(piece)
         linked += len(piece) if links else 0
         if not token:
             break
-        at = token.end()
-        tag = (token[2] or token[5] or "").lower()
+        at, tag, ends = token.end, token.name, token.ends
         if not tag:
             continue
-        ends = bool(token[1] or token[4])
         if tag in UNREAD and not ends:
             at = unread.get(at, at if tag in NESTED else _raw_end(html, tag, at))
         elif tag == "a":
@@ -155,12 +211,11 @@ def read_page(html: str | None) -> Page:
             finish_block()
             links = 0
             if ends:
-                close((tag,), frozenset())
+                close((tag,), 0)
             elif tag != "html":
-                close(("p",), _HOLDERS)
-                close(_ENDS.get(tag, ()), _HOLDERS)
-                page.nodes.append(Node(tag, open_nodes[-1], _attributes(token[3] or token[6] or "")))
-                open_nodes.append(len(page.nodes) - 1)
+                close(("p",), holders[-1])
+                close(_ENDS.get(tag, ()), holders[-1])
+                open_node(tag, token.attributes)
         elif tag in EMPTY:
             text.append(" ")
     finish_block()

@@ -1,3 +1,4 @@
+import time
 from itertools import product
 from math import exp
 
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus.llm.labelled_pages import PAGES
-from stratus.llm.page_text import features, main_text, main_text_column, train
+from stratus.llm.page_text import features, main_text, main_text_column, marked_labels, train
 from stratus.llm.page_tree import read_page
 
 
@@ -30,10 +31,7 @@ def test_pages_kept_from_training():
     for i, html in enumerate(PAGES):
         page = read_page(html)
         marginals, _ = train(PAGES[:i] + PAGES[i + 1:], steps=200).marginals(page.nodes)
-        labels = []
-        for node in page.nodes:
-            inherited = labels[node.parent] if node.parent >= 0 else False
-            labels.append("data-main" in node.attributes or inherited and "data-other" not in node.attributes)
+        labels = marked_labels(page.nodes)
         wrong += sum((marginals[n] >= 0.5) != labels[n] for n, _ in page.blocks)
         blocks += len(page.blocks)
     assert wrong / blocks < 0.12
@@ -57,6 +55,38 @@ def test_what_follows_an_unread_element_is_kept(element, later):
     assert blocks == ["before", "after", "end"]
 
 
+SENTENCE = "The council met on Monday to discuss the new bridge, and the vote was close."
+
+
+@pytest.mark.parametrize("page", [
+    "<div class=content><p>{}</p></div>", "<div role=main><p>{}</p></div>", "<body><p>{}</p></body>", "<body><div><p>{}</p></div></body>",
+    "{}", "<body>{}<br></body>", "<main>{}</main>", "<article><p>{}</article>", "<p>{}</p><div class=cookie><p>We use cookies here.</p></div>",
+    "<body><nav><a href=/>Home</a></nav><div><p>{}</p></div><footer>&copy; Me</footer></body>",
+])
+def test_short_and_plain_pages_keep_their_text(page, model):
+    assert main_text(page.format(SENTENCE), model) == SENTENCE
+
+
+@pytest.mark.parametrize("page", ["<nav>{}</nav>", "<footer><p>{}</footer>", "<aside><p>{}</aside>", "<div class=comments><p>{}</div>",
+                                  "<article class=comment><p>{}</article>"])
+def test_pages_without_main_text(page, model):
+    assert main_text(page.format(SENTENCE), model) == ""
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<p>", "<svg>", '<a ">"', '<a "', "<!-", "<ul><li>"])
+def test_time_grows_with_the_length_of_broken_markup(piece):
+    began = time.process_time()
+    read_page(piece * (500_000 // len(piece)))
+    assert time.process_time() - began < 20
+
+
+def test_no_pages_and_repeated_pages(spark, model):
+    pages = spark.createDataFrame([(1, "<p>" + SENTENCE)] * 2, "page_id int, html string")
+    text = main_text_column(F.col("html"), model).alias("text")
+    assert [r.text for r in pages.select(text).collect()] == [SENTENCE] * 2
+    assert pages.where("page_id > 1").select(text).collect() == []
+
+
 def test_odd_pages(spark, model):
     pages = ["", None, "<", "<p", "</div></p>", "<article>" * 3000 + "<p>deep</p>", "<nav>only a menu</nav>", '<p title="a>b', "<p>" * 5000]
     docs = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id int, html string")
