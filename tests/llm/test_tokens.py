@@ -4,9 +4,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stratus.llm.packing import best_fit_decreasing, pack_documents
+from stratus.llm.packing import best_fit_decreasing, pack_documents, pack_pieces
+from stratus.llm.storage import saved
 from stratus.llm.token_records import frame, read_index, read_records, unframe, write_records
 from stratus.llm.word_tokens import TextEncoder, tokenizer_file
 from stratus.session import run_dir
@@ -109,3 +111,23 @@ def test_packed_pieces_cover_every_document(documents, odd_texts, group_size):
         assert end_at <= 100
     least = -(-sum(r.length for r in rows) // 100)
     assert len(sequences) <= least * (1.02 if group_size > 100 else 1.1) + 1
+
+
+def test_many_groups_pack_about_as_well_as_one(spark):
+    rng = random.Random(5)
+    lengths = [min(2048, int(rng.lognormvariate(5.5, 1)) + 1) for _ in range(8000)]
+    pieces = saved(spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "piece bigint, length bigint"), "lengths")
+    counts = []
+    for size in (8000, 1000, 200):
+        placed = pack_pieces(pieces, 2048, group_size=size)
+        assert placed.count() == placed.select("piece").distinct().count() == 8000
+        filled = placed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+        assert filled.where("n > 2048 or n <> end").count() == 0
+        counts.append(filled.count())
+    assert counts[0] <= -(-sum(lengths) // 2048) + 1
+    assert max(counts) <= counts[0] + 1
+
+
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    docs = spark.createDataFrame([(2**60 + 1, "a"), (None, "b")], "doc_id bigint, text string")
+    assert {r.doc_id for r in pack_documents(docs, tokenizer_file(), end_id=0).collect()} == {2**60 + 1, None}
