@@ -195,6 +195,29 @@ def build_located_observations(spark: SparkSession, rows: DataFrame, locations:
     return spark.table(name)
 
 
+def refresh_country_days(spark: SparkSession, rows: DataFrame, arrived: DataFrame | None, locations: DataFrame,
+                         name: str) -> DataFrame:
+    """Keep the table model ``name``, the weather per country and day, in step with the observations ``rows``.
+
+    Only the days of the rows that ``arrived`` (already among ``rows``) are computed
+    again, from all their rows; other days are taken over as stored, so repeating a
+    refresh changes nothing.  With None, or without a stored summary, every day is computed.
+    """
+    if arrived is None or not spark.catalog.tableExists(name):
+        catalog.materialize_table(observations.country_days(observations.locate(rows, locations)), name)
+        return spark.table(name)
+    days = arrived.select(F.to_date("time").alias("day")).where("day IS NOT NULL").distinct().checkpoint(eager=True)
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return spark.table(name)
+    # The range reaches the scan, which skips files and row groups outside of it.
+    near = rows.where((F.col("time") >= F.lit(first).cast("timestamp_ntz")) & (F.col("time") < F.date_add(F.lit(last), 1).cast("timestamp_ntz")))
+    changed = near.withColumn("day", F.to_date("time")).join(days, "day", "left_semi").drop("day")
+    summary = observations.country_days(observations.locate(changed, locations))
+    catalog.materialize_table(summary.unionByName(spark.table(name).join(days, "day", "left_anti")), name)
+    return spark.table(name)
+
+
 def build_keys_model(spark: SparkSession, source: DataFrame, name: str, key: str = "id") -> DataFrame:
     """Store the key column of ``source`` as the table model ``name`` (safe rebuild)."""
     catalog.materialize_table(source.select(key), name)
