@@ -4,6 +4,10 @@ Some tokenizers drop white space and never join characters across it.  Their
 ids for a text are the ids of its words in order, so each distinct word is
 encoded once per worker and texts are put together from the cache.  Any other
 tokenizer encodes whole texts.
+
+Most new words are lower-case letters, maybe with marks such as a comma behind them.
+Where normalisation and splitting leave such letters as they are, they go straight
+to the tokenizer's model, which takes a fraction of the time.
 """
 
 from __future__ import annotations
@@ -20,6 +24,9 @@ ID_TYPE = np.dtype("<u4")
 # After these marks upper and lower case may compose differently.
 _COMBINING = re.compile("[̀-ͯ]")
 
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿœ"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
+
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
@@ -36,11 +43,40 @@ class TextEncoder:
         parts = whole[1:4]
         self.by_word = whole[0] == b"".join(parts)
         self.lower = whole[2] == whole[4]
+        self.marks = {"": b""}
+        self.pieces = self._model_pieces() if self.by_word else None
+        if self.pieces is not None:
+            self.model = self.tokenizer.model
+            self.id_bytes = [i.to_bytes(ID_TYPE.itemsize, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
+
+    def _model_pieces(self) -> dict[int, str] | None:
+        """How the model spells each plain letter; None if words of such letters do not reach it whole."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if splitter is None or (normalizer is not None and normalizer.normalize_str(_LETTERS) != _LETTERS):
+            return None
+        pieces = {ord(c): "".join(piece for piece, _ in splitter.pre_tokenize_str(c)) for c in _LETTERS}
+        marked = [piece for piece, _ in splitter.pre_tokenize_str(f"{_LETTERS}.,")]
+        return pieces if marked == [_LETTERS.translate(pieces), ".,"] else None
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=ID_TYPE).tobytes() for e in found]
 
+    def _encode_words(self, words: list[bytes]) -> None:
+        """Add new words to the cache."""
+        others = []
+        for word in words:
+            plain = self.pieces is not None and _PLAIN_WORD.fullmatch(word.decode("utf-8"))
+            if not plain:
+                others.append(word)
+                continue
+            letters, marks = plain.groups()
+            if marks not in self.marks:
+                self.marks[marks] = self._encode([marks])[0]
+            ids = [self.id_bytes[token.id] for token in self.model.tokenize(letters.translate(self.pieces))]
+            self.words[word] = b"".join(ids) + self.marks[marks]
+        self.words.update(zip(others, self._encode([w.decode("utf-8") for w in others])))
+
     def _words_of(self, text: str) -> list[bytes]:
         """The words of a text between ASCII white space, A-Z lower-cased where that changes no id."""
         raw = text.encode("utf-8", "replace")
@@ -61,7 +97,7 @@ class TextEncoder:
             if new:
                 if len(self.words) + len(new) > self.max_words:
                     self.words, new = {}, list(set(words))
-                self.words.update(zip(new, self._encode([w.decode("utf-8") for w in new])))
+                self._encode_words(new)
             yield b"".join(map(self.words.__getitem__, words))
 
 

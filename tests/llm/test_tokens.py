@@ -29,6 +29,16 @@ def test_cached_words_give_the_ids_of_the_whole_text(name, odd_texts):
     assert list(encode(texts)) == [ids_of(t, tokenizer) for t in texts]
 
 
+def test_plain_new_words_go_straight_to_the_model(monkeypatch):
+    apart = "e\u0301te\u0301"  # accents as characters of their own
+    text = f"the weather, \u00e9t\u00e9 \u0153uvre na\u00efve... Stra\u00dfe! the end. I'm 7 x\u00b2 {apart}"
+    coder = TextEncoder(tokenizer_file())
+    whole, sent = coder._encode([text]), []
+    monkeypatch.setattr(coder, "_encode", lambda words, encode=coder._encode: sent.extend(words) or encode(words))
+    assert list(coder.encode([text])) == whole
+    assert {"weather,", "\u00e9t\u00e9", "na\u00efve...", "end."}.isdisjoint(sent) and {apart, "x\u00b2"} <= set(sent)
+
+
 def test_frames_survive_a_round_trip_and_show_damage():
     for doc_id, ids in [(5, [1, 70_000]), (-3, [2, 3]), (None, []), (2**62, list(range(999)))]:
         raw = np.array(ids, dtype="<u4").tobytes()
