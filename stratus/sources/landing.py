@@ -81,7 +81,8 @@ def number_lines(
     splits = splits.checkpoint(eager=True)
     position = F.col("_row") - F.col("_first_row")
     extra = [(F.col("_all_before") + position + 1).alias(key)] if key else []
-    return raw.join(splits, ["_path", "_block"]).select(
+    # Sent to every task, so that lines stay where they were read and no file becomes one task's work.
+    return raw.join(F.broadcast(splits), ["_path", "_block"]).select(
         *extra,
         relative_file(F.col("_path"), root).alias("source_file"),
         (F.col("_lines_before") + position + 1).cast("int").alias("line_no"),

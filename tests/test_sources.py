@@ -27,6 +27,12 @@ def _expected(files):
     return sorted((rel, i + 1, line) for rel, lines in files.items() for i, line in enumerate(lines))
 
 
+def test_numbering_leaves_lines_where_they_were_read(spark, scratch_dir):
+    _write(scratch_dir, "a.jsonl", LINES_A)
+    plan = read_lines(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_read_lines_numbers_lines_per_file(spark, scratch_dir):
     files = {"landing/dt=2025-06-07/part 1.jsonl": LINES_A, "landing/dt=2025-06-08/p+2.jsonl": LINES_B}
     for rel, lines in files.items():
