@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,7 +30,8 @@ LANDED_SCHEMA = (
     "elapsed_ms bigint, payload string, error string"
 )
 # request_id = tick * 2^32 + location_id: unique per tick and location,
-# increasing with the tick.  Location ids must stay below 2^32.
+# increasing with the tick.  In a tick with ids outside of 0 .. 2^32 - 1 the
+# requests are numbered instead.
 LOCATION_ID_LIMIT = 1 << 32
 
 
@@ -45,12 +46,11 @@ def land_tick(locations: DataFrame, transport: Callable, tick: int, requested_at
     if rounds.is_landed(locations.sparkSession, landing_dir, name) if whole else _committed(locations.sparkSession, path):
         return path
     active = locations.where(F.col("active")).select("location_id", "query")
-    top = active.agg(F.max("location_id")).first()[0]
-    if top is not None and top >= LOCATION_ID_LIMIT:
-        raise ValueError("location ids must stay below 2^32 to build request ids")
+    lowest, highest = active.agg(F.min("location_id"), F.max("location_id")).first()
+    fits = lowest is None or (lowest >= 0 and highest < LOCATION_ID_LIMIT)
     fetched = fetch_payloads(active, transport, max_concurrency)
     landed = fetched.select(
-        (F.lit(tick).cast("bigint") * F.lit(LOCATION_ID_LIMIT) + F.col("location_id")).alias("request_id"),
+        (F.lit(tick).cast("bigint") * F.lit(LOCATION_ID_LIMIT) + (F.col("location_id") if fits else _place(max_concurrency))).alias("request_id"),
         "location_id",
         F.lit(requested_at.isoformat(sep=" ") + "+00:00").cast("timestamp").alias("requested_at"),
         "status",
@@ -65,6 +65,12 @@ def land_tick(locations: DataFrame, transport: Callable, tick: int, requested_at
     return path
 
 
+def _place(partitions: int) -> Column:
+    """A number of its own for each row of a frame of at most ``partitions`` partitions, small if they are even."""
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # its position in the partition
+    return row * F.lit(max(1, partitions)) + F.spark_partition_id()
+
+
 def _committed(spark: SparkSession, path: str) -> bool:
     """True when a landing job already committed ``path`` (its _SUCCESS marker exists)."""
     sc = spark.sparkContext

@@ -4,6 +4,7 @@ import os
 import time
 import uuid
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from stratus.operators import catalog
 from stratus.plans import reports
 from stratus.schemas import OBSERVATION_COLUMNS
+from stratus.sources import rounds
 from stratus.sources.inputs import read_table
 from stratus.streaming import ingest, poll
 from tests.test_jobs import stored_rows
@@ -167,6 +169,18 @@ def test_poll_lands_every_active_location_per_tick(spark, scratch_dir, odd):
     assert set(per_tick.values()) == {1}
 
 
+@pytest.mark.parametrize("whole", [False, True])
+def test_location_ids_of_any_size_are_polled(spark, scratch_dir, whole):
+    places = [-5, 0, 7, (1 << 32) - 1, 1 << 32, 10**12, 2**63 - 1] + list(range(10**10, 10**10 + 50))
+    locations = spark.createDataFrame([(k, f"place {k}", True) for k in places], "location_id bigint, query string, active boolean")
+    for tick in (0, 1):
+        poll.land_tick(locations, made_up_service, tick, datetime(2025, 6, 7, 12, tick), scratch_dir, 3, whole=whole)
+    landed = (rounds.landed_rounds(spark, scratch_dir, poll.LANDED_SCHEMA) if whole else poll.landed_responses(spark, scratch_dir)).collect()
+    assert sorted(r.location_id for r in landed) == sorted(places * 2)
+    assert len({r.request_id for r in landed}) == len(landed)
+    assert Counter(r.request_id // poll.LOCATION_ID_LIMIT for r in landed) == {0: len(places), 1: len(places)}
+
+
 def made_up_full_service(query):
     """A made-up weather service answering with a complete document for the place."""
     from tests.test_edge_cases import doc
@@ -175,8 +189,6 @@ def made_up_full_service(query):
 
 
 def test_polled_responses_feed_the_continuous_load(spark, scratch_dir, odd):
-    from datetime import datetime
-
     from stratus.plans import jobs
 
     landing = os.path.join(scratch_dir, "poll-landing")
