@@ -206,20 +206,29 @@ def differences(stored: DataFrame, exported: DataFrame, key: str = "id") -> Data
     """
     columns = [c for c in stored.columns if c != key]
     both = stored.withColumn("side", F.lit(1)).unionByName(exported.select(*stored.columns).withColumn("side", F.lit(2)))
-    rows = both.groupBy(*stored.columns).agg(F.bit_or("side").alias("sides"))
-    # Most keys have the same rows on both sides; only the others are looked at column by column.
-    suspects = rows.where("sides <> 3").select(F.col(key).alias("suspect")).distinct()
-    rows = rows.join(suspects, F.col(key).eqNullSafe(F.col("suspect")), "left_semi")
+    sides = both.groupBy(key).agg(F.bit_or("side").alias("sides"))
+    # Keys of one side are settled by this alone, however many they are; only the others need their rows.
+    lone = F.when(F.col("sides") == 1, "only_stored").otherwise("only_exported")
+    alone = sides.where("sides <> 3").select(key, lone.alias("difference"), F.lit(None).cast("array<string>").alias("differing_columns"))
+    shared = sides.where("sides = 3").select(F.col(key).alias("shared"))
+    rows = both.join(shared, F.col(key).eqNullSafe(F.col("shared")), "left_semi")
+    rows = rows.groupBy(*stored.columns).agg(F.bit_or("side").alias("sides"))
+    # Most shared keys have the same rows on both sides; only the rest are looked at column by column.
+    suspects = rows.groupBy(F.col(key).alias("suspect")).agg(F.count(F.lit(1)).alias("versions"), F.bit_and("sides").alias("common"))
+    rows = rows.join(suspects.where("common <> 3").drop("common"), F.col(key).eqNullSafe(F.col("suspect")))
+    # Of two versions, one is the least and one the greatest, and the columns in which they differ are the answer.
+    version = F.struct(*columns)
+    pairs = rows.where("versions = 2").groupBy(key).agg(F.min(version).alias("a"), F.max(version).alias("b"))
+    changed = [F.when(~F.col("a")[c].eqNullSafe(F.col("b")[c]), F.lit(c)) for c in columns]
+    pairs = pairs.select(key, F.lit("changed").alias("difference"), F.array_compact(F.array(*changed)).alias("differing_columns"))
 
     def text(name: str) -> Column:  # zero has one sign here, as in comparisons
         return (F.col(name) + F.lit(0.0) if dict(stored.dtypes)[name] == "double" else F.col(name)).cast("string")
 
     values = F.explode(F.array(*[F.struct(F.lit(i).alias("place"), text(c).alias("value")) for i, c in enumerate(columns)]))
-    held = rows.select(key, "sides", values.alias("v")).groupBy(key, "v.place", "v.value").agg(F.bit_or("sides").alias("sides"))
-    by_column = held.groupBy(key, "place").agg(F.bit_or("sides").alias("sides"), F.bit_and("sides").alias("common"))
-    by_key = by_column.groupBy(key).agg(
-        F.bit_or("sides").alias("sides"), F.array_sort(F.collect_list(F.when(F.col("common") != 3, F.col("place")))).alias("places"))
+    held = rows.where("versions > 2").select(key, "sides", values.alias("v")).groupBy(key, "v.place", "v.value").agg(F.bit_or("sides").alias("sides"))
+    by_column = held.groupBy(key, "place").agg(F.bit_and("sides").alias("common")).where("common <> 3")
+    by_key = by_column.groupBy(key).agg(F.array_sort(F.collect_list("place")).alias("places"))
     names = F.transform("places", lambda i: F.array(*map(F.lit, columns))[i])
-    difference = F.when(F.col("sides") == 1, "only_stored").when(F.col("sides") == 2, "only_exported").otherwise("changed")
-    return by_key.where("sides <> 3 OR size(places) > 0").select(
-        key, difference.alias("difference"), F.when(F.col("sides") == 3, names).alias("differing_columns"))
+    several = by_key.select(key, F.lit("changed").alias("difference"), names.alias("differing_columns"))
+    return alone.unionByName(pairs).unionByName(several)

@@ -115,6 +115,28 @@ def test_differences_equal_a_plain_comparison(spark, odd):
     assert checks.differences(stored, stored.unionByName(stored)).isEmpty()
 
 
+def rows_made(plan, name):
+    """Rows that the operators called ``name`` put out in a finished plan."""
+    kind = plan.nodeName()
+    if kind == "AdaptiveSparkPlan":
+        return rows_made(plan.executedPlan(), name)
+    if kind.endswith("QueryStage"):
+        return rows_made(plan.plan(), name)
+    below = plan.children()
+    own = plan.metrics().apply("numOutputRows").value() if kind == name else 0
+    return own + sum(rows_made(below.apply(i), name) for i in range(below.size()))
+
+
+def test_rows_are_taken_apart_only_for_keys_of_many_versions(spark):
+    stored = spark.range(2000).selectExpr("id", "'Oslo' AS city", "1.5D AS temperature")
+    exported = spark.range(1990, 2010).selectExpr("id", "IF(id = 1995, 'Bergen', 'Oslo') AS city", "1.5D AS temperature")
+    exported = exported.unionByName(spark.createDataFrame([(1996, "Bergen", 1.5), (1996, None, 1.5)], "id bigint, city string, temperature double"))
+    found = checks.differences(stored, exported)
+    changed = {r.id: r.differing_columns for r in found.collect() if r.difference == "changed"}
+    assert changed == {1995: ["city"], 1996: ["city"]} and found.count() == 1990 + 10 + 2
+    assert rows_made(found._jdf.queryExecution().executedPlan(), "Generate") == 6  # two columns of the three versions of 1996
+
+
 @pytest.mark.parametrize("city, offset, location", [
     ("Strasse", "1.0", 3), ("straße", "2.0", 2), (" STRASSE ", "9", 2), ("new  york", "-4.0", 5), ("New Yörk", "-4", None), (None, "1", None), ("ılgaz", None, 7)])
 def test_location_of_an_observation(spark, city, offset, location):
