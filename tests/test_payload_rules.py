@@ -3,6 +3,7 @@ import os
 import pytest
 
 from stratus.functions import documents
+from stratus.operators import payloads
 from stratus.schemas import OUTCOMES
 from stratus.plans import reports
 from stratus.sources.inputs import read_table
@@ -55,6 +56,13 @@ def test_document_parsed_once(spark, odd):
     assert plan.count("parseJson") == 1
 
 
+def test_loads_look_up_each_field_once(spark, odd):
+    slim = payloads.slim_classified(read_table(spark, odd, "payloads"), ["landing_id", "payload"])
+    plan = slim._jdf.queryExecution().optimizedPlan().toString()
+    for path in ("location.name", "location.localtime", "location.utc_offset", "current.temperature", "current.wind_speed"):
+        assert plan.count(f"$.{path},") == 1
+
+
 def test_text_after_the_object_is_refused_whatever_it_is(spark):
     # Made-up lines that imitate the end of a list, also with the line's own length.
     lines = ['{"a":1},11]', '{"a":1},7]', '{"a":1}]', '{"a":1},{"b":2}', '{"a":1} x', '{"a":1}, 12]']
